@@ -25,8 +25,8 @@ def split_address(c) -> Column:
     cleaned = F.trim(F.regexp_replace(F.coalesce(_col(c), F.lit("")), ",", ""))
     tokens = F.filter(F.split(cleaned, r"\s+"), lambda t: t != "")
     n = F.size(tokens)
-    last = F.element_at(tokens, -1)
-    second_last = F.element_at(tokens, F.greatest(n - 1, F.lit(1)))
+    last = F.try_element_at(tokens, F.lit(-1))
+    second_last = F.try_element_at(tokens, F.greatest(n - 1, F.lit(1)))
 
     def head(k: int) -> Column:
         return F.array_join(F.slice(tokens, 1, F.greatest(n - k, F.lit(0))), " ")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,9 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``ensure_checkpoint_dir``.
     """
     root = _configured_dir(spark) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared storage.
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shoplake-"))
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

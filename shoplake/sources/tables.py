@@ -47,3 +47,12 @@ def latest_documents(df: DataFrame, key: str = "id", version: str = "fetched_at"
 def read_documents(spark: SparkSession, base: str, name: str, key: str = "id") -> DataFrame:
     """The latest version of every document of a landed shop table."""
     return latest_documents(read_table(spark, base, name), key)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast only after counting that ``df`` has at most ``max_rows``.
+
+    Dimension tables (catalogue, rule lists) pass; anything larger is left to a
+    shuffle join, so a growing table never overloads executors.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
