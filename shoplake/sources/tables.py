@@ -56,3 +56,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     shuffle join, so a growing table never overloads executors.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number every row 1..n in ``order`` without moving all rows into one task.
+
+    A range-partitioned sort spreads the rows; each sorted partition numbers its
+    own rows, and the row counts of the partitions (one small row each) give the
+    offsets. The sorted data is checkpointed so that both uses see the same
+    partitions, also after an executor is lost.
+    """
+    ranked = df.sort(*order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranked.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local"))
+            .drop("_pid", "_local", "_off"))
+
+
+def top_k(df: DataFrame, order: list[Column], k: int, key: str = "id", order_cols: list[str] | None = None,
+          small_k: int = 1000) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order``; ``key`` must be unique.
+
+    Small ``k`` uses Spark's per-partition top-k. Large ``k`` numbers only the
+    narrow projection (``order_cols`` and ``key``) with a distributed sort, then
+    keeps the full rows of the first ``k`` keys, a set whose size ``k`` bounds.
+    """
+    if k <= small_k:
+        return df.orderBy(*order).limit(k)
+    narrow = df.select(*dict.fromkeys([*(order_cols or df.columns), key]))
+    keys = global_position(narrow, order, "_pos").filter(F.col("_pos") <= k).select(key)
+    return df.join(F.broadcast(keys), key, "left_semi")
