@@ -8,3 +8,12 @@ and health reports. Every job is a DataFrame-to-DataFrame function; the
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (pandas UDFs, stateful stream
+# handlers) are shipped by value, so executors need not have this package
+# installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
