@@ -12,7 +12,10 @@ REQUIRED_WEBHOOKS = ["order-products-to-crm", "order-tags-to-crm", "subscription
                      "subscriber-tag", "payment-date-shift", "audience-sync"]
 # Alert severities, most urgent first.
 SEVERITY_RANK = {"critical": 1, "high": 2, "medium": 3, "low": 4}
-DAY = F.expr("INTERVAL 24 HOURS")
+
+
+def _day_before(as_of) -> Column:
+    return F.timestamp_add("HOUR", F.lit(-24), F.lit(as_of).cast("timestamp_ntz"))
 
 
 def health_status(monitor_type: Column, cpu: Column, mem: Column, http_status: Column) -> Column:
@@ -73,7 +76,7 @@ def reconcile_webhooks(checks: DataFrame, required: list[str], as_of) -> DataFra
 
 def missing_webhooks(checks: DataFrame, required: list[str], as_of) -> DataFrame:
     """Required names with no check in (as_of - 24 h, as_of]."""
-    recent = checks.filter((F.col("checked_at") > F.lit(as_of) - DAY) & (F.col("checked_at") <= F.lit(as_of)))
+    recent = checks.filter((F.col("checked_at") > _day_before(as_of)) & (F.col("checked_at") <= F.lit(as_of)))
     return required_frame(checks.sparkSession, required).join(recent.select("name"), "name", "left_anti")
 
 
@@ -107,7 +110,7 @@ def derive_alerts(samples: DataFrame, checks: DataFrame, required: list[str], as
 
 
 def in_last_day(col: str, as_of) -> Column:
-    return (F.col(col) > F.lit(as_of) - DAY) & (F.col(col) <= F.lit(as_of))
+    return (F.col(col) > _day_before(as_of)) & (F.col(col) <= F.lit(as_of).cast("timestamp_ntz"))
 
 
 def webhook_stats(checks: DataFrame, as_of) -> DataFrame:

@@ -297,3 +297,32 @@ def customers_from_orders(orders: DataFrame) -> DataFrame:
     return first.select("Email", F.col("o.CustomerID").alias("CustomerID"), F.col("o.fn").alias("FirstName"),
                         F.col("o.ln").alias("LastName"), F.col("o.d").alias("DateRegistered"),
                         F.col("o.id").alias("OrderID"))
+
+
+def order_update_rows(orders: DataFrame) -> DataFrame:
+    """Orders rows as the incremental update writes them: text as given."""
+    return orders.select(
+        F.col("id").alias("OrderID"), F.coalesce("status", F.lit("unknown")).alias("OrderStatus"),
+        parse_shop_datetime("date_created").alias("OrderDate"),
+        parse_shop_datetime("date_modified").alias("OrderModified"), to_money("total").alias("OrderTotal"),
+        F.col("billing.email").alias("BillingEmail"), "fetched_at")
+
+
+def recent_order_updates(docs: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Updates: created AND modified in [as_of - days, as_of); the latest fetch per id wins."""
+    rows = order_update_rows(docs)
+    rows = rows.filter(lookback(F.col("OrderDate"), as_of, days) & lookback(F.col("OrderModified"), as_of, days))
+    return latest_by(rows, "OrderID", [F.col("fetched_at").desc()]).drop("fetched_at")
+
+
+def subscription_item_updates(subs: DataFrame) -> DataFrame:
+    """SubscriptionItems rows as the incremental refresh writes them.
+
+    Product id 0 is kept, a missing quantity is 1 while 0 stays, a blank line
+    total is null.
+    """
+    li = subs.select(F.col("id").alias("SubscriptionID"), F.explode("line_items").alias("li"))
+    return li.select(F.col("li.id").alias("SubscriptionItemID"), "SubscriptionID",
+                     F.col("li.product_id").alias("ProductID"),
+                     F.coalesce(F.col("li.quantity"), F.lit(1)).cast("int").alias("Quantity"),
+                     to_money("li.total", None).alias("LineTotal"))
