@@ -32,3 +32,34 @@ def subscription_price_audit(spark: SparkSession, base: str, target: str = audit
     write_report(report, out)
     schema = "subscription_id bigint, customer_name string, product string, price decimal(18,2), kind string"
     return spark.read.option("header", True).schema(schema).csv(out)
+
+
+# Reference SQL (DuckDB) for the two audits, over the landed tables.
+LATEST_SUBSCRIPTIONS_SQL = """
+latest AS (SELECT * FROM shop_subscriptions
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)"""
+
+PRICE_DEVIATIONS_SQL = f"""
+WITH {LATEST_SUBSCRIPTIONS_SQL},
+lines AS (SELECT id, billing, unnest(line_items) AS li FROM latest WHERE status = 'active')
+SELECT id AS subscription_id, li.id AS line_id,
+       coalesce(billing.first_name, '') || ' ' || coalesce(billing.last_name, '') AS customer_name,
+       li.name AS product, CAST(CAST(li.price AS VARCHAR) AS DECIMAL(18,2)) AS price
+FROM lines
+WHERE li.price IS NULL OR CAST(CAST(li.price AS VARCHAR) AS DECIMAL(18,2)) <> 29.99
+"""
+
+TOTAL_MISMATCHES_SQL = f"""
+WITH {LATEST_SUBSCRIPTIONS_SQL},
+sums AS (SELECT id, billing, total, shipping_total,
+                (SELECT coalesce(sum(coalesce(TRY_CAST(trim(x.subtotal) AS DECIMAL(18,2)), 0)), 0)
+                 FROM unnest(line_items) AS t(x)) AS lines
+         FROM latest WHERE status = 'active')
+SELECT id AS subscription_id,
+       coalesce(billing.first_name, '') || ' ' || coalesce(billing.last_name, '') AS customer_name,
+       'Totaal' AS product, coalesce(TRY_CAST(trim(total) AS DECIMAL(18,2)), 0) AS price,
+       CAST(lines + coalesce(TRY_CAST(trim(shipping_total) AS DECIMAL(18,2)), 0) AS DECIMAL(18,2)) AS expected
+FROM sums
+WHERE coalesce(TRY_CAST(trim(total) AS DECIMAL(18,2)), 0)
+      <> lines + coalesce(TRY_CAST(trim(shipping_total) AS DECIMAL(18,2)), 0)
+"""

@@ -80,3 +80,69 @@ def health_digest(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     return mon.health_digest(alerts, mon.webhook_stats(checks, at), mon.system_stats(samples, at), at)
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above; as_of is the newest time in the table.
+CLASSIFY_HEALTH_SQL = """
+SELECT sample_id, monitor_type,
+       CASE WHEN monitor_type = 'vm' THEN
+              CASE WHEN coalesce(cpu_pct > 90, false) OR coalesce(mem_pct > 90, false) THEN 'critical'
+                   WHEN coalesce(cpu_pct > 75, false) OR coalesce(mem_pct > 80, false) THEN 'warning'
+                   ELSE 'healthy' END
+            WHEN http_status IS NULL THEN 'unreachable' WHEN http_status >= 500 THEN 'unhealthy'
+            ELSE 'healthy' END AS status
+FROM host_samples
+"""
+
+SYSTEM_STATS_SQL = """
+WITH t AS (SELECT max(sampled_at) AS as_of FROM host_samples),
+w AS (SELECT h.* FROM host_samples h, t
+      WHERE h.sampled_at > t.as_of - INTERVAL 24 HOURS AND h.sampled_at <= t.as_of)
+SELECT monitor_type, count(*) AS samples, avg(cpu_pct) AS avg_cpu, avg(mem_pct) AS avg_mem,
+       avg(CAST(response_ms AS DOUBLE)) AS avg_response_ms,
+       count(*) FILTER (WHERE monitor_type = 'vm' AND (coalesce(cpu_pct > 90, false)
+                                                      OR coalesce(mem_pct > 90, false))) AS critical
+FROM w GROUP BY monitor_type
+"""
+
+WEBHOOK_STATS_SQL = """
+WITH t AS (SELECT max(checked_at) AS as_of FROM webhook_checks),
+c AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY checked_at, check_id) AS rn,
+             lag(status) OVER (PARTITION BY name ORDER BY checked_at, check_id) AS prev FROM webhook_checks)
+SELECT webhook_id, name, count(*) AS checks,
+       count(*) FILTER (WHERE rn > 1 AND status IS DISTINCT FROM prev) AS status_changes,
+       count(*) FILTER (WHERE status IS NOT NULL AND status <> 'active') AS reactivations,
+       count(*) FILTER (WHERE error IS NOT NULL) AS errors
+FROM c, t WHERE checked_at > t.as_of - INTERVAL 24 HOURS AND checked_at <= t.as_of
+GROUP BY webhook_id, name
+"""
+
+LATEST_WEBHOOK_CHECKS_SQL = """
+SELECT check_id, checked_at, name, status,
+       CAST(row_number() OVER (ORDER BY checked_at DESC, check_id DESC) AS INTEGER) AS rank
+FROM webhook_checks ORDER BY checked_at DESC, check_id DESC LIMIT 50
+"""
+
+REQUIRED_WEBHOOKS_SQL = ("(VALUES ('order-products-to-crm'), ('order-tags-to-crm'), ('subscription-up'), "
+                         "('subscription-down'), ('subscriber-tag'), ('payment-date-shift'), ('audience-sync')) "
+                         "AS r(name)")
+
+MISSING_WEBHOOKS_SQL = f"""
+WITH t AS (SELECT max(checked_at) AS as_of FROM webhook_checks)
+SELECT r.name FROM {REQUIRED_WEBHOOKS_SQL}
+WHERE r.name NOT IN (SELECT c.name FROM webhook_checks c, t
+                     WHERE c.checked_at > t.as_of - INTERVAL 24 HOURS AND c.checked_at <= t.as_of)
+"""
+
+RECONCILE_WEBHOOKS_SQL = f"""
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY checked_at DESC, check_id DESC) AS rn
+                FROM webhook_checks),
+cur AS (SELECT * FROM ranked WHERE rn = 1), prev AS (SELECT * FROM ranked WHERE rn = 2)
+SELECT r.name, coalesce(cur.webhook_id, 0) AS webhook_id,
+       CASE WHEN cur.name IS NULL THEN 'missing' ELSE cur.status END AS current_status,
+       prev.status AS previous_status,
+       coalesce(cur.status <> prev.status, false) AS status_changed,
+       CASE WHEN cur.name IS NULL THEN 'missing' WHEN cur.status = 'active' THEN 'already_active'
+            ELSE 'reactivate' END AS action
+FROM {REQUIRED_WEBHOOKS_SQL} LEFT JOIN cur ON cur.name = r.name LEFT JOIN prev ON prev.name = r.name
+"""

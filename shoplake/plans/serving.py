@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import serving as sv
+from shoplake.plans.sql_parts import email as _e, latest as _latest, money as _m, ts as _ts
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import conform_schema, current_snapshot, replace_table
 from shoplake.sources.tables import read_documents, read_table
@@ -131,3 +132,116 @@ def serving_sync(spark: SparkSession, base: str, target: str | None = None) -> D
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed tables.
+
+LAST_ORDER_DATE_BY_EMAIL_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, {_latest('shop_orders', 'o')},
+per_email AS (SELECT {_e('billing.email')} AS email, max({_ts('date_created')}) AS last_order_date,
+                     count(DISTINCT id) AS order_count
+              FROM o WHERE {_e('billing.email')} IS NOT NULL GROUP BY 1)
+SELECT s.id, {_e('s.billing.email')} AS email, p.last_order_date, coalesce(p.order_count, 0) AS order_count
+FROM s LEFT JOIN per_email p ON p.email = {_e('s.billing.email')}
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, {_latest('shop_orders', 'o')},
+emails AS (SELECT DISTINCT {_e('billing.email')} AS email FROM s WHERE {_e('billing.email')} IS NOT NULL),
+ranked AS (SELECT {_e('billing.email')} AS email, id AS order_id, {_ts('date_created')} AS created_date, status,
+                  TRY_CAST(trim(total) AS DECIMAL(18,2)) AS total,
+                  row_number() OVER (PARTITION BY {_e('billing.email')}
+                                     ORDER BY {_ts('date_created')} DESC NULLS LAST, id DESC) AS rank
+           FROM o WHERE {_e('billing.email')} IS NOT NULL)
+SELECT email, order_id, rank, created_date, status, total FROM ranked
+WHERE rank <= 50 AND email IN (SELECT email FROM emails)
+"""
+
+SUBSCRIPTION_STATUS_SUMMARY_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT status,
+       CASE status WHEN 'active' THEN 'Actief' WHEN 'on-hold' THEN 'On-hold' WHEN 'cancelled' THEN 'Geannuleerd'
+         WHEN 'pending' THEN 'In afwachting' WHEN 'pending-cancel' THEN 'Annulering in behandeling'
+         WHEN 'expired' THEN 'Verlopen' WHEN 'trash' THEN 'Verwijderd' ELSE status END AS status_display,
+       count(*) AS count, CAST(sum({_m('total')}) AS DECIMAL(18,2)) AS total_value
+FROM s GROUP BY status
+"""
+
+SUBSCRIPTION_TOTALS_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')},
+x AS (SELECT status, {_m('total')} AS v,
+             (SELECT coalesce(sum({_m('y.total')}), 0) FROM unnest(shipping_lines) AS t(y)) AS ship FROM s)
+SELECT count(*) AS total_count, count(*) FILTER (WHERE status = 'active') AS active_count,
+       CAST(coalesce(sum(v) FILTER (WHERE status = 'active'), 0) AS DECIMAL(18,2)) AS active_value,
+       CAST(coalesce(sum(v) FILTER (WHERE status = 'on-hold'), 0) AS DECIMAL(18,2)) AS on_hold_value,
+       CAST(coalesce(sum(ship) FILTER (WHERE status = 'active'), 0) AS DECIMAL(18,2)) AS active_shipping,
+       CAST(coalesce(sum(v) FILTER (WHERE status = 'active'), 0)
+            + coalesce(sum(ship) FILTER (WHERE status = 'active'), 0) AS DECIMAL(18,2)) AS value_plus_shipping
+FROM x
+"""
+
+MONTHLY_ORDER_STATS_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT DATE '2024-12-01' AS month_start, count(*) AS count,
+       CAST(coalesce(sum({_m('total')}), 0) AS DECIMAL(18,2)) AS revenue
+FROM o WHERE {_ts('date_created')} >= TIMESTAMP '2024-12-01' AND {_ts('date_created')} < TIMESTAMP '2025-01-01'
+"""
+
+SHIPPING_SUMMARY_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT id, CAST((SELECT coalesce(sum({_m('y.total')}), 0) FROM unnest(shipping_lines) AS t(y)) AS DECIMAL(18,2))
+         AS shipping_total,
+       [CASE WHEN trim(coalesce(y.method_title, '')) = '' THEN 'Onbekend' ELSE y.method_title END
+        FOR y IN shipping_lines] AS methods
+FROM s
+"""
+
+RECENT_ACTIVITY_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, {_latest('shop_orders', 'o')},
+ro AS (SELECT 'order' AS kind, id, row_number() OVER (ORDER BY {_ts('date_created')} DESC NULLS LAST, id DESC)
+              AS rank, status FROM o),
+rs AS (SELECT 'subscription' AS kind, id, row_number() OVER (ORDER BY id DESC) AS rank, status FROM s)
+SELECT * FROM ro WHERE rank <= 5 UNION ALL SELECT * FROM rs WHERE rank <= 5
+"""
+
+SUBSCRIPTION_PAGE_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')},
+p AS (SELECT id, status, row_number() OVER (ORDER BY id DESC) AS position, count(*) OVER () AS total_rows FROM s)
+SELECT id, status, position, total_rows, CAST(ceil(total_rows / 20.0) AS BIGINT) AS page_count
+FROM p WHERE position BETWEEN 1 AND 20
+"""
+
+EMAIL_SUGGESTIONS_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT DISTINCT {_e('billing.email')} AS email FROM shop_subscriptions
+WHERE starts_with({_e('billing.email')}, 'an') ORDER BY email LIMIT 10
+"""
+
+SEARCH_PRODUCTS_SQL = f"""
+SELECT id, name, sku, TRY_CAST(trim(price) AS DECIMAL(18,2)) AS price FROM shop_products
+WHERE contains(lower(name), 'mix') OR contains(lower(sku), 'mix') ORDER BY name, id LIMIT 50
+"""
+
+SEARCH_ORDERS_BY_NAME_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT id, billing.first_name || ' ' || billing.last_name AS full_name, {_ts('date_created')} AS created_date,
+       status, TRY_CAST(trim(total) AS DECIMAL(18,2)) AS total
+FROM o
+WHERE contains(lower(billing.first_name || ' ' || billing.last_name), 'anna')
+   OR contains(lower(billing.first_name), 'anna') OR contains(lower(billing.last_name), 'anna')
+ORDER BY created_date DESC NULLS LAST, id DESC LIMIT 50
+"""
+
+CUSTOMER_ID_BY_EMAIL_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT 'inkoop@groothandel-noord.example' AS email, min(customer_id) AS customer_id,
+       count(DISTINCT customer_id) AS candidates
+FROM s WHERE {_e('billing.email')} = 'inkoop@groothandel-noord.example'
+  AND customer_id IS NOT NULL AND customer_id <> 0
+"""
+
+PRODUCT_LISTING_SQL = """
+SELECT id, name, sku, TRY_CAST(trim(price) AS DECIMAL(18,2)) AS price, stock_status,
+       [i.src FOR i IN images] AS images
+FROM shop_products WHERE status = 'publish' AND type = 'subscription'
+"""

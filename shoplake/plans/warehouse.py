@@ -17,6 +17,7 @@ from shoplake.operators import warehouse as wh
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import append_table, read_current, replace_children, replace_range, replace_table
 from shoplake.sources.tables import read_documents, read_table
+from shoplake.plans.sql_parts import email as _e, latest as _latest, money as _m, ts as _ts
 
 AS_OF = "2025-01-01 00:00:00"
 STOCK_DAY = "2024-12-31"
@@ -220,3 +221,49 @@ def read_current_log(spark: SparkSession, path: str) -> DataFrame | None:
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed tables.
+LATEST_STOCK_PER_SKU_SQL = """
+SELECT Warehouse, Sku, CAST(stock_date AS DATE) AS stock_date, coalesce(Stock.StockAll, 0) AS StockAll,
+       coalesce(Stock.StockAvailable, 0) AS StockAvailable, coalesce(Stock.StockReserved, 0) AS StockReserved
+FROM stock_feed WHERE trim(Sku) <> ''
+QUALIFY row_number() OVER (PARTITION BY Warehouse, Sku
+                           ORDER BY TRY_CAST(stock_date AS DATE) DESC NULLS LAST, fetched_at DESC) = 1
+"""
+
+STOCK_BY_DAY_SQL = """
+WITH snap AS (SELECT * FROM stock_feed WHERE trim(Sku) <> ''
+              QUALIFY row_number() OVER (PARTITION BY Warehouse, Sku ORDER BY fetched_at DESC) = 1)
+SELECT DATE '2024-12-31' AS StockDate, Warehouse, Sku AS ProductSKU, coalesce(Stock.StockAll, 0) AS StockAll,
+       coalesce(Stock.StockAvailable, 0) AS StockAvailable
+FROM snap
+"""
+
+CUSTOMERS_FROM_ORDERS_SQL = f"""
+WITH {_latest('shop_orders', 'o')},
+x AS (SELECT {_e('billing.email')} AS Email, nullif(customer_id, 0) AS CustomerID,
+             nullif(trim(billing.first_name), '') AS FirstName, nullif(trim(billing.last_name), '') AS LastName,
+             coalesce({_ts('date_created')}, {_ts('date_modified')}) AS DateRegistered, id AS OrderID
+      FROM o)
+SELECT * FROM x WHERE Email IS NOT NULL AND DateRegistered IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Email ORDER BY DateRegistered, OrderID) = 1
+"""
+
+REFRESH_SUBSCRIPTION_SHIPPING_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, l AS (SELECT id, unnest(shipping_lines) AS sl FROM s)
+SELECT sl.id AS SubscriptionShippingID, id AS SubscriptionID, sl.method_title AS ShippingMethodName,
+       {_m('sl.total')} AS ShippingCost, {_m('sl.total_tax')} AS ShippingTax
+FROM l
+"""
+
+REFRESH_ORDER_SHIPPING_SQL = f"""
+WITH {_latest('shop_orders', 'o')},
+r AS (SELECT * FROM o WHERE {_ts('date_created')} >= TIMESTAMP '2024-12-02'
+                        AND {_ts('date_created')} < TIMESTAMP '2025-01-01' AND {_ts('date_modified')} IS NOT NULL),
+l AS (SELECT id, unnest(shipping_lines) AS sl FROM r)
+SELECT sl.id AS ShippingItemID, id AS OrderID,
+       coalesce(nullif(trim(sl.method_title), ''), nullif(trim(sl.method_id), ''), 'shipping') AS ShippingMethod,
+       {_m('sl.total')} AS ShippingCost, {_m('sl.total_tax')} AS ShippingTax
+FROM l
+"""
