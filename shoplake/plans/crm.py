@@ -109,3 +109,17 @@ def webhook_dedupe_redeliveries(spark: SparkSession, base: str) -> DataFrame:
     return wh.dedupe_redeliveries(_requests(spark, base))
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed tables.
+BUILD_CATALOGUE_SQL = """
+WITH p AS (SELECT trim(sku) AS sku, id FROM shop_products WHERE sku IS NOT NULL AND trim(sku) <> ''),
+g AS (SELECT sku, max(id) AS product_id, min(id) AS first_id FROM p GROUP BY sku)
+SELECT sku, product_id, CAST(row_number() OVER (ORDER BY first_id) - 1 AS INTEGER) AS position FROM g
+"""
+
+WEBHOOK_DEDUPE_REDELIVERIES_SQL = """
+SELECT delivery_id, arg_min(request_id, (received_at, request_id)) AS request_id, min(received_at) AS received_at,
+       arg_min(route, (received_at, request_id)) AS route, count(*) AS copies
+FROM webhook_requests GROUP BY delivery_id
+"""

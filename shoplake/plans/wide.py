@@ -40,3 +40,13 @@ def wide_subscriptions_backfill(spark: SparkSession, base: str, table: str | Non
 
 def order_lines_wide_regroup(spark: SparkSession, base: str) -> DataFrame:
     return wd.regroup_lines(wd.wide_orders(read_documents(spark, base, "shop_orders")))
+
+
+# Reference SQL (DuckDB) for the regrouped order lines, over the landed tables.
+ORDER_LINES_WIDE_REGROUP_SQL = """
+WITH o AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+l AS (SELECT id, generate_subscripts(line_items, 1) - 1 AS position, unnest(line_items) AS li FROM o)
+SELECT id AS order_id, CAST(position AS INTEGER) AS position, li.id AS line_id, li.name AS product_name,
+       li.quantity, TRY_CAST(trim(li.total) AS DECIMAL(18,2)) AS total, li.product_id
+FROM l
+"""
