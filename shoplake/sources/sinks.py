@@ -111,7 +111,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str],
     if order is not None:
         updates = dedupe_updates(updates, keys, order)
     updates = updates.select(*target.columns)
-    kept = target.join(updates.select(*keys), keys, "left_anti")
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     if source_col:
         return (kept.withColumn(source_col, F.lit("target"))
                 .unionByName(updates.withColumn(source_col, F.lit("update"))))
@@ -134,7 +134,7 @@ def replace_children(target: DataFrame, rows: DataFrame, parents: DataFrame, par
 
     Parents that now have no children still lose their old rows.
     """
-    kept = target.join(parents.select(parent_key).distinct(), parent_key, "left_anti")
+    kept = target.join(parents.select(parent_key).distinct(), parent_key, "left_anti").select(*target.columns)
     return kept.unionByName(rows.select(*target.columns))
 
 
