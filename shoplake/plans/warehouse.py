@@ -107,6 +107,9 @@ def load_stock_day(spark: SparkSession, base: str, day: str = STOCK_DAY, names:
     rows, bad = wh.stock_day(read_table(spark, base, "stock_feed"), day, names or wh.stock_names(spark))
     append_table(bad.select("Warehouse", "Sku", "stock_date", "reason").withColumn(
         "quarantined_at", F.current_timestamp()), f"{folder}/_quarantine/Stock")
+    rows = rows.checkpoint(eager=True)
+    if rows.isEmpty():
+        return rows
     old = read_current(spark, f"{folder}/Stock")
     if old is None:
         replace_table(rows, f"{folder}/Stock", partition_by=["StockDate"])

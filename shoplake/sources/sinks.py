@@ -72,7 +72,7 @@ def replace_table(df: DataFrame, table: str, keep_when_empty: bool = True,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table}/{name}")
-    fresh = spark.read.parquet(f"{table}/{name}")
+    fresh = spark.read.schema(df.schema).parquet(f"{table}/{name}")
     old = current_snapshot(spark, table)
     if keep_when_empty and old is not None and fresh.isEmpty():
         return spark.read.parquet(old)
