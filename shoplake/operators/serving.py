@@ -102,7 +102,8 @@ def with_last_order_date(subs: DataFrame, orders: DataFrame) -> DataFrame:
 
 def search_by_email(subs: DataFrame, orders: DataFrame, q: str) -> DataFrame:
     """Billing email contains ``q`` literally, ignoring case (``%`` and ``_`` are plain)."""
-    hit = subs.filter(F.coalesce(F.lower("billing.email").contains(F.lower(F.lit(q))), F.lit(False)))
+    hit = subs if q == "" else subs.filter(
+        F.coalesce(F.lower("billing.email").contains(F.lower(F.lit(q))), F.lit(False)))
     last = last_order_dates(orders).select("email", "last_order_date")
     return (hit.select("id", "status", F.col("billing.email").alias("billing_email"),
                        to_money("total", None).alias("total"), clean_email("billing.email").alias("_e"))
@@ -112,8 +113,8 @@ def search_by_email(subs: DataFrame, orders: DataFrame, q: str) -> DataFrame:
 
 def search_by_name(subs: DataFrame, q: str) -> DataFrame:
     """Whole query in first or last name, or first word in first name and the rest in last name."""
-    q = " ".join(q.strip().split())
-    words = q.split(" ") if q else []
+    q = q.strip()
+    words = q.split()
     first, last = F.lower("billing.first_name"), F.lower("billing.last_name")
     ql = q.lower()
     cond = first.contains(ql) | last.contains(ql)
