@@ -6,10 +6,11 @@ first rule that matches wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import strip
+from shoplake.sources.tables import global_position
 
 # Category and its SKU keywords, in priority order (case-sensitive substrings).
 CATEGORY_RULES = [
@@ -60,14 +61,13 @@ def build_catalogue(products: DataFrame) -> DataFrame:
     """SKU to product id: blank SKUs skipped, the greatest id wins.
 
     ``position`` counts the distinct SKUs that appear before this one in id
-    order. The catalogue is a dimension of a few hundred rows, so its global
-    ordering runs in one small task.
+    order.
     """
     sku = strip("sku")
     per_sku = (products.select(sku.alias("sku"), "id").filter(F.col("sku").isNotNull() & (F.col("sku") != ""))
                .groupBy("sku").agg(F.max("id").alias("product_id"), F.min("id").alias("_first")))
-    w = Window.orderBy("_first")
-    return per_sku.select("sku", "product_id", (F.row_number().over(w) - 1).cast("int").alias("position"))
+    ranked = global_position(per_sku, [F.col("_first")], "_pos")
+    return ranked.select("sku", "product_id", (F.col("_pos") - 1).cast("int").alias("position"))
 
 
 def classify(catalogue: DataFrame, category_rules=CATEGORY_RULES, family_rules=FAMILY_RULES,

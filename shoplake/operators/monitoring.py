@@ -114,14 +114,24 @@ def in_last_day(col: str, as_of) -> Column:
 
 
 def webhook_stats(checks: DataFrame, as_of) -> DataFrame:
-    """Per webhook over the last 24 hours: checks, status changes, reactivations, errors."""
+    """Per webhook over the last 24 hours: checks, status changes, reactivations, errors.
+
+    A status change compares a check with the previous check of the same name.
+    Only the last day is ordered; the check before the day comes from an
+    aggregate over older checks, so the full history is never sorted per name.
+    """
+    lo = _day_before(as_of)
+    older = (checks.filter(F.col("checked_at") <= lo)
+             .groupBy("name").agg(F.max_by(F.struct("status"), F.struct("checked_at", "check_id")).alias("_before")))
+    recent = checks.filter(in_last_day("checked_at", as_of))
     w = Window.partitionBy("name").orderBy("checked_at", "check_id")
-    prev = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
-    flagged = checks.withColumn("_changed", ~first & ~F.col("status").eqNullSafe(prev))
-    recent = flagged.filter(in_last_day("checked_at", as_of))
-    return recent.groupBy("webhook_id", "name").agg(
-        F.count(F.lit(1)).alias("checks"), F.count_if("_changed").alias("status_changes"),
+    recent = recent.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag("status").over(w))
+    j = recent.join(older, "name", "left")
+    changed = (F.when(F.col("_rn") > 1, ~F.col("status").eqNullSafe(F.col("_prev")))
+                .when(F.col("_before").isNotNull(), ~F.col("status").eqNullSafe(F.col("_before.status")))
+                .otherwise(F.lit(False)))
+    return j.groupBy("webhook_id", "name").agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if(changed).alias("status_changes"),
         F.count_if(F.col("status").isNotNull() & (F.col("status") != "active")).alias("reactivations"),
         F.count_if(F.col("error").isNotNull()).alias("errors"))
 

@@ -104,7 +104,9 @@ def search_by_email(subs: DataFrame, orders: DataFrame, q: str) -> DataFrame:
     """Billing email contains ``q`` literally, ignoring case (``%`` and ``_`` are plain)."""
     hit = subs if q == "" else subs.filter(
         F.coalesce(F.lower("billing.email").contains(F.lower(F.lit(q))), F.lit(False)))
-    last = last_order_dates(orders).select("email", "last_order_date")
+    wanted = hit.select(clean_email("billing.email").alias("_e")).filter(F.col("_e").isNotNull()).distinct()
+    matched = orders.join(wanted, clean_email("billing.email") == wanted["_e"], "left_semi")
+    last = last_order_dates(matched).select("email", "last_order_date")
     return (hit.select("id", "status", F.col("billing.email").alias("billing_email"),
                        to_money("total", None).alias("total"), clean_email("billing.email").alias("_e"))
             .join(last, F.col("_e") == last["email"], "left")
@@ -173,10 +175,10 @@ def order_history(subs: DataFrame, orders: DataFrame, k: int = 50) -> DataFrame:
     o = orders.select(clean_email("billing.email").alias("email"), F.col("id").alias("order_id"),
                       parse_shop_datetime("date_created").alias("created_date"), "status",
                       to_money("total", None).alias("total")).filter(F.col("email").isNotNull())
+    o = o.join(emails, "email", "left_semi")
     w = Window.partitionBy("email").orderBy(F.col("created_date").desc_nulls_last(), F.col("order_id").desc())
     ranked = o.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.join(emails, "email", "left_semi").select("email", "order_id", "rank", "created_date", "status",
-                                                            "total")
+    return ranked.select("email", "order_id", "rank", "created_date", "status", "total")
 
 
 def order_overview(orders: DataFrame, subs: DataFrame, ids: list[int]) -> DataFrame:

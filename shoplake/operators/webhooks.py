@@ -302,20 +302,28 @@ def stored_field(contacts: DataFrame, field: int) -> DataFrame:
 def floored_counter(steps: DataFrame, contacts: DataFrame) -> DataFrame:
     """Batch form of the floored counter: value after all steps in event order.
 
-    With running sum S of the steps and start x0, the floored value after step k
-    is x0 + S_k - min(0, min_{j<=k}(x0 + S_j)). Both running terms are window
-    functions partitioned by contact, so no per-contact state is kept.
+    With running sum S of the steps and start x0, the value after the last step
+    is S - least(-x0, min_k S_k). The running minimum is computed in two
+    levels so that one contact with a large share of the events is split: each
+    (contact, hour) segment is ordered on its own and summarised by its sum
+    and its lowest running sum, then the few segments of a contact are
+    combined in order.
     """
     from pyspark.sql import Window
     start = stored_field(contacts, COUNTER_FIELD).select("contact_id", "start")
-    s = steps.join(start, "contact_id", "left").withColumn("start", F.coalesce("start", F.lit(0)))
-    w = Window.partitionBy("contact_id").orderBy("received_at", "request_id")
-    s = s.withColumn("S", F.sum("step").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    s = s.withColumn("low", F.min(F.col("start") + F.col("S")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    s = s.withColumn("value", F.col("start") + F.col("S") - F.least(F.lit(0), F.col("low")))
-    return s.groupBy("contact_id").agg(
-        F.max_by("value", F.struct("received_at", "request_id")).cast("bigint").alias("value"),
-        F.count_if(F.col("step") != 0).alias("steps"))
+    seg = steps.withColumn("_seg", F.date_trunc("hour", F.col("received_at").cast("timestamp_ntz")))
+    w1 = Window.partitionBy("contact_id", "_seg").orderBy("received_at", "request_id")
+    seg = seg.withColumn("_p", F.sum("step").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+    segs = seg.groupBy("contact_id", "_seg").agg(F.sum("step").alias("a"), F.min("_p").alias("m"),
+                                                 F.count_if(F.col("step") != 0).alias("n"))
+    w2 = Window.partitionBy("contact_id").orderBy("_seg")
+    segs = segs.withColumn("_before", F.coalesce(F.sum("a").over(w2.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)))
+    per = segs.groupBy("contact_id").agg(F.sum("a").alias("S"), F.min(F.col("_before") + F.col("m")).alias("low"),
+                                         F.sum("n").alias("steps"))
+    per = per.join(start, "contact_id", "left").withColumn("x0", F.coalesce("start", F.lit(0)))
+    return per.select("contact_id", (F.col("S") - F.least(-F.col("x0"), F.col("low"))).cast("bigint").alias("value"),
+                      F.col("steps").cast("bigint").alias("steps"))
 
 
 IDEAL_METHODS = ["iDEAL", "Bancontact"]
