@@ -65,3 +65,28 @@ def ntz(value: str) -> Column:
 def dutch_date(c) -> Column:
     """``dd-MM-yyyy`` of a timestamp; empty text when missing."""
     return F.coalesce(F.date_format(_col(c), "dd-MM-yyyy"), F.lit(""))
+
+
+# Dutch month names for long dates.
+DUTCH_MONTHS = ["januari", "februari", "maart", "april", "mei", "juni", "juli", "augustus", "september",
+                "oktober", "november", "december"]
+
+
+def display_datetime(c, style: str = "date") -> Column:
+    """Display text of a timestamp.
+
+    ``date``: yyyy-MM-dd; ``dutch``: dd-MM-yyyy; ``long``: ``dd <maand> yyyy HH:mm``
+    with the Dutch month name; ``hour_plus_one``: HH:mm one hour later, wrapping
+    at midnight (server time to Dutch winter time). Null stays null.
+    """
+    c = _col(c)
+    if style == "date":
+        return F.date_format(c, "yyyy-MM-dd")
+    if style == "dutch":
+        return F.date_format(c, "dd-MM-yyyy")
+    if style == "long":
+        months = F.array(*[F.lit(m) for m in DUTCH_MONTHS])
+        return F.concat(F.date_format(c, "dd "), F.try_element_at(months, F.month(c)), F.date_format(c, " yyyy HH:mm"))
+    if style == "hour_plus_one":
+        return F.when(c.isNotNull(), F.format_string("%02d:%02d", F.pmod(F.hour(c) + 1, F.lit(24)), F.minute(c)))
+    raise ValueError(f"unknown style {style}")

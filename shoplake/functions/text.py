@@ -81,3 +81,15 @@ def join_name(first, last) -> Column:
 def join_name_lenient(first, last) -> Column:
     """``first last`` with a missing part read as empty text."""
     return F.concat(F.coalesce(_col(first), F.lit("")), F.lit(" "), F.coalesce(_col(last), F.lit("")))
+
+
+def parse_line_items(c) -> Column:
+    """JSON text of order lines to an array of (name, quantity) structs.
+
+    Leaves are read as text, so quoted and bare quantities both parse; text
+    that is not a JSON array gives an empty array.
+    """
+    lines = F.from_json(_col(c), "array<struct<name:string,quantity:string>>")
+    return F.coalesce(F.transform(lines, lambda x: F.struct(x["name"].alias("name"),
+                                                           strip(x["quantity"]).try_cast("int").alias("quantity"))),
+                      F.array().cast("array<struct<name:string,quantity:int>>"))

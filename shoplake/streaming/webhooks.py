@@ -24,18 +24,26 @@ REQUEST_SCHEMA = ("request_id bigint, delivery_id bigint, received_at timestamp_
                   "topic string, content_type string, signature string, body binary")
 
 
-def read_requests(spark: SparkSession, path: str, max_files: int = 1000) -> DataFrame:
+def read_requests(spark: SparkSession, path: str, max_files: int = 1000,
+                  dedupe_within: str | None = None) -> DataFrame:
     """Stream of landed webhook requests: a folder of Parquet files.
 
     A path that names one file inside a folder reads that folder filtered to
-    the file's name.
+    the file's name. With ``dedupe_within`` (for example ``"7 days"``) a
+    redelivered request is dropped when its delivery id was seen within that
+    time, keeping the state bounded by the watermark.
     """
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files)
     folder, _, name = path.rpartition("/")
     if name.endswith(".parquet") and folder:
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if dedupe_within:
+        stream = (stream.withColumn("_event_time", F.col("received_at").cast("timestamp"))
+                  .withWatermark("_event_time", dedupe_within)
+                  .dropDuplicatesWithinWatermark(["delivery_id"]).drop("_event_time"))
+    return stream
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
