@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import (blank_to_null, clean_email, clean_phone, clean_text, is_blank, parse_day,
                                 parse_iso_or_epoch, parse_shop_datetime, strip, to_id, to_int, to_money)
-from shoplake.sources.tables import broadcast_if_small, latest_by
+from shoplake.sources.tables import broadcast_if_small, latest_by, latest_where
 
 # Barcode to standard product name for stock rows.
 STOCK_NAMES = {
@@ -62,7 +62,10 @@ def lookback(col: Column, as_of: str, days: int) -> Column:
 
 def recent_orders(orders: DataFrame, as_of: str, days: int = 30) -> tuple[DataFrame, DataFrame]:
     """Orders created in [as_of - days, as_of); those without a parsable
-    created or modified date are rejected."""
+    created or modified date are rejected.
+
+    ``orders`` are current document versions.
+    """
     created, modified = parse_shop_datetime("date_created"), parse_shop_datetime("date_modified")
     cand = orders.filter(created.isNull() | lookback(created, as_of, days))
     return split_rejects(cand, F.when(created.isNull(), "bad_created").when(modified.isNull(), "bad_modified"))
@@ -71,6 +74,12 @@ def recent_orders(orders: DataFrame, as_of: str, days: int = 30) -> tuple[DataFr
 _ADDRESS = [("FirstName", "first_name"), ("LastName", "last_name")]
 
 
+def recent_order_candidates(docs: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Current versions of orders that may fall in the window, from all landed versions."""
+    created = parse_shop_datetime("date_created")
+    return latest_where(docs, created.isNull() | lookback(created, as_of, days))
+
+
 def order_rows(orders: DataFrame) -> DataFrame:
     """The 34-column Orders layout."""
     b, s = "billing", "shipping"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import parse_shop_datetime, to_int, to_money, to_unit_price
 from shoplake.sources.sinks import merge_counts, upsert
+from shoplake.sources.tables import latest_where
 
 
 def _arr(col: str, f) -> F.Column:
@@ -49,6 +50,11 @@ def orders_in_year(orders: DataFrame, year: int) -> DataFrame:
     return orders.filter(F.year(parse_shop_datetime("date_created")) == year)
 
 
+def year_candidates(docs: DataFrame, year: int) -> DataFrame:
+    """Current versions of the orders that may have been created in ``year``."""
+    return latest_where(docs, F.year(parse_shop_datetime("date_created")) == year)
+
+
 def regroup_lines(wide: DataFrame) -> DataFrame:
     """One row per order line from the parallel arrays of the wide table."""
     z = F.arrays_zip("lineitems_id", "lineitems_product_name", "lineitems_quantity", "lineitems_total",

@@ -45,7 +45,13 @@ def refresh_products(spark: SparkSession, base: str, target: str | None = None)
 
 
 def _refreshed_orders(spark, base, as_of, days):
-    return wh.recent_orders(read_documents(spark, base, "shop_orders"), as_of, days)
+    """(accepted, rejected) orders of the window, from one pass over the landed versions.
+
+    The candidates of a lookback window are a small slice of the history, so
+    they are checkpointed once and both halves read from there.
+    """
+    docs = wh.recent_order_candidates(read_table(spark, base, "shop_orders"), as_of, days)
+    return wh.recent_orders(docs.checkpoint(eager=True), as_of, days)
 
 
 def _replace_rows(spark: SparkSession, folder: str, table: str, rows: DataFrame, parents: DataFrame,
@@ -57,9 +63,14 @@ def _replace_rows(spark: SparkSession, folder: str, table: str, rows: DataFrame,
 
 
 def refresh_orders(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, refreshed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Replace the Orders rows of every order created in the lookback window.
+
+    ``refreshed`` lets a caller share one (accepted, rejected) split of the
+    current documents between the three order tables.
+    """
     folder = _target(spark, target, "warehouse")
-    ok, bad = _refreshed_orders(spark, base, as_of, days)
+    ok, bad = refreshed or _refreshed_orders(spark, base, as_of, days)
     rows = wh.order_rows(ok)
     append_table(bad.select("id", "reason").withColumn("quarantined_at", F.current_timestamp()),
                  f"{folder}/_quarantine/Orders")
@@ -68,35 +79,45 @@ def refresh_orders(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
 
 
 def refresh_order_items(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None, refreshed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Replace all OrderItems of every refreshed order, also when it now has none."""
     folder = _target(spark, target, "warehouse")
-    ok, _ = _refreshed_orders(spark, base, as_of, days)
+    ok, _ = refreshed or _refreshed_orders(spark, base, as_of, days)
     rows = wh.order_item_rows(ok)
     _replace_rows(spark, folder, "OrderItems", rows, ok.select(F.col("id").alias("OrderID")), "OrderID")
     return rows
 
 
 def refresh_order_shipping(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,
-                           target: str | None = None) -> DataFrame:
+                           target: str | None = None,
+                           refreshed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Replace all OrderShipping rows of every refreshed order."""
     folder = _target(spark, target, "warehouse")
-    ok, _ = _refreshed_orders(spark, base, as_of, days)
+    ok, _ = refreshed or _refreshed_orders(spark, base, as_of, days)
     rows = wh.order_shipping_rows(ok)
     _replace_rows(spark, folder, "OrderShipping", rows, ok.select(F.col("id").alias("OrderID")), "OrderID")
     return rows
 
 
-def refresh_subscriptions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    rows = wh.subscription_rows(read_documents(spark, base, "shop_subscriptions"))
+def _subs(spark: SparkSession, base: str, docs: DataFrame | None) -> DataFrame:
+    return docs if docs is not None else read_documents(spark, base, "shop_subscriptions")
+
+
+def refresh_subscriptions(spark: SparkSession, base: str, target: str | None = None,
+                          docs: DataFrame | None = None) -> DataFrame:
+    rows = wh.subscription_rows(_subs(spark, base, docs))
     return _publish(rows, None, _target(spark, target, "warehouse"), "Subscriptions")
 
 
-def refresh_subscription_items(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    rows = wh.subscription_item_rows(read_documents(spark, base, "shop_subscriptions"))
+def refresh_subscription_items(spark: SparkSession, base: str, target: str | None = None,
+                               docs: DataFrame | None = None) -> DataFrame:
+    rows = wh.subscription_item_rows(_subs(spark, base, docs))
     return _publish(rows, None, _target(spark, target, "warehouse"), "SubscriptionItems")
 
 
-def refresh_subscription_shipping(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    rows = wh.subscription_shipping_rows(read_documents(spark, base, "shop_subscriptions"))
+def refresh_subscription_shipping(spark: SparkSession, base: str, target: str | None = None,
+                                  docs: DataFrame | None = None) -> DataFrame:
+    rows = wh.subscription_shipping_rows(_subs(spark, base, docs))
     return _publish(rows, None, _target(spark, target, "warehouse"), "SubscriptionShipping")
 
 
@@ -199,11 +220,21 @@ def warehouse_update_all(spark: SparkSession, base: str, skip: set[str] | None =
     prev = read_current_log(spark, log_path)
     if prev is not None:
         done = {r["table_name"]: r["rows"] for r in prev.filter(F.col("run_id") == run_id).collect()}
+    pending = [name for name, _ in STEPS if name not in skip and name not in done]
+    shared_orders = shared_subs = None
+    if set(pending) & {"Orders", "OrderItems", "OrderShipping"}:
+        # One scan and one window over the orders for the three order tables;
+        # the refreshed set (the lookback window) is small, so it is written once.
+        shared_orders = _refreshed_orders(spark, base, as_of, orders_days_back)
+    if set(pending) & {"Subscriptions", "SubscriptionItems", "SubscriptionShipping"}:
+        shared_subs = read_documents(spark, base, "shop_subscriptions").checkpoint(eager=True)
     for name, job in STEPS:
-        if name in skip or name in done:
+        if name not in pending:
             continue
         if name in ("Orders", "OrderItems", "OrderShipping"):
-            rows = job(spark, base, as_of=as_of, days=orders_days_back, target=folder)
+            rows = job(spark, base, as_of=as_of, days=orders_days_back, target=folder, refreshed=shared_orders)
+        elif name in ("Subscriptions", "SubscriptionItems", "SubscriptionShipping"):
+            rows = job(spark, base, target=folder, docs=shared_subs)
         elif name == "Stock":
             rows = job(spark, base, day=stock_day, target=folder)
         else:

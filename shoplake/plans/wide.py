@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import wide as wd
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import read_current, replace_table
-from shoplake.sources.tables import read_documents
+from shoplake.sources.tables import read_documents, read_table
 
 
 def merge_into(spark: SparkSession, table: str, updates: DataFrame, key: str) -> DataFrame:
@@ -27,7 +27,8 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, key: str) ->
 
 def wide_orders_backfill(spark: SparkSession, base: str, year: int = 2024, table: str | None = None) -> DataFrame:
     """Backfill one calendar year of orders into the wide orders table."""
-    rows = wd.wide_orders(wd.orders_in_year(read_documents(spark, base, "shop_orders"), year))
+    docs = wd.year_candidates(read_table(spark, base, "shop_orders"), year)
+    rows = wd.wide_orders(wd.orders_in_year(docs, year))
     merge_into(spark, table or scratch_path(spark, "wide_orders"), rows, "order_id")
     return rows
 

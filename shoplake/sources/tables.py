@@ -44,6 +44,18 @@ def latest_documents(df: DataFrame, key: str = "id", version: str = "fetched_at"
     return latest_by(df, key, [F.col(version).desc()])
 
 
+def latest_where(df: DataFrame, candidate: Column, key: str = "id", version: str = "fetched_at") -> DataFrame:
+    """Latest version of the documents that have any version matching ``candidate``.
+
+    The caller still applies its own filter to the latest version; this only
+    narrows what is shuffled. Keys are found with a narrow scan (only the key
+    and the predicate's columns are read), so a filter on a recent window
+    shuffles the versions of those documents instead of the whole history.
+    """
+    keys = df.filter(candidate).select(key).distinct()
+    return latest_documents(df.join(keys, key, "left_semi"), key, version)
+
+
 def read_documents(spark: SparkSession, base: str, name: str, key: str = "id") -> DataFrame:
     """The latest version of every document of a landed shop table."""
     return latest_documents(read_table(spark, base, name), key)
