@@ -146,3 +146,25 @@ SELECT r.name, coalesce(cur.webhook_id, 0) AS webhook_id,
             ELSE 'reactivate' END AS action
 FROM {REQUIRED_WEBHOOKS_SQL} LEFT JOIN cur ON cur.name = r.name LEFT JOIN prev ON prev.name = r.name
 """
+
+# Alerts at as_of = the newest check: one per unhealthy sample, one medium per
+# webhook to reactivate, one high for all missing webhooks together.
+DERIVE_ALERTS_SQL = f"""
+WITH t AS (SELECT max(checked_at) AS as_of FROM webhook_checks),
+h AS ({CLASSIFY_HEALTH_SQL.replace("SELECT sample_id, monitor_type,", "SELECT sample_id, monitor_type, hostname, sampled_at,")}),
+a AS (SELECT CASE WHEN monitor_type = 'vm' AND status = 'critical' THEN 'vm_critical'
+                  WHEN monitor_type = 'app' AND status IN ('unhealthy', 'unreachable') THEN 'app_error'
+                  WHEN monitor_type = 'api' AND status <> 'healthy' THEN 'api_failure' END AS alert_type,
+             'high' AS severity, hostname AS source, sampled_at AS triggered_at FROM h),
+r AS ({RECONCILE_WEBHOOKS_SQL})
+SELECT * FROM a WHERE alert_type IS NOT NULL
+UNION ALL
+SELECT 'webhook_down', 'medium', r.name, t.as_of FROM r, t WHERE r.action = 'reactivate'
+UNION ALL
+SELECT 'webhook_down', 'high', string_agg(r.name, ',' ORDER BY r.name), any_value(t.as_of) FROM r, t
+WHERE r.action = 'missing' HAVING count(*) > 0
+"""
+
+OPEN_ALERT_COUNTS_SQL = f"""
+SELECT alert_type, severity, count(*) AS count FROM ({DERIVE_ALERTS_SQL}) GROUP BY alert_type, severity
+"""

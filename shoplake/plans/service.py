@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import edits as ed
 from shoplake.operators import fulfilment as ff
 from shoplake.operators.statistics import KPIS, kpi_snapshot as kpis
+from shoplake.plans.sql_parts import latest as _latest, money as _m
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import append_table, to_outbox, write_outbox
 from shoplake.sources.tables import read_documents, read_table
@@ -80,3 +81,49 @@ def kpi_snapshot(spark: SparkSession, base: str, as_of: str = AS_OF, outbox: str
     write_outbox(to_outbox(snap, "notes", F.col("snapshot_date"), "add_page", ["snapshot_date", *KPIS]),
                  outbox or scratch_path(spark, "outbox"))
     return snap
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landed tables.
+FULFILMENT_ELIGIBILITY_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT id AS order_id,
+       coalesce(status IN ('pending', 'on-hold'), false) AND NOT coalesce(list_bool_or(
+         [m.key = '_monta_order_id' AND trim(coalesce(m.value, '')) <> '' FOR m IN meta_data]), false) AS eligible,
+       CASE WHEN coalesce(status NOT IN ('pending', 'on-hold'), true) THEN 'status'
+            WHEN coalesce(list_bool_or([m.key = '_monta_order_id' AND trim(coalesce(m.value, '')) <> ''
+                                        FOR m IN meta_data]), false) THEN 'already_forwarded' END AS reason
+FROM o
+"""
+
+VALIDATE_ADDRESSES_SQL = """
+SELECT request_id, CASE WHEN action = 'billing_address' THEN 'billing' ELSE 'shipping' END AS kind,
+       list_filter([CASE WHEN trim(coalesce(address.first_name, '')) = '' THEN 'first_name' END,
+                    CASE WHEN trim(coalesce(address.last_name, '')) = '' THEN 'last_name' END,
+                    CASE WHEN trim(coalesce(address.address_1, '')) = '' THEN 'address_1' END,
+                    CASE WHEN trim(coalesce(address.city, '')) = '' THEN 'city' END,
+                    CASE WHEN trim(coalesce(address.postcode, '')) = '' THEN 'postcode' END,
+                    CASE WHEN trim(coalesce(address.country, '')) = '' THEN 'country' END,
+                    CASE WHEN action = 'billing_address' AND trim(coalesce(address.email, '')) = '' THEN 'email' END],
+                   lambda x: x IS NOT NULL) AS missing,
+       len(list_filter([CASE WHEN trim(coalesce(address.first_name, '')) = '' THEN 1 END,
+                        CASE WHEN trim(coalesce(address.last_name, '')) = '' THEN 1 END,
+                        CASE WHEN trim(coalesce(address.address_1, '')) = '' THEN 1 END,
+                        CASE WHEN trim(coalesce(address.city, '')) = '' THEN 1 END,
+                        CASE WHEN trim(coalesce(address.postcode, '')) = '' THEN 1 END,
+                        CASE WHEN trim(coalesce(address.country, '')) = '' THEN 1 END,
+                        CASE WHEN action = 'billing_address' AND trim(coalesce(address.email, '')) = '' THEN 1 END],
+                       lambda x: x IS NOT NULL)) = 0 AS valid
+FROM subscription_edits WHERE action IN ('shipping_address', 'billing_address')
+"""
+
+RESOLVE_SHIPPING_LINE_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT e.request_id, s.shipping_lines[1].id AS line_id,
+       CASE WHEN trim(coalesce(e.shipping.method_id, '')) <> '' THEN e.shipping.method_id
+            WHEN len(s.shipping_lines) > 0 THEN s.shipping_lines[1].method_id ELSE 'flat_rate' END AS method_id,
+       CASE WHEN trim(coalesce(e.shipping.method_id, '')) <> '' THEN e.shipping.method_title
+            WHEN len(s.shipping_lines) > 0 THEN s.shipping_lines[1].method_title ELSE '' END AS method_title,
+       CASE WHEN trim(coalesce(e.shipping.method_id, '')) <> '' THEN {_m('e.shipping.total')}
+            WHEN len(s.shipping_lines) > 0 THEN {_m('s.shipping_lines[1].total')} ELSE 0.00 END AS total
+FROM subscription_edits e JOIN s ON s.id = e.subscription_id WHERE e.action = 'shipping'
+"""

@@ -245,3 +245,92 @@ SELECT id, name, sku, TRY_CAST(trim(price) AS DECIMAL(18,2)) AS price, stock_sta
        [i.src FOR i IN images] AS images
 FROM shop_products WHERE status = 'publish' AND type = 'subscription'
 """
+
+SERVING_SUBSCRIPTIONS_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')},
+v AS (SELECT id, status,
+             CASE status WHEN 'active' THEN 'Actief' WHEN 'on-hold' THEN 'In afwachting'
+               WHEN 'pending' THEN 'In afwachting van betaling' WHEN 'cancelled' THEN 'Geannuleerd'
+               WHEN 'expired' THEN 'Verlopen' WHEN 'pending-cancel' THEN 'Wordt geannuleerd'
+               WHEN 'paused' THEN 'Gepauzeerd' ELSE status END AS status_display,
+             customer_id, billing.email AS billing_email, billing.first_name AS billing_first_name,
+             billing.last_name AS billing_last_name, {_ts('date_created_gmt')} AS date_created,
+             {_ts('next_payment_date_gmt')} AS next_payment_date,
+             CASE WHEN status = 'paused' THEN NULL ELSE TRY_CAST(trim(total) AS DECIMAL(18,2)) END AS total,
+             billing_period, TRY_CAST(trim(billing_interval) AS INTEGER) AS billing_interval FROM s)
+SELECT *, CAST(billing_interval AS VARCHAR) || CASE billing_period WHEN 'day' THEN ' dagen' WHEN 'week' THEN ' weken'
+            WHEN 'month' THEN ' maanden' WHEN 'year' THEN ' jaar' ELSE '' END AS frequency
+FROM v ORDER BY date_created DESC NULLS LAST, id DESC LIMIT 100000
+"""
+
+SERVING_ORDERS_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT id, status,
+       CASE status WHEN 'completed' THEN 'Afgerond' WHEN 'processing' THEN 'In behandeling'
+         WHEN 'on-hold' THEN 'In afwachting' WHEN 'pending' THEN 'In afwachting van betaling'
+         WHEN 'cancelled' THEN 'Geannuleerd' WHEN 'refunded' THEN 'Terugbetaald' WHEN 'failed' THEN 'Mislukt'
+         WHEN 'trash' THEN 'Verwijderd' ELSE status END AS status_display,
+       customer_id, billing.email AS billing_email, {_ts('date_created')} AS created_date,
+       CASE WHEN status = 'completed' THEN {_ts('date_completed')} END AS completed_date,
+       TRY_CAST(trim(total) AS DECIMAL(18,2)) AS total, payment_method_title,
+       [{{'name': x.name, 'quantity': x.quantity}} FOR x IN line_items] AS line_items
+FROM o ORDER BY created_date DESC NULLS LAST, id DESC LIMIT 100000
+"""
+
+LOOKUP_SUBSCRIPTION_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT id, status,
+       CASE status WHEN 'active' THEN 'Actief' WHEN 'on-hold' THEN 'Gepauzeerd' WHEN 'cancelled' THEN 'Geannuleerd'
+         WHEN 'pending' THEN 'In afwachting' WHEN 'expired' THEN 'Verlopen' ELSE status END AS status_display,
+       billing.first_name || ' ' || billing.last_name AS full_name,
+       CAST({_ts('start_date_gmt')} AS DATE) AS start_date, CAST({_ts('next_payment_date_gmt')} AS DATE)
+         AS next_payment_date, billing
+FROM s ORDER BY id LIMIT 10
+"""
+
+LOOKUP_ORDER_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT id, status,
+       CASE status WHEN 'completed' THEN 'Voltooid' WHEN 'processing' THEN 'In behandeling' WHEN 'on-hold' THEN 'On-hold'
+         WHEN 'cancelled' THEN 'Geannuleerd' WHEN 'pending' THEN 'In afwachting' WHEN 'failed' THEN 'Mislukt'
+         WHEN 'refunded' THEN 'Terugbetaald' ELSE status END AS status_display,
+       billing.first_name || ' ' || billing.last_name AS full_name, CAST({_ts('date_created')} AS DATE) AS created_date,
+       [{{'name': x.name, 'quantity': x.quantity}} FOR x IN line_items] AS lines
+FROM o ORDER BY id LIMIT 10
+"""
+
+SEARCH_SUBSCRIPTIONS_BY_EMAIL_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, {_latest('shop_orders', 'o')},
+last AS (SELECT {_e('billing.email')} AS email, max({_ts('date_created')}) AS d FROM o GROUP BY 1)
+SELECT s.id, s.status, s.billing.email AS billing_email, TRY_CAST(trim(s.total) AS DECIMAL(18,2)) AS total,
+       last.d AS last_order_date
+FROM s LEFT JOIN last ON last.email = {_e('s.billing.email')}
+WHERE contains(lower(s.billing.email), 'example.net')
+"""
+
+SEARCH_SUBSCRIPTIONS_BY_NAME_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT id, billing.first_name AS billing_first_name, billing.last_name AS billing_last_name, status FROM s
+WHERE coalesce(contains(lower(billing.first_name), 'de vries') OR contains(lower(billing.last_name), 'de vries')
+               OR (contains(lower(billing.first_name), 'de') AND contains(lower(billing.last_name), 'vries')), false)
+"""
+
+ORDER_OVERVIEW_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, {_latest('shop_orders', 'o')},
+picked AS (SELECT * FROM o ORDER BY id LIMIT 10),
+subs AS (SELECT {_e('billing.email')} AS email, list_sort(list(DISTINCT id)) AS ids FROM s
+         WHERE {_e('billing.email')} IS NOT NULL GROUP BY 1)
+SELECT p.id AS order_id, p.status, {_e('p.billing.email')} AS billing_email,
+       TRY_CAST(trim(p.total) AS DECIMAL(18,2)) AS total, coalesce(subs.ids, []) AS subscription_ids,
+       CAST(NULL AS DECIMAL(18,2)) AS margin
+FROM picked p LEFT JOIN subs ON subs.email = {_e('p.billing.email')}
+"""
+
+RECONCILE_ORDER_COPIES_SQL = f"""
+WITH {_latest('shop_orders', 'o')},
+serving AS (SELECT {_ts('date_created')} AS d FROM o ORDER BY d DESC NULLS LAST, id DESC LIMIT 100000)
+SELECT 'full' AS copy, count(*) AS rows, min({_ts('date_created')}) AS earliest, max({_ts('date_created')}) AS latest
+FROM o
+UNION ALL
+SELECT 'serving', count(*), min(d), max(d) FROM serving
+"""

@@ -21,3 +21,8 @@ def money(expr: str, default: str = "0") -> str:
 def email(expr: str) -> str:
     """Trimmed, lower-cased email; blank is NULL."""
     return f"nullif(lower(trim({expr})), '')"
+
+
+def clean(expr: str) -> str:
+    """Trimmed text; blank is NULL."""
+    return f"nullif(trim({expr}, ' \t\n\r'), '')"

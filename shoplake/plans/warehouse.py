@@ -17,7 +17,7 @@ from shoplake.operators import warehouse as wh
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import append_table, read_current, replace_children, replace_range, replace_table
 from shoplake.sources.tables import read_documents, read_table
-from shoplake.plans.sql_parts import email as _e, latest as _latest, money as _m, ts as _ts
+from shoplake.plans.sql_parts import clean as _c, email as _e, latest as _latest, money as _m, ts as _ts
 
 AS_OF = "2025-01-01 00:00:00"
 STOCK_DAY = "2024-12-31"
@@ -301,3 +301,105 @@ SELECT sl.id AS ShippingItemID, id AS OrderID,
        {_m('sl.total')} AS ShippingCost, {_m('sl.total_tax')} AS ShippingTax
 FROM l
 """
+
+REFRESH_CUSTOMERS_SQL = f"""
+WITH {_latest('shop_customers', 'c')},
+x AS (SELECT id AS CustomerID, {_e('email')} AS Email, {_c('first_name')} AS FirstName,
+             {_c('last_name')} AS LastName, {_c('billing.phone')} AS Phone, {_c('billing.company')} AS Company,
+             {_ts('date_created')} AS DateRegistered, role FROM c)
+SELECT CustomerID, Email, FirstName, LastName, Phone, Company, DateRegistered FROM x
+WHERE role IN ('customer', 'subscriber') AND Email IS NOT NULL AND DateRegistered IS NOT NULL
+"""
+
+REFRESH_PRODUCTS_SQL = f"""
+SELECT id AS ProductID, {_c('name')} AS Name, coalesce({_c('status')}, 'publish') AS Status,
+       CAST(NULL AS BIGINT) AS ProductTypeTaxonomyID, {_c('sku')} AS SKU, {_m('regular_price')} AS RegularPrice,
+       {_m('sale_price')} AS SalePrice, {_c('tax_class')} AS TaxClass, {_ts('date_created')} AS CreatedDate,
+       {_ts('date_modified')} AS ModifiedDate, type AS ProductType
+FROM shop_products WHERE {_c('name')} IS NOT NULL
+"""
+
+REFRESH_SUBSCRIPTIONS_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT id AS SubscriptionID, coalesce({_c('status')}, 'unknown') AS Status, nullif(customer_id, 0) AS CustomerID,
+       {_c('billing.email')} AS BillingEmail, coalesce(TRY_CAST(trim(billing_interval) AS INTEGER), 0)
+         AS BillingInterval,
+       coalesce({_c('billing_period')}, 'month') AS BillingPeriod,
+       coalesce({_ts('date_created_gmt')}, {_ts('start_date_gmt')}) AS StartDate,
+       {_ts('next_payment_date_gmt')} AS NextPaymentDate, {_ts('end_date_gmt')} AS EndDate
+FROM s
+"""
+
+REFRESH_SUBSCRIPTION_ITEMS_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}, l AS (SELECT id, unnest(line_items) AS li FROM s)
+SELECT li.id AS SubscriptionItemID, id AS SubscriptionID, 'line_item' AS SubscriptionItemType,
+       li.name AS SubscriptionItemName, nullif(li.product_id, 0) AS ProductID, nullif(li.variation_id, 0)
+         AS VariationID, li.sku AS ProductSKU,
+       CASE WHEN coalesce(li.quantity, 0) = 0 THEN 1 ELSE li.quantity END AS Quantity,
+       {_m('li.subtotal')} AS LineSubtotal, {_m('li.subtotal_tax')} AS LineSubtotalTax,
+       {_m('li.total')} AS LineTotal, {_m('li.total_tax')} AS LineTotalTax,
+       CASE WHEN trim(li.tax_class) = '' THEN NULL ELSE li.tax_class END AS TaxClass, li.taxes AS LineTaxData
+FROM l
+"""
+
+REFRESH_ORDER_ITEMS_SQL = f"""
+WITH {_latest('shop_orders', 'o')},
+r AS (SELECT * FROM o WHERE {_ts('date_created')} >= TIMESTAMP '2024-12-02'
+                        AND {_ts('date_created')} < TIMESTAMP '2025-01-01' AND {_ts('date_modified')} IS NOT NULL),
+l AS (SELECT id, unnest(line_items) AS li FROM r)
+SELECT li.id AS OrderItemID, id AS OrderID, 'line_item' AS OrderItemType,
+       coalesce(trim(li.name, ' 	
+
+'), '') AS OrderItemName,
+       nullif(li.product_id, 0) AS ProductID, nullif(li.variation_id, 0) AS VariationID, {_c('li.sku')} AS SKU,
+       CASE WHEN coalesce(li.quantity, 0) = 0 THEN 1 ELSE li.quantity END AS Quantity,
+       {_m('li.subtotal')} AS LineSubtotal, {_m('li.subtotal_tax')} AS LineSubtotalTax,
+       {_m('li.total')} AS LineTotal, {_m('li.total_tax')} AS LineTotalTax, CAST(NULL AS VARCHAR) AS TaxClass
+FROM l
+"""
+
+UPSERT_SUBSCRIPTIONS_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')},
+x AS (SELECT id AS SubscriptionID, coalesce(status, 'unknown') AS Status, customer_id AS CustomerID,
+             coalesce(TRY_CAST(trim(billing_interval) AS INTEGER), 0) AS BillingInterval,
+             CASE WHEN trim(coalesce(billing_period, '')) = '' THEN 'month' ELSE billing_period END AS BillingPeriod,
+             coalesce({_ts('date_created_gmt')}, {_ts('start_date_gmt')}, {_ts('date_created')}) AS StartDate,
+             coalesce({_ts('next_payment_date_gmt')}, {_ts('next_payment_date')}) AS NextPaymentDate,
+             {_ts('end_date_gmt')} AS EndDate FROM s)
+SELECT * FROM x WHERE StartDate IS NOT NULL
+"""
+
+UPSERT_CUSTOMERS_BY_EMAIL_SQL = f"""
+WITH {_latest('shop_customers', 'c')},
+x AS (SELECT {_e('email')} AS Email, id AS CustomerID,
+             coalesce(CASE WHEN trim(first_name) = '' THEN NULL ELSE first_name END,
+                      CASE WHEN trim(billing.first_name) = '' THEN NULL ELSE billing.first_name END) AS FirstName,
+             coalesce(CASE WHEN trim(last_name) = '' THEN NULL ELSE last_name END,
+                      CASE WHEN trim(billing.last_name) = '' THEN NULL ELSE billing.last_name END) AS LastName,
+             coalesce({_ts('date_created')}, {_ts('date_modified')}, {_ts('last_order_date')},
+                      {_ts('date_last_active')}) AS DateRegistered, fetched_at FROM c)
+SELECT Email, CustomerID, FirstName, LastName, DateRegistered FROM x
+WHERE Email IS NOT NULL AND DateRegistered IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Email ORDER BY fetched_at DESC, CustomerID DESC) = 1
+"""
+
+LOAD_STOCK_DAY_SQL = """
+WITH d AS (SELECT * FROM stock_feed WHERE TRY_CAST(stock_date AS DATE) = DATE '2024-12-31' AND trim(Sku) <> ''
+           QUALIFY row_number() OVER (PARTITION BY Warehouse, Sku ORDER BY fetched_at DESC) = 1),
+names AS (SELECT * FROM (VALUES ('8719326399355', 'Citroen'), ('8719326399362', 'Bloem'),
+                                ('8719326399379', 'Gember'), ('8719326399386', 'Kombucha'),
+                                ('8719326399393', 'Waterkefir'), ('8719327215111', 'Starter Box'),
+                                ('8719327215128', 'Frisdrank Mix'), ('8719327215135', 'Mix Originals'),
+                                ('8719327215180', 'Probiotica')) AS t(barcode, name))
+SELECT DATE '2024-12-31' AS StockDate, Warehouse, Sku AS ProductSKU, Description AS ProductName,
+       names.name AS StandardisedProduct, ProductId AS ProductID,
+       coalesce(Stock.StockAll, 0) AS StockAll, coalesce(Stock.StockAvailable, 0) AS StockAvailable,
+       coalesce(Stock.StockReserved, 0) AS StockReserved, coalesce(Stock.StockInTransit, 0) AS StockInTransit,
+       coalesce(Stock.StockBlocked, 0) AS StockBlocked, coalesce(Stock.StockQuarantaine, 0) AS StockQuarantaine,
+       coalesce(Stock.StockPicking, 0) AS StockPicking, coalesce(Stock.StockOpen, 0) AS StockOpen,
+       coalesce(Stock.StockInWarehouse, 0) AS StockInWarehouse,
+       coalesce(Stock.StockInboundForecasted, 0) AS StockInboundForecasted,
+       coalesce(Stock.StockInboundHistory, 0) AS StockInboundHistory,
+       coalesce(Stock.StockWholeSaler, 0) AS StockWholeSaler
+FROM d LEFT JOIN names ON names.barcode = d.Sku
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import wide as wd
+from shoplake.plans.sql_parts import latest as _latest, ts as _ts
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import read_current, replace_table
 from shoplake.sources.tables import read_documents, read_table
@@ -51,3 +52,32 @@ SELECT id AS order_id, CAST(position AS INTEGER) AS position, li.id AS line_id,
        li.quantity, TRY_CAST(trim(li.total) AS DECIMAL(18,2)) AS total, li.product_id
 FROM l
 """
+
+WIDE_SUBSCRIPTIONS_BACKFILL_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')}
+SELECT id AS subscription_id, parent_id, status, customer_id, billing_period,
+       TRY_CAST(trim(billing_interval) AS INTEGER) AS billing_interval, {_ts('start_date_gmt')} AS start_date,
+       {_ts('next_payment_date_gmt')} AS next_payment_date, {_ts('end_date_gmt')} AS end_date,
+       TRY_CAST(trim(total) AS DECIMAL(18,2)) AS total,
+       [x.quantity FOR x IN line_items] AS lineitems_quantity,
+       [TRY_CAST(trim(x.subtotal) AS DECIMAL(18,2)) FOR x IN line_items] AS lineitems_subtotal,
+       [TRY_CAST(trim(x.total) AS DECIMAL(18,2)) FOR x IN line_items] AS lineitems_total,
+       [CAST(CAST(x.price AS VARCHAR) AS DECIMAL(18,6)) FOR x IN line_items] AS lineitems_price,
+       [x.product_id FOR x IN line_items] AS lineitems_product_id
+FROM s
+"""
+
+WIDE_ORDERS_BACKFILL_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT id AS order_id, number AS order_number, status, customer_id, {_ts('date_created')} AS date_created,
+       {_ts('date_modified')} AS date_modified, TRY_CAST(trim(total) AS DECIMAL(18,2)) AS total,
+       billing.email AS billing_email, payment_method_title, CAST(NULL AS VARCHAR) AS transaction_id, '' AS cart_hash,
+       [x.id FOR x IN line_items] AS lineitems_id, [x.name FOR x IN line_items] AS lineitems_product_name,
+       [x.quantity FOR x IN line_items] AS lineitems_quantity,
+       [TRY_CAST(trim(x.subtotal) AS DECIMAL(18,2)) FOR x IN line_items] AS lineitems_subtotal,
+       [TRY_CAST(trim(x.total) AS DECIMAL(18,2)) FOR x IN line_items] AS lineitems_total,
+       [x.product_id FOR x IN line_items] AS lineitems_product_id,
+       [x.code FOR x IN coupon_lines] AS discount_code,
+       [TRY_CAST(trim(x.discount) AS DECIMAL(18,2)) FOR x IN coupon_lines] AS discount_per_code
+FROM o WHERE year({_ts('date_created')}) = 2024
+"""
