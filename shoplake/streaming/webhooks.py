@@ -18,7 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions import clean_email, strip, to_long
 from shoplake.operators import webhooks as wh
-from shoplake.sources.sinks import read_current, replace_table, to_outbox, upsert
+from shoplake.sources.sinks import to_outbox
+from shoplake.sources.tables import latest_by
 
 REQUEST_SCHEMA = ("request_id bigint, delivery_id bigint, received_at timestamp_ntz, route string, source string, "
                   "topic string, content_type string, signature string, body binary")
@@ -89,9 +90,8 @@ def run_product_totals(spark: SparkSession, requests_path: str, contacts: DataFr
     stream = product_totals_stream(read_requests(spark, requests_path), contacts, classified)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        old = read_current(spark, table)
-        merged = batch if old is None else upsert(old, batch, ["contact_id", "field"])
-        replace_table(merged, table, keep_when_empty=False)
+        batch = batch.checkpoint(eager=True)
+        _write_changes(batch, table, batch_id)
         rows = with_start_values(batch, contacts)
         action = F.when(F.col("created"), "create_field").otherwise("update_field")
         out = to_outbox(rows.filter(F.col("changed") | F.col("created")), "crm",
@@ -99,7 +99,7 @@ def run_product_totals(spark: SparkSession, requests_path: str, contacts: DataFr
         _write_batch(out, outbox, batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return with_start_values(spark.read.parquet(_current(spark, table)), contacts)
+    return with_start_values(read_changes(spark, table, ["contact_id", "field"]), contacts)
 
 
 def _write_batch(rows: DataFrame, outbox: str, batch_id: int) -> None:
@@ -111,9 +111,19 @@ def _write_batch(rows: DataFrame, outbox: str, batch_id: int) -> None:
     rows.write.mode("overwrite").partitionBy("channel").parquet(f"{outbox}/batch={batch_id}")
 
 
-def _current(spark: SparkSession, table: str) -> str:
-    from shoplake.sources.sinks import current_snapshot
-    return current_snapshot(spark, table)
+def _write_changes(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's changed keys (absolute values) to its own folder.
+
+    The table is a changelog: per-batch cost is the size of the update, not of
+    the table, and a replayed batch overwrites its own folder.
+    """
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+
+def read_changes(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Current value per key of a changelog table: the row of the latest batch."""
+    changes = spark.read.parquet(table)
+    return latest_by(changes, keys, [F.col("batch").desc()]).drop("batch")
 
 
 # --- floored subscription counter --------------------------------------------
@@ -163,14 +173,14 @@ def run_counter(spark: SparkSession, requests_path: str, contacts: DataFrame, ta
     stream = counter_stream(read_requests(spark, requests_path), contacts)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        old = read_current(spark, table)
-        replace_table(batch if old is None else upsert(old, batch, ["contact_id"]), table, keep_when_empty=False)
+        batch = batch.checkpoint(eager=True)
+        _write_changes(batch, table, batch_id)
         out = to_outbox(batch, "crm", F.concat_ws(":", "contact_id", F.lit(wh.COUNTER_FIELD)), "set_field",
                         ["contact_id", "value"])
         _write_batch(out, outbox, batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return spark.read.parquet(_current(spark, table))
+    return read_changes(spark, table, ["contact_id"])
 
 
 # --- delivery log ------------------------------------------------------------
