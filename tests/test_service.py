@@ -142,3 +142,38 @@ def test_customer_export(spark, folder, tmp_folder):
     got = {(r.export_file, r.line_no): (r.CustomerID, r.Email, r.Phone, r.DateRegistered)
            for r in warehouse.load_customer_export(spark, folder, target=tmp_folder).collect()}
     assert got == want
+
+
+def test_diff_subscription_lines(spark, folder):
+    from decimal import Decimal
+    subs = latest(brute.rows(folder, "shop_subscriptions"))
+    want = {}
+    for e in brute.rows(folder, "subscription_edits"):
+        if e["action"] != "products" or e["subscription_id"] not in subs or not e["lines"]:
+            continue
+        wanted = {}
+        for ln in e["lines"]:
+            wanted.setdefault(ln["product_id"], ln)
+        current = {}
+        for li in subs[e["subscription_id"]]["line_items"] or []:
+            current.setdefault(li["product_id"], li)
+
+        def dec(v):
+            try:
+                return Decimal(str(v).strip()) if v is not None and str(v).strip() else None
+            except ArithmeticError:
+                return None
+
+        for pid in set(wanted) | set(current):
+            w, c = wanted.get(pid), current.get(pid)
+            if w is None:
+                want[(e["request_id"], pid)] = ("drop", c["id"], 0, Decimal("0.00"))
+                continue
+            price = dec(w["price"])
+            if price is None:
+                price = Decimal(str(c["price"])) if c is not None and c["price"] is not None else Decimal(0)
+            total = None if w["quantity"] is None else (price * w["quantity"]).quantize(Decimal("0.01"))
+            want[(e["request_id"], pid)] = ("keep" if c else "add", c["id"] if c else None, w["quantity"], total)
+    got = {(r.request_id, r.product_id): (r.change, r.line_id, r.quantity, r.total)
+           for r in service.diff_subscription_lines(spark, folder).collect()}
+    assert got == want

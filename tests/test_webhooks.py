@@ -146,3 +146,100 @@ def test_audience_hashes(spark, folder):
                                                             "state", "postcode", "country"))
     got = {r.request_id: tuple(r[1:]) for r in crm.audience_hashes(spark, folder).collect()}
     assert got == want
+
+
+def test_resolve_contacts(spark, folder):
+    idx = brute.contact_index(folder)
+    routes = ["crm/product-fields", "crm/product-tags", "crm/subscription-up", "crm/subscription-down",
+              "crm/subscriber-tag"]
+    want = {}
+    for r in brute.rows(folder, "webhook_requests"):
+        d = brute.decode(r)
+        if r["route"] not in routes or d is None or d[0] != "json":
+            continue
+        e = ((d[1].get("billing") or {}).get("email") or "").strip().lower() or None
+        cid = idx.get(e) if e else None
+        want[r["request_id"]] = (e, cid, "no_email" if e is None else ("ok" if cid is not None else "no_contact"))
+    got = {r.request_id: (r.email, r.contact_id, r.outcome) for r in crm.resolve_contacts(spark, folder).collect()}
+    assert got == want
+
+
+def test_payment_date_shift(spark, folder):
+    import datetime as dt
+    import re
+    want = {}
+    for r in brute.rows(folder, "webhook_requests"):
+        d = brute.decode(r)
+        if r["route"] != "shop/payment-date-shift" or d is None or d[0] != "json":
+            continue
+        doc = d[1]
+        method = doc.get("payment_method_title")
+        sid = brute.to_int(doc.get("id")) if doc.get("id") is not None else None
+        raw = (doc.get("next_payment_date_gmt") or "").strip()
+        when = None
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})?", raw):
+            try:
+                when = dt.datetime.strptime(raw[:19], "%Y-%m-%dT%H:%M:%S")
+            except ValueError:
+                when = None
+        if method not in ("iDEAL", "Bancontact"):
+            want[r["request_id"]] = (sid, method, "none", None)
+        elif sid is None or when is None:
+            want[r["request_id"]] = (sid, method, "error", None)
+        else:
+            want[r["request_id"]] = (sid, method, "shift", when - dt.timedelta(days=7))
+    got = {r.request_id: (r.subscription_id, r.method, r.action, r.new_next_payment)
+           for r in crm.payment_date_shift(spark, folder).collect()}
+    assert got == want
+
+
+def test_complimentary_orders(spark, folder):
+    from tests.test_invoicing import latest
+    products = {p["id"] for p in brute.rows(folder, "shop_products")}
+    customers = {}
+    for c in latest(brute.rows(folder, "shop_customers")).values():
+        e = (c["email"] or "").strip().lower()
+        if e:
+            customers[e] = min(customers.get(e, c["id"]), c["id"])
+    want = {}
+    for r in brute.rows(folder, "webhook_requests"):
+        d = brute.decode(r)
+        if r["route"] != "crm/free-product" or d is None:
+            continue
+        form = d[1] if d[0] == "form" else {}
+        email = (form.get("contact.email") or "").strip()
+        raw = form.get("product_id")
+        pid = int(raw.strip()) if raw is not None and raw.strip().lstrip("-").isdigit() else 107586
+        if not email or pid not in products:
+            continue
+        want[r["request_id"]] = (email, form.get("contact.first_name"), customers.get(email.lower(), 0), pid)
+    got = {r.request_id: (r.email, r.first_name, r.customer_id, r.product_id)
+           for r in crm.complimentary_orders(spark, folder).collect()}
+    assert got == want
+
+
+def test_webhook_facts(spark, folder):
+    want = {}
+    for r in brute.rows(folder, "webhook_requests"):
+        d = brute.decode(r)
+        if d is None or d[0] != "json":
+            continue
+        doc = d[1]
+
+        def filled(v):
+            return v is not None and v != "" and v != []
+
+        is_doc = filled(doc.get("line_items")) or filled(doc.get("total")) or filled(doc.get("currency"))
+        is_sub = filled(doc.get("billing_period")) or filled(doc.get("next_payment_date"))
+        kind = "subscription" if is_doc and is_sub else ("order" if is_doc else "customer")
+        pid = brute.to_int(doc.get("id")) if doc.get("id") is not None else None
+        lines = doc.get("line_items") or []
+        want[r["request_id"]] = (kind, pid, (doc.get("billing") or {}).get("email"),
+                                 [brute.to_int(x.get("product_id")) for x in lines
+                                  if brute.to_int(x.get("product_id")) is not None],
+                                 doc.get("payment_method_title") or doc.get("payment_method"))
+    got = {}
+    for r in crm.webhook_facts(spark, folder).collect():
+        pid = r.order_id if r.kind == "order" else (r.subscription_id if r.kind == "subscription" else r.customer_id)
+        got[r.request_id] = (r.kind, pid, r.billing_email, list(r.product_ids), r.payment_method)
+    assert got == want
