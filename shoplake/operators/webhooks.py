@@ -11,12 +11,13 @@ import hashlib
 import hmac
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from shoplake.functions import (blank_to_null, clean_email, digits_or_zero, parse_shop_datetime, strip, to_long,
+                                to_money)
 from shoplake.sources.tables import broadcast_if_small
-from shoplake.functions import blank_to_null, clean_email, parse_shop_datetime, strip, to_id, to_long, to_money
 
 JSON = "application/json"
 FORM = "application/x-www-form-urlencoded"
@@ -293,7 +294,6 @@ def counter_steps(raw: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def stored_field(contacts: DataFrame, field: int) -> DataFrame:
     """(contact_id, start, present): a stored counter read as digits, else 0."""
-    from shoplake.functions import digits_or_zero
     entry = F.filter("fields", lambda f: f["field"] == field)
     return contacts.select("contact_id", digits_or_zero(F.try_element_at(entry, F.lit(1))["value"]).alias("start"),
                            (F.size(entry) > 0).alias("present"))
@@ -309,7 +309,6 @@ def floored_counter(steps: DataFrame, contacts: DataFrame) -> DataFrame:
     and its lowest running sum, then the few segments of a contact are
     combined in order.
     """
-    from pyspark.sql import Window
     start = stored_field(contacts, COUNTER_FIELD).select("contact_id", "start")
     seg = steps.withColumn("_seg", F.date_trunc("hour", F.col("received_at").cast("timestamp_ntz")))
     w1 = Window.partitionBy("contact_id", "_seg").orderBy("received_at", "request_id")

@@ -8,7 +8,6 @@ result is the caller's choice (``replace_table`` swaps it in atomically).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplake.operators import warehouse as wh
 from shoplake.operators import wide as wd

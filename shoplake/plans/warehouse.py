@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import warehouse as wh
 from shoplake.session import scratch_path
-from shoplake.sources.sinks import append_table, read_current, replace_children, replace_range, replace_table
+from shoplake.sources.landing import check_columns
+from shoplake.sources.sinks import (append_table, read_current, replace_children, replace_range, replace_table,
+                                   upsert)
 from shoplake.sources.tables import read_documents, read_table
 from shoplake.plans.sql_parts import clean as _c, email as _e, latest as _latest, money as _m, ts as _ts
 
@@ -158,7 +160,6 @@ def latest_stock_per_sku(spark: SparkSession, base: str) -> DataFrame:
 def load_customer_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Clean the customer CSV export rows; quarantine bad lines, append the rest."""
     export = read_table(spark, base, "customer_export")
-    from shoplake.sources.landing import check_columns
     check_columns(export, [*wh.EXPORT_COLUMNS, "export_file", "line_no"])
     ok, bad = wh.load_customer_export(export)
     folder = _target(spark, target, "warehouse")
@@ -169,7 +170,6 @@ def load_customer_export(spark: SparkSession, base: str, target: str | None = No
 
 def upsert_customers_by_email(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Customer rows keyed by email, merged into the Customers-by-email table."""
-    from shoplake.sources.sinks import upsert
     ok, bad = wh.customer_updates_by_email(read_documents(spark, base, "shop_customers"))
     folder = _target(spark, target, "warehouse")
     append_table(bad.select("CustomerID", "reason").withColumn("quarantined_at", F.current_timestamp()),
@@ -180,7 +180,6 @@ def upsert_customers_by_email(spark: SparkSession, base: str, target: str | None
 
 
 def upsert_subscriptions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    from shoplake.sources.sinks import upsert
     ok, bad = wh.subscription_updates(read_documents(spark, base, "shop_subscriptions"))
     folder = _target(spark, target, "warehouse")
     append_table(bad.select("SubscriptionID", "reason").withColumn("quarantined_at", F.current_timestamp()),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplake.functions import clean_email, strip, to_long
+from shoplake.functions import clean_email, digits_or_zero, parse_shop_datetime, strip, to_long
 from shoplake.operators import webhooks as wh
 from shoplake.sources.sinks import to_outbox
 from shoplake.sources.tables import latest_by
@@ -70,7 +70,6 @@ def with_start_values(totals: DataFrame, contacts: DataFrame) -> DataFrame:
     stored = contacts.select("contact_id", F.explode("fields").alias("f")).select(
         "contact_id", F.col("f.field").alias("field"), F.col("f.value").alias("raw"))
     stored = stored.groupBy("contact_id", "field").agg(F.first("raw").alias("raw"))
-    from shoplake.functions import digits_or_zero
     j = totals.join(stored, ["contact_id", "field"], "left")
     start = F.when(F.col("raw").isNull(), F.lit(0).cast("bigint")).otherwise(digits_or_zero(F.col("raw")))
     value = (start + F.col("added")).cast("bigint")
@@ -202,7 +201,6 @@ def delivery_log(requests: DataFrame, contacts: DataFrame, products: DataFrame,
     d = d.withColumn("_free_pid", free_pid).join(known, F.col("_free_pid") == F.col("_pid"), "left")
     route = F.col("route")
     shift = F.coalesce(p["payment_method_title"].isin(wh.IDEAL_METHODS), F.lit(False))
-    from shoplake.functions import parse_shop_datetime
     failed = (F.when(route.isin(wh.CONTACT_ROUTES), F.col("email").isNull() | F.col("contact_id").isNull())
                .when(route == wh.FREE_PRODUCT, (F.coalesce(strip(p["contact.email"]), F.lit("")) == "")
                      | F.col("_known").isNull())
