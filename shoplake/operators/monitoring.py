@@ -184,3 +184,10 @@ def health_digest(alerts: DataFrame, wstats: DataFrame, sstats: DataFrame, as_of
                       "reactivations", "critical_events",
                       ((F.col("open_alerts") > 0) | (F.col("reactivations") > 0) | (F.col("critical_events") > 0))
                       .alias("notify"))
+
+
+def health_series(samples: DataFrame, hostname: str | None = None) -> DataFrame:
+    """Classified probe samples, newest first, optionally of one host."""
+    rows = samples if hostname is None else samples.filter(F.col("hostname") == hostname)
+    return (classify_health(rows).join(rows.select("sample_id", "cpu_pct", "mem_pct", "response_ms"), "sample_id")
+            .orderBy(F.col("sampled_at").desc(), F.col("sample_id").desc()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 class MissingColumnsError(ValueError):
@@ -41,3 +41,19 @@ def read_csv_export(spark: SparkSession, path: str, required: list[str]) -> Data
           .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
     check_columns(df, required)
     return df.select(*required, F.input_file_name().alias("export_file"))
+
+
+def read_stock_feed(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """A generic stock feed landed as JSON: a list of items or a ``{"data": [...]}`` envelope.
+
+    ``schema`` declares the item fields (alias names included, as text). An
+    envelope is unpacked with ``inline``, so items of every file come out as
+    rows of one DataFrame either way.
+    """
+    envelope = StructType([StructField("data", ArrayType(schema))])
+    raw = spark.read.option("multiLine", multiline).text(path, wholetext=multiline)
+    text = F.trim(F.col("value"))
+    as_list = F.from_json(text, ArrayType(schema))
+    as_envelope = F.from_json(text, envelope)["data"]
+    items = F.when(text.startswith("["), as_list).otherwise(as_envelope)
+    return raw.select(F.inline(F.coalesce(items, F.array().cast(ArrayType(schema)))))

@@ -42,3 +42,34 @@ def test_csv_export_missing_header(spark, tmp_folder):
         f.write("CustomerID,Email\n1,a@b.nl\n")
     with pytest.raises(MissingColumnsError):
         read_csv_export(spark, tmp_folder, EXPORT_COLUMNS)
+
+
+def test_stock_feed_list_and_envelope(spark, tmp_folder):
+    from shoplake.operators.warehouse import normalize_stock_feed
+    from shoplake.sources.landing import read_stock_feed
+    # Made-up feed files for the test: a bare list and a {"data": [...]} envelope.
+    with open(f"{tmp_folder}/a.json", "w") as f:
+        json.dump([{"sku": "8719326399355", "stock_quantity": "10", "available": "0"}], f)
+    with open(f"{tmp_folder}/b.json", "w") as f:
+        json.dump({"data": [{"product_sku": "X1", "quantity": 4}, {"sku": " ", "quantity": 1}]}, f)
+    schema = StructType([StructField(n, StringType()) for n in
+                         ("sku", "product_sku", "stock_quantity", "quantity", "available")])
+    feed = read_stock_feed(spark, tmp_folder, schema)
+    ok, bad = normalize_stock_feed(feed, "2024-12-31")
+    got = sorted((r.ProductSKU, r.StockAll, r.StockAvailable) for r in ok.collect())
+    assert got == [("8719326399355", 10, 0), ("X1", 4, 4)]
+    assert bad.count() == 1
+
+
+def test_health_series(spark):
+    import datetime as dt
+
+    from shoplake.operators.monitoring import health_series
+    t = dt.datetime(2024, 1, 1)
+    samples = spark.createDataFrame(
+        [(1, t, "vm", "h1", 95.0, 10.0, None, 5), (2, t + dt.timedelta(hours=1), "vm", "h1", 80.0, 10.0, None, 5),
+         (3, t, "app", "a1", None, None, None, 9)],
+        "sample_id long, sampled_at timestamp_ntz, monitor_type string, hostname string, cpu_pct double, "
+        "mem_pct double, http_status int, response_ms int")
+    got = [(r.sample_id, r.status) for r in health_series(samples, "h1").collect()]
+    assert got == [(2, "warning"), (1, "critical")]
