@@ -40,8 +40,13 @@ def classify_health(samples: DataFrame) -> DataFrame:
                                         F.col("http_status")).alias("status"))
 
 
-def latest_time(df: DataFrame, col: str) -> Column:
-    return df.agg(F.max(col)).first()[0]
+def latest_time(df: DataFrame, col: str) -> str | None:
+    """Newest timestamp of a column as ``yyyy-MM-dd HH:mm:ss[.f]`` text.
+
+    Text keeps the wall-clock value exact whatever the time zones of the
+    Python process and the session.
+    """
+    return df.agg(F.max(col).cast("string")).first()[0]
 
 
 def required_frame(spark: SparkSession, required: list[str]) -> DataFrame:
@@ -54,7 +59,7 @@ def reconcile_webhooks(checks: DataFrame, required: list[str], as_of) -> DataFra
     ``already_active`` when active, ``reactivate`` for any other status,
     ``missing`` when the name was never seen (webhook id 0).
     """
-    seen = checks.filter((F.col("checked_at") <= F.lit(as_of)) & F.col("name").isin(required))
+    seen = checks.filter((F.col("checked_at") <= F.lit(as_of).cast("timestamp_ntz")) & F.col("name").isin(required))
     w = Window.partitionBy("name").orderBy(F.col("checked_at").desc(), F.col("check_id").desc())
     top2 = seen.withColumn("_rn", F.row_number().over(w)).filter("_rn <= 2")
     per_name = top2.groupBy("name").agg(
@@ -76,7 +81,8 @@ def reconcile_webhooks(checks: DataFrame, required: list[str], as_of) -> DataFra
 
 def missing_webhooks(checks: DataFrame, required: list[str], as_of) -> DataFrame:
     """Required names with no check in (as_of - 24 h, as_of]."""
-    recent = checks.filter((F.col("checked_at") > _day_before(as_of)) & (F.col("checked_at") <= F.lit(as_of)))
+    recent = checks.filter((F.col("checked_at") > _day_before(as_of))
+                           & (F.col("checked_at") <= F.lit(as_of).cast("timestamp_ntz")))
     return required_frame(checks.sparkSession, required).join(recent.select("name"), "name", "left_anti")
 
 
