@@ -88,3 +88,34 @@ def test_outbox_covers_every_route(spark, data_dir, tmp_folder):
     assert channels == {"crm", "shop", "ads"}
     products = read_table(spark, folder, "shop_products")
     assert cat.build_catalogue(products).count() > 0
+
+
+def test_delivery_log_with_signature_check(spark, data_dir):
+    import base64
+    import hashlib
+    import hmac
+    folder = os.path.join(data_dir, "odd")
+    log = st.delivery_log(read_table(spark, folder, "webhook_requests"), read_table(spark, folder, "crm_contacts"),
+                          read_table(spark, folder, "shop_products"), verify=True)
+    got = {r.request_id: (r.status, r.status_code) for r in log.collect()}
+    for r in brute.rows(folder, "webhook_requests"):
+        mac = base64.b64encode(hmac.new(b"demo-webhook-secret-2024", bytes(r["body"]), hashlib.sha256).digest())
+        status, code = got[r["request_id"]]
+        if brute.decode(r) is None:
+            assert (status, code) == ("invalid", 400)
+        elif r["signature"] != mac.decode():
+            assert (status, code) == ("unauthorized", 401)
+        else:
+            assert code == 200 and status in ("success", "error")
+
+
+def test_stream_drops_redeliveries(spark, data_dir, tmp_folder):
+    folder = os.path.join(data_dir, "odd")
+    stream = st.read_requests(spark, os.path.join(folder, "webhook_requests.parquet"), dedupe_within="30 days")
+    q = (stream.writeStream.format("parquet").option("path", f"{tmp_folder}/out")
+         .option("checkpointLocation", f"{tmp_folder}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = spark.read.parquet(f"{tmp_folder}/out")
+    assert out.count() == out.select("delivery_id").distinct().count()
+    assert out.select("delivery_id").distinct().count() == \
+        read_table(spark, folder, "webhook_requests").select("delivery_id").distinct().count()
