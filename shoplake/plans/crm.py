@@ -15,6 +15,7 @@ def _catalogue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classified_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue SKUs with category, family, CRM field and discount flag."""
     return cat.classify(_catalogue(spark, base))
 
 

@@ -32,48 +32,58 @@ def _as_of_both(checks: DataFrame, samples: DataFrame, as_of):
 
 
 def reconcile_webhooks(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
+    """Latest and previous registry status per required webhook and the monitor's action."""
     checks = _checks(spark, base)
     return mon.reconcile_webhooks(checks, required or mon.REQUIRED_WEBHOOKS, _as_of_checks(checks, as_of))
 
 
 def missing_webhooks(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
+    """Required webhooks without a registry check in the last 24 hours."""
     checks = _checks(spark, base)
     return mon.missing_webhooks(checks, required or mon.REQUIRED_WEBHOOKS, _as_of_checks(checks, as_of))
 
 
 def classify_health(spark: SparkSession, base: str) -> DataFrame:
+    """Health status of every host and endpoint probe sample."""
     return mon.classify_health(_samples(spark, base)).select("sample_id", "monitor_type", "status")
 
 
 def derive_alerts(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
+    """Alerts from unhealthy samples and from webhooks to reactivate or missing."""
     checks = _checks(spark, base)
     return mon.derive_alerts(_samples(spark, base), checks, required or mon.REQUIRED_WEBHOOKS,
                              _as_of_checks(checks, as_of))
 
 
 def webhook_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Per webhook over the last 24 hours: checks, status changes, reactivations, errors."""
     checks = _checks(spark, base)
     return mon.webhook_stats(checks, _as_of_checks(checks, as_of))
 
 
 def system_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Per monitor type over the last 24 hours: mean load and response time, critical samples."""
     samples = _samples(spark, base)
     return mon.system_stats(samples, as_of if as_of is not None else mon.latest_time(samples, "sampled_at"))
 
 
 def open_alert_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Open alerts counted by type and severity."""
     return mon.open_alert_counts(derive_alerts(spark, base))
 
 
 def open_alerts_view(spark: SparkSession, base: str) -> DataFrame:
+    """Open alerts numbered by severity, newest first."""
     return mon.open_alerts_view(derive_alerts(spark, base))
 
 
 def latest_webhook_checks(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
+    """The latest registry checks, newest first."""
     return mon.latest_checks(_checks(spark, base), k)
 
 
 def health_digest(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """One daily report row: open alerts, reactivation needs, critical samples and whether to notify."""
     checks, samples = _checks(spark, base), _samples(spark, base)
     at = _as_of_both(checks, samples, as_of)
     alerts = mon.derive_alerts(samples, checks, mon.REQUIRED_WEBHOOKS, at)

@@ -38,23 +38,28 @@ def apply_subscription_changes(spark: SparkSession, base: str, outbox: str | Non
 
 
 def diff_subscription_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Keep, drop and add line changes for requested product lists."""
     return ed.diff_lines(_edits(spark, base), _subs(spark, base))
 
 
 def resolve_shipping_line(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping line to send with a subscription update: requested, existing or free flat rate."""
     return ed.resolve_shipping(_edits(spark, base), _subs(spark, base))
 
 
 def validate_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Missing required fields of requested address changes."""
     return ed.validate_addresses(_edits(spark, base)).drop("address")
 
 
 def fulfilment_eligibility(spark: SparkSession, base: str, ship_date: str | None = None,
                            as_of: str = AS_OF) -> DataFrame:
+    """Whether each order may be forwarded to the distribution centre, with the first failing reason."""
     return ff.eligibility(read_documents(spark, base, "shop_orders"), ship_date or as_of[:10], as_of)
 
 
 def split_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """Street, house number and addition of every order's shipping address."""
     return ff.address_parts(read_documents(spark, base, "shop_orders"))
 
 

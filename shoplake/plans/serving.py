@@ -22,89 +22,110 @@ def _orders(spark, base):
 
 
 def serving_subscriptions(spark: SparkSession, base: str, rows: int = sv.SERVING_ROWS) -> DataFrame:
+    """Serving table of the newest subscriptions with labels."""
     return sv.serving_subscriptions(_subs(spark, base), rows)
 
 
 def serving_orders(spark: SparkSession, base: str, rows: int = sv.SERVING_ROWS) -> DataFrame:
+    """Serving table of the newest orders with labels and (name, quantity) lines."""
     return sv.serving_orders(_orders(spark, base), rows)
 
 
 def product_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Published subscription products offered for subscription edits."""
     return sv.product_listing(read_table(spark, base, "shop_products"))
 
 
 def lookup_subscription(spark: SparkSession, base: str, ids: list[int] | None = None) -> DataFrame:
+    """Subscriptions by id (default the ten smallest ids) for the detail view."""
     subs = _subs(spark, base)
     return sv.lookup_subscriptions(subs, ids if ids is not None else sv.smallest_ids(subs))
 
 
 def lookup_order(spark: SparkSession, base: str, ids: list[int] | None = None) -> DataFrame:
+    """Orders by id (default the ten smallest ids) for the detail view."""
     orders = _orders(spark, base)
     return sv.lookup_orders(orders, ids if ids is not None else sv.smallest_ids(orders))
 
 
 def last_order_date_by_email(spark: SparkSession, base: str) -> DataFrame:
+    """Every subscription with the latest order date and order count of its billing email."""
     return sv.with_last_order_date(_subs(spark, base), _orders(spark, base))
 
 
 def search_subscriptions_by_email(spark: SparkSession, base: str, q: str = "example.net") -> DataFrame:
+    """Subscriptions whose billing email contains the query, with the last order date."""
     return sv.search_by_email(_subs(spark, base), _orders(spark, base), q)
 
 
 def search_subscriptions_by_name(spark: SparkSession, base: str, q: str = "de vries") -> DataFrame:
+    """Subscriptions found by first and last name."""
     return sv.search_by_name(_subs(spark, base), q)
 
 
 def search_orders_by_name(spark: SparkSession, base: str, q: str = "anna") -> DataFrame:
+    """The newest 50 orders whose billing name contains the query."""
     return sv.search_orders_by_name(_orders(spark, base), q)
 
 
 def search_products(spark: SparkSession, base: str, q: str = "mix") -> DataFrame:
+    """The first 50 products by name whose name or SKU contains the query."""
     return sv.search_products(read_table(spark, base, "shop_products"), q)
 
 
 def email_suggestions(spark: SparkSession, base: str, prefix: str = "an") -> DataFrame:
+    """Up to ten subscription emails starting with the typed prefix."""
     return sv.email_suggestions(_subs(spark, base), prefix)
 
 
 def customer_id_by_email(spark: SparkSession, base: str, q: str = WHOLESALE_EMAIL) -> DataFrame:
+    """The customer id behind a billing email among subscriptions."""
     return sv.customer_id_by_email(_subs(spark, base), q)
 
 
 def order_history(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
+    """The newest orders of every subscription email."""
     return sv.order_history(_subs(spark, base), _orders(spark, base), k)
 
 
 def order_overview(spark: SparkSession, base: str, ids: list[int] | None = None) -> DataFrame:
+    """Order detail rows with the customer's subscriptions and the margin when known."""
     orders = _orders(spark, base)
     return sv.order_overview(orders, _subs(spark, base), ids if ids is not None else sv.smallest_ids(orders))
 
 
 def subscription_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Count and value of subscriptions per status."""
     return sv.status_summary(_subs(spark, base))
 
 
 def subscription_totals(spark: SparkSession, base: str) -> DataFrame:
+    """One row of dashboard totals over subscriptions."""
     return sv.subscription_totals(_subs(spark, base))
 
 
 def monthly_order_stats(spark: SparkSession, base: str, as_of: str = "2024-12-15") -> DataFrame:
+    """Count and revenue of orders created in the month of ``as_of``."""
     return sv.monthly_order_stats(_orders(spark, base), as_of)
 
 
 def shipping_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping total and method titles per subscription."""
     return sv.shipping_summary(_subs(spark, base))
 
 
 def recent_activity(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The latest orders and subscriptions for the dashboard."""
     return sv.recent_activity(_orders(spark, base), _subs(spark, base), k)
 
 
 def subscription_page(spark: SparkSession, base: str, page: int = 1, size: int = 20) -> DataFrame:
+    """One page of the subscription list with total rows and page count."""
     return sv.subscription_page(_subs(spark, base), page, size)
 
 
 def reconcile_order_copies(spark: SparkSession, base: str, since: str | None = None) -> DataFrame:
+    """Row counts and date ranges of the full and serving copies of the orders."""
     orders = _orders(spark, base)
     return sv.reconcile_copies(orders, sv.serving_orders(orders), since)
 

@@ -21,6 +21,7 @@ def _paths(spark: SparkSession, work: str | None, name: str) -> str:
 
 
 def contact_product_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Running CRM product counters per (contact, field) from the order webhook stream."""
     work = _paths(spark, work, "product-totals")
     classified = cat.classify(cat.build_catalogue(read_table(spark, base, "shop_products")))
     return st.run_product_totals(spark, table_path(base, "webhook_requests"), read_table(spark, base, "crm_contacts"),
@@ -28,18 +29,21 @@ def contact_product_totals(spark: SparkSession, base: str, work: str | None = No
 
 
 def subscription_counter(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Subscription counter (field 21) per contact, floored at 0, from the subscription webhook stream."""
     work = _paths(spark, work, "counter")
     return st.run_counter(spark, table_path(base, "webhook_requests"), read_table(spark, base, "crm_contacts"),
                           f"{work}/counter", f"{work}/outbox", f"{work}/_checkpoint")
 
 
 def webhook_delivery_log(spark: SparkSession, base: str, work: str | None = None, verify: bool = False) -> DataFrame:
+    """One log row per webhook request with its outcome, appended to a date-partitioned log."""
     work = _paths(spark, work, "delivery-log")
     return st.run_delivery_log(spark, table_path(base, "webhook_requests"), read_table(spark, base, "crm_contacts"),
                                read_table(spark, base, "shop_products"), f"{work}/log", f"{work}/_checkpoint", verify)
 
 
 def webhook_outbox(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Every outbound CRM, shop and audience action of the webhook stream, as outbox rows."""
     work = _paths(spark, work, "webhook-outbox")
     products = read_table(spark, base, "shop_products")
     classified = cat.classify(cat.build_catalogue(products))

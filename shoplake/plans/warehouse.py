@@ -37,11 +37,13 @@ def _publish(accepted: DataFrame, rejected: DataFrame | None, folder: str, table
 
 
 def refresh_customers(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Full refresh of Customers from current customer documents; rejects are quarantined."""
     ok, bad = wh.refresh_customers(read_documents(spark, base, "shop_customers"))
     return _publish(ok, bad, _target(spark, target, "warehouse"), "Customers")
 
 
 def refresh_products(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Full refresh of Products from the catalogue documents; products without a name are quarantined."""
     ok, bad = wh.refresh_products(read_table(spark, base, "shop_products"))
     return _publish(ok, bad, _target(spark, target, "warehouse"), "Products")
 
@@ -107,18 +109,21 @@ def _subs(spark: SparkSession, base: str, docs: DataFrame | None) -> DataFrame:
 
 def refresh_subscriptions(spark: SparkSession, base: str, target: str | None = None,
                           docs: DataFrame | None = None) -> DataFrame:
+    """Full refresh of Subscriptions from current subscription documents."""
     rows = wh.subscription_rows(_subs(spark, base, docs))
     return _publish(rows, None, _target(spark, target, "warehouse"), "Subscriptions")
 
 
 def refresh_subscription_items(spark: SparkSession, base: str, target: str | None = None,
                                docs: DataFrame | None = None) -> DataFrame:
+    """Full refresh of SubscriptionItems: one row per line of every current subscription."""
     rows = wh.subscription_item_rows(_subs(spark, base, docs))
     return _publish(rows, None, _target(spark, target, "warehouse"), "SubscriptionItems")
 
 
 def refresh_subscription_shipping(spark: SparkSession, base: str, target: str | None = None,
                                   docs: DataFrame | None = None) -> DataFrame:
+    """Full refresh of SubscriptionShipping: one row per shipping line."""
     rows = wh.subscription_shipping_rows(_subs(spark, base, docs))
     return _publish(rows, None, _target(spark, target, "warehouse"), "SubscriptionShipping")
 
@@ -154,6 +159,7 @@ def stock_by_day(spark: SparkSession, base: str, lo: str = STOCK_DAY, hi: str =
 
 
 def latest_stock_per_sku(spark: SparkSession, base: str) -> DataFrame:
+    """Newest stock per warehouse and SKU."""
     return wh.latest_stock(read_table(spark, base, "stock_feed"))
 
 
@@ -180,6 +186,7 @@ def upsert_customers_by_email(spark: SparkSession, base: str, target: str | None
 
 
 def upsert_subscriptions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Incremental subscription rows merged by id; rows without a start date are quarantined."""
     ok, bad = wh.subscription_updates(read_documents(spark, base, "shop_subscriptions"))
     folder = _target(spark, target, "warehouse")
     append_table(bad.select("SubscriptionID", "reason").withColumn("quarantined_at", F.current_timestamp()),
@@ -190,6 +197,7 @@ def upsert_subscriptions(spark: SparkSession, base: str, target: str | None = No
 
 
 def customers_from_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Fallback customers: the oldest order of every billing email."""
     return wh.customers_from_orders(read_documents(spark, base, "shop_orders"))
 
 
@@ -249,6 +257,7 @@ def warehouse_update_all(spark: SparkSession, base: str, skip: set[str] | None =
 
 
 def read_current_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The run log at ``path``, or None before the first run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):

@@ -35,12 +35,14 @@ def wide_orders_backfill(spark: SparkSession, base: str, year: int = 2024, table
 
 
 def wide_subscriptions_backfill(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Backfill every current subscription into the wide subscriptions table."""
     rows = wd.wide_subscriptions(read_documents(spark, base, "shop_subscriptions"))
     merge_into(spark, table or scratch_path(spark, "wide_subscriptions"), rows, "subscription_id")
     return rows
 
 
 def order_lines_wide_regroup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per order line from the parallel arrays of the wide orders."""
     return wd.regroup_lines(wd.wide_orders(read_documents(spark, base, "shop_orders")))
 
 

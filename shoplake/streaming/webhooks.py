@@ -169,6 +169,10 @@ def counter_stream(requests: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def run_counter(spark: SparkSession, requests_path: str, contacts: DataFrame, table: str, outbox: str,
                 checkpoint: str) -> DataFrame:
+    """Keep the counter changelog and CRM outbox current from the request stream.
+
+    Returns the final value per contact.
+    """
     stream = counter_stream(read_requests(spark, requests_path), contacts)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
