@@ -144,8 +144,8 @@ def webhook_stats(checks: DataFrame, as_of) -> DataFrame:
 
 def system_stats(samples: DataFrame, as_of) -> DataFrame:
     """Per monitor type over the last 24 hours: true means and critical samples."""
-    h = classify_health(samples.filter(in_last_day("sampled_at", as_of)))
-    recent = samples.filter(in_last_day("sampled_at", as_of)).join(h.select("sample_id", "status"), "sample_id")
+    recent = samples.filter(in_last_day("sampled_at", as_of)).withColumn(
+        "status", health_status(F.col("monitor_type"), F.col("cpu_pct"), F.col("mem_pct"), F.col("http_status")))
     return recent.groupBy("monitor_type").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("cpu_pct").alias("avg_cpu"), F.avg("mem_pct").alias("avg_mem"),
         F.avg(F.col("response_ms").cast("double")).alias("avg_response_ms"),
@@ -195,5 +195,7 @@ def health_digest(alerts: DataFrame, wstats: DataFrame, sstats: DataFrame, as_of
 def health_series(samples: DataFrame, hostname: str | None = None) -> DataFrame:
     """Classified probe samples, newest first, optionally of one host."""
     rows = samples if hostname is None else samples.filter(F.col("hostname") == hostname)
-    return (classify_health(rows).join(rows.select("sample_id", "cpu_pct", "mem_pct", "response_ms"), "sample_id")
+    status = health_status(F.col("monitor_type"), F.col("cpu_pct"), F.col("mem_pct"), F.col("http_status"))
+    return (rows.select("sample_id", "sampled_at", "hostname", "monitor_type", status.alias("status"), "cpu_pct",
+                        "mem_pct", "response_ms")
             .orderBy(F.col("sampled_at").desc(), F.col("sample_id").desc()))
