@@ -124,3 +124,80 @@ SELECT delivery_id, arg_min(request_id, (received_at, request_id)) AS request_id
        arg_min(route, (received_at, request_id)) AS route, count(*) AS copies
 FROM webhook_requests GROUP BY delivery_id
 """
+
+CLASSIFY_PRODUCTS_SQL = """
+WITH p AS (SELECT trim(sku) AS sku, id FROM shop_products WHERE sku IS NOT NULL AND trim(sku) <> ''),
+c AS (SELECT sku, max(id) AS product_id FROM p GROUP BY sku),
+f AS (SELECT sku, product_id,
+        CASE WHEN contains(sku, 'CHAL') THEN 'Challenge'
+             WHEN regexp_matches(sku, 'P28|P56|K4|K8|W4|W8|M4|M8|P-|K-|W-|M-') THEN 'Originals'
+             WHEN regexp_matches(sku, 'F12|B12|C12|G12|F-|B-|C-|G-') THEN 'Frisdrank'
+             WHEN regexp_matches(sku, 'Starter|S-') THEN 'Starter' END AS category,
+        CASE WHEN regexp_matches(sku, 'K4|K8|K-') THEN 'K4' WHEN regexp_matches(sku, 'W4|W8|W-') THEN 'W4'
+             WHEN regexp_matches(sku, 'M4|M8|M-|MP-XL') THEN 'M4' WHEN regexp_matches(sku, 'P28|P56|P-|X2|C2') THEN 'P28'
+             WHEN regexp_matches(sku, 'Starter|S-|S-XL|S-ACTIE_X') THEN 'S'
+             WHEN regexp_matches(sku, 'F12|F-|F-X2|F-XL') THEN 'F12' WHEN regexp_matches(sku, 'B12|B-') THEN 'B12'
+             WHEN regexp_matches(sku, 'C12|C-') THEN 'C12' WHEN regexp_matches(sku, 'G12|G-') THEN 'G12' END AS family,
+        regexp_matches(sku, 'ACTIE|X2|XL|korting|-A|-B|K8|M8|W8|56|halfjaar|jaar') AS discount
+      FROM c)
+SELECT sku, product_id, category, family,
+       CASE family WHEN 'K4' THEN 8 WHEN 'W4' THEN 9 WHEN 'M4' THEN 10 WHEN 'P28' THEN 18 WHEN 'S' THEN 19
+         WHEN 'F12' THEN 17 WHEN 'B12' THEN 14 WHEN 'C12' THEN 15 WHEN 'G12' THEN 20 END AS field, discount
+FROM f
+"""
+
+BASE_PRODUCT_SQL = """
+WITH c AS (SELECT DISTINCT trim(sku) AS sku FROM shop_products WHERE sku IS NOT NULL AND trim(sku) <> ''),
+u AS (SELECT sku, upper(sku) AS s FROM c)
+SELECT sku, CASE WHEN regexp_matches(s, 'Starter|S-|S-XL|S-ACTIE_X') THEN 'Starter'
+                 WHEN regexp_matches(s, 'P28|P56|P-|X2|C2') THEN 'Probiotica'
+                 WHEN regexp_matches(s, 'W4|W8|W-') THEN 'Waterkefir'
+                 WHEN regexp_matches(s, 'K4|K8|K-') THEN 'Kombucha'
+                 WHEN regexp_matches(s, 'M4|M8|M-|MP-XL') THEN 'Mix Originals'
+                 WHEN regexp_matches(s, 'G12|G-') THEN 'Gember' WHEN regexp_matches(s, 'C12|C-') THEN 'Citroen'
+                 WHEN regexp_matches(s, 'B12|B-') THEN 'Bloem' WHEN regexp_matches(s, 'F12|F-|F-X2|F-XL') THEN 'Frisdrank Mix'
+                 ELSE 'unknown' END AS base_product
+FROM u
+"""
+
+# Valid JSON object bodies of the CRM routes, with the normalised billing email.
+_CRM_EVENTS_SQL = """
+events AS (SELECT request_id, route, received_at, decode(body) AS doc,
+                  nullif(lower(trim(json_extract_string(decode(body), '$.billing.email'))), '') AS email
+           FROM webhook_requests
+           WHERE lower(trim(split_part(content_type, ';', 1))) = 'application/json' AND octet_length(body) > 0
+             AND try(json_valid(decode(body))) AND json_type(decode(body)) = 'OBJECT'),
+idx AS (SELECT lower(trim(email)) AS email, min(contact_id) AS contact_id FROM crm_contacts
+        WHERE trim(email) <> '' GROUP BY 1)"""
+
+RESOLVE_CONTACTS_SQL = f"""
+WITH {_CRM_EVENTS_SQL}
+SELECT e.request_id, e.email, idx.contact_id,
+       CASE WHEN e.email IS NULL THEN 'no_email' WHEN idx.contact_id IS NULL THEN 'no_contact' ELSE 'ok' END AS outcome
+FROM events e LEFT JOIN idx ON idx.email = e.email
+WHERE e.route IN ('crm/product-fields', 'crm/product-tags', 'crm/subscription-up', 'crm/subscription-down',
+                  'crm/subscriber-tag')
+"""
+
+SUBSCRIBER_TAGS_SQL = f"""
+WITH {_CRM_EVENTS_SQL}
+SELECT DISTINCT idx.contact_id, 115 AS tag, list_contains(c.tags, 115) AS already
+FROM events e JOIN idx ON idx.email = e.email JOIN crm_contacts c ON c.contact_id = idx.contact_id
+WHERE e.route = 'crm/subscriber-tag' AND json_extract_string(e.doc, '$.status') IN ('active', 'processing')
+"""
+
+AUDIENCE_HASHES_SQL = """
+WITH e AS (SELECT request_id, decode(body) AS doc FROM webhook_requests
+           WHERE route = 'ads/audience' AND lower(trim(split_part(content_type, ';', 1))) = 'application/json'
+             AND octet_length(body) > 0 AND try(json_valid(decode(body))) AND json_type(decode(body)) = 'OBJECT')
+SELECT request_id,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.email'), '')))) AS email,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.phone'), '')))) AS phone,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.first_name'), '')))) AS fn,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.last_name'), '')))) AS ln,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.city'), '')))) AS ct,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.state'), '')))) AS st,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.postcode'), '')))) AS zip,
+       sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.country'), '')))) AS country
+FROM e WHERE trim(coalesce(json_extract_string(doc, '$.billing.email'), '')) <> ''
+"""
