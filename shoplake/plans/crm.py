@@ -201,3 +201,22 @@ SELECT request_id,
        sha256(lower(trim(coalesce(json_extract_string(doc, '$.billing.country'), '')))) AS country
 FROM e WHERE trim(coalesce(json_extract_string(doc, '$.billing.email'), '')) <> ''
 """
+
+PAYMENT_DATE_SHIFT_SQL = r"""
+WITH e AS (SELECT request_id, decode(body) AS doc FROM webhook_requests
+           WHERE route = 'shop/payment-date-shift' AND lower(trim(split_part(content_type, ';', 1))) = 'application/json'
+             AND octet_length(body) > 0 AND try(json_valid(decode(body))) AND json_type(decode(body)) = 'OBJECT'),
+x AS (SELECT request_id, TRY_CAST(trim(json_extract_string(doc, '$.id')) AS BIGINT) AS subscription_id,
+             json_extract_string(doc, '$.payment_method_title') AS method,
+             CASE WHEN regexp_matches(trim(json_extract_string(doc, '$.next_payment_date_gmt')),
+                                      '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:?\d{2})?$')
+                  THEN try_strptime(substr(trim(json_extract_string(doc, '$.next_payment_date_gmt')), 1, 19),
+                                    '%Y-%m-%dT%H:%M:%S') END AS nxt
+      FROM e)
+SELECT request_id, subscription_id, method,
+       CASE WHEN coalesce(method IN ('iDEAL', 'Bancontact'), false) = false THEN 'none'
+            WHEN subscription_id IS NULL OR nxt IS NULL THEN 'error' ELSE 'shift' END AS action,
+       CASE WHEN coalesce(method IN ('iDEAL', 'Bancontact'), false) AND subscription_id IS NOT NULL
+                 AND nxt IS NOT NULL THEN nxt - INTERVAL 7 DAY END AS new_next_payment
+FROM x
+"""

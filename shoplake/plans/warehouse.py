@@ -356,9 +356,7 @@ r AS (SELECT * FROM o WHERE {_ts('date_created')} >= TIMESTAMP '2024-12-02'
                         AND {_ts('date_created')} < TIMESTAMP '2025-01-01' AND {_ts('date_modified')} IS NOT NULL),
 l AS (SELECT id, unnest(line_items) AS li FROM r)
 SELECT li.id AS OrderItemID, id AS OrderID, 'line_item' AS OrderItemType,
-       coalesce(trim(li.name, ' 	
-
-'), '') AS OrderItemName,
+       coalesce(trim(li.name, ' \t\n\r'), '') AS OrderItemName,
        nullif(li.product_id, 0) AS ProductID, nullif(li.variation_id, 0) AS VariationID, {_c('li.sku')} AS SKU,
        CASE WHEN coalesce(li.quantity, 0) = 0 THEN 1 ELSE li.quantity END AS Quantity,
        {_m('li.subtotal')} AS LineSubtotal, {_m('li.subtotal_tax')} AS LineSubtotalTax,
@@ -411,3 +409,29 @@ SELECT DATE '2024-12-31' AS StockDate, Warehouse, Sku AS ProductSKU, Description
        coalesce(Stock.StockWholeSaler, 0) AS StockWholeSaler
 FROM d LEFT JOIN names ON names.barcode = d.Sku
 """
+
+def _export_cell(col: str) -> str:
+    """A CSV cell trimmed, with blank, NULL and None (any case) read as NULL."""
+    return (f"CASE WHEN lower(trim({col}, ' \t\n\r')) IN ('', 'null', 'none') THEN NULL "
+            f"ELSE trim({col}, ' \t\n\r') END")
+
+
+LOAD_CUSTOMER_EXPORT_SQL = rf"""
+WITH w AS (SELECT export_file, line_no, {_export_cell('CustomerID')} AS CustomerID, {_export_cell('Email')} AS Email,
+                  {_export_cell('FirstName')} AS FirstName, {_export_cell('LastName')} AS LastName,
+                  regexp_replace({_export_cell('Phone')}, '^00', '+') AS ph, {_export_cell('Company')} AS Company,
+                  {_export_cell('DateRegistered')} AS d
+           FROM customer_export),
+r AS (SELECT export_file, line_no, nullif(TRY_CAST(CustomerID AS BIGINT), 0) AS CustomerID, lower(Email) AS Email,
+             FirstName, LastName,
+             CASE WHEN regexp_replace(ph, '[^0-9]', '', 'g') = '' THEN NULL
+                  ELSE (CASE WHEN starts_with(ph, '+') THEN '+' ELSE '' END) || regexp_replace(ph, '[^0-9]', '', 'g')
+             END AS Phone,
+             Company,
+             CASE WHEN regexp_matches(d, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:?\d{{2}})?$')
+                  THEN try_strptime(substr(d, 1, 10) || ' ' || substr(d, 12, 8), '%Y-%m-%d %H:%M:%S')
+                  WHEN regexp_matches(d, '^\d{{1,10}}$')
+                  THEN TIMESTAMP '1970-01-01' + to_seconds(CAST(d AS BIGINT)) END AS DateRegistered
+      FROM w)
+SELECT * FROM r WHERE Email IS NOT NULL AND DateRegistered IS NOT NULL
+"""
