@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import edits as ed
 from shoplake.operators import fulfilment as ff
 from shoplake.operators.statistics import KPIS, kpi_snapshot as kpis
-from shoplake.plans.sql_parts import latest as _latest, money as _m
+from shoplake.plans.sql_parts import latest as _latest, money as _m, ts as _ts
 from shoplake.session import scratch_path
 from shoplake.sources.sinks import append_table, to_outbox, write_outbox
 from shoplake.sources.tables import read_documents, read_table
@@ -132,3 +132,42 @@ SELECT e.request_id, s.shipping_lines[1].id AS line_id,
             WHEN len(s.shipping_lines) > 0 THEN {_m('s.shipping_lines[1].total')} ELSE 0.00 END AS total
 FROM subscription_edits e JOIN s ON s.id = e.subscription_id WHERE e.action = 'shipping'
 """
+
+# Requests apply in order per subscription: each column takes the last value an
+# accepted request set, else the stored value.
+APPLY_SUBSCRIPTION_CHANGES_SQL = rf"""
+WITH {_latest('shop_subscriptions', 's')},
+st AS (SELECT id, status AS s0, TRY_CAST(trim(billing_interval) AS INTEGER) AS i0, billing_period AS p0,
+              {_ts('next_payment_date_gmt')} AS n0, {_ts('end_date_gmt')} AS e0 FROM s),
+e AS (SELECT e.*, st.*, st.id IS NOT NULL AS known,
+             CASE WHEN regexp_matches(trim(new_date), '^\d{{4}}-\d{{2}}-\d{{2}}$')
+                  THEN try_strptime(trim(new_date), '%Y-%m-%d')
+                  WHEN regexp_matches(trim(new_date), '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}$')
+                  THEN try_strptime(trim(new_date), '%Y-%m-%d %H:%M') END AS d
+      FROM subscription_edits e LEFT JOIN st ON st.id = e.subscription_id),
+a AS (SELECT *, known AND (action NOT IN ('next_payment', 'end_date') OR d IS NOT NULL) AS accepted FROM e),
+x AS (SELECT *,
+        CASE WHEN accepted AND action = 'status' THEN {{'v': new_status}} END AS st_set,
+        CASE WHEN accepted AND action = 'interval'
+             THEN {{'i': billing_interval, 'p': coalesce(billing_period, 'week')}} END AS iv_set,
+        CASE WHEN accepted AND action = 'next_payment' THEN {{'v': d}} END AS np_set,
+        CASE WHEN accepted AND action = 'end_date' THEN {{'v': d}} END AS ed_set FROM a),
+w AS (SELECT *,
+        last_value(st_set IGNORE NULLS) OVER u AS st_now, last_value(st_set IGNORE NULLS) OVER b AS st_before,
+        last_value(iv_set IGNORE NULLS) OVER u AS iv_now, last_value(iv_set IGNORE NULLS) OVER b AS iv_before,
+        last_value(np_set IGNORE NULLS) OVER u AS np_now, last_value(ed_set IGNORE NULLS) OVER u AS ed_now
+      FROM x
+      WINDOW u AS (PARTITION BY subscription_id ORDER BY requested_at, request_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             b AS (PARTITION BY subscription_id ORDER BY requested_at, request_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT request_id, subscription_id, accepted,
+       CASE WHEN st_before IS NULL THEN s0 ELSE st_before.v END AS previous_status,
+       CASE WHEN st_now IS NULL THEN s0 ELSE st_now.v END AS status,
+       CASE WHEN iv_before IS NULL THEN i0 ELSE iv_before.i END AS previous_interval,
+       CASE WHEN iv_now IS NULL THEN i0 ELSE iv_now.i END AS interval,
+       CASE WHEN iv_now IS NULL THEN p0 ELSE iv_now.p END AS period,
+       CASE WHEN np_now IS NULL THEN n0 ELSE np_now.v END AS next_payment,
+       CASE WHEN ed_now IS NULL THEN e0 ELSE ed_now.v END AS end_date
+FROM w
+"""
