@@ -220,3 +220,25 @@ SELECT request_id, subscription_id, method,
                  AND nxt IS NOT NULL THEN nxt - INTERVAL 7 DAY END AS new_next_payment
 FROM x
 """
+
+PRODUCT_FIELD_DELTAS_SQL = f"""
+WITH {_CRM_EVENTS_SQL},
+cls AS ({CLASSIFY_PRODUCTS_SQL}),
+ev AS (SELECT e.request_id, idx.contact_id, e.doc FROM events e JOIN idx ON idx.email = e.email
+       WHERE e.route = 'crm/product-fields'),
+pos AS (SELECT request_id, contact_id, doc,
+               unnest(range(CAST(coalesce(json_array_length(doc, '$.line_items'), 0) AS BIGINT))) AS line_pos FROM ev),
+li AS (SELECT request_id, contact_id, CAST(line_pos AS INTEGER) AS line_pos,
+              json_extract(doc, '$.line_items[' || line_pos || ']') AS li FROM pos),
+l AS (SELECT li.request_id, li.contact_id, li.line_pos, cls.family, cls.field, coalesce(cls.discount, false) AS discount,
+             CASE WHEN cls.family IS NOT NULL
+                  THEN TRY_CAST(trim(json_extract_string(li.li, '$.quantity')) AS BIGINT) ELSE 0 END AS units,
+             coalesce(list_contains(json_extract_string(li.li, '$.meta_data[*].key'), '_bump_purchase'), false) AS bump,
+             coalesce(list_contains(json_extract_string(li.li, '$.meta_data[*].key'), '_fkcart_upsell'), false) AS upsell
+      FROM li LEFT JOIN cls
+        ON cls.product_id = TRY_CAST(trim(json_extract_string(li.li, '$.product_id')) AS BIGINT))
+SELECT request_id, line_pos, contact_id, field, units AS delta FROM l WHERE family IS NOT NULL
+UNION ALL SELECT request_id, line_pos, contact_id, 11, units FROM l WHERE discount
+UNION ALL SELECT request_id, line_pos, contact_id, 12, units FROM l WHERE bump
+UNION ALL SELECT request_id, line_pos, contact_id, 22, units FROM l WHERE upsell
+"""
