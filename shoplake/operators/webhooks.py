@@ -155,14 +155,14 @@ def contact_index(contacts: DataFrame) -> DataFrame:
             .groupBy("email").agg(F.min("contact_id").alias("contact_id")))
 
 
-def resolve(ev: DataFrame, contacts: DataFrame) -> DataFrame:
+def resolve(ev: DataFrame, contacts: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Attach ``email``, ``contact_id`` and ``outcome`` (ok, no_email, no_contact).
 
     Events are joined on the normalised email, which can be skewed (one buyer
     sends many events); the contact side is one row per email and AQE splits a
     skewed partition.
     """
-    idx = contact_index(contacts)
+    idx = index if index is not None else contact_index(contacts)
     withmail = ev.withColumn("email", billing_email(ev))
     out = withmail.join(idx, "email", "left")
     outcome = (F.when(F.col("email").isNull(), "no_email").when(F.col("contact_id").isNull(), "no_contact")
@@ -208,9 +208,10 @@ def field_deltas(ev: DataFrame, classified: DataFrame) -> DataFrame:
                     F.explode(fields).alias("field"), F.col("units").alias("delta")))
 
 
-def contact_events(raw: DataFrame, contacts: DataFrame, routes: list[str]) -> DataFrame:
+def contact_events(raw: DataFrame, contacts: DataFrame, routes: list[str],
+                   index: DataFrame | None = None) -> DataFrame:
     """Valid JSON events of ``routes`` that resolve to a contact (the others are errors)."""
-    return resolve(json_events(raw, routes), contacts).filter(F.col("outcome") == "ok")
+    return resolve(json_events(raw, routes), contacts, index).filter(F.col("outcome") == "ok")
 
 
 def product_field_deltas(raw: DataFrame, contacts: DataFrame, classified: DataFrame) -> DataFrame:
@@ -252,9 +253,10 @@ def combine_categories(cats: Column) -> Column:
              .when(has("Starter") & has("Frisdrank"), starter).otherwise(cats))
 
 
-def basket_tags(raw: DataFrame, contacts: DataFrame, classified: DataFrame) -> DataFrame:
+def basket_tags(raw: DataFrame, contacts: DataFrame, classified: DataFrame,
+                index: DataFrame | None = None) -> DataFrame:
     """Sorted tag ids per order event from the set of categories in its basket."""
-    ev = contact_events(raw, contacts, [PRODUCT_TAGS])
+    ev = contact_events(raw, contacts, [PRODUCT_TAGS], index)
     lines = line_classes(ev, classified)
     cats = lines.groupBy("request_id").agg(
         F.array_distinct(F.collect_list("category")).alias("cats"))
@@ -283,9 +285,9 @@ DOWN_STATUSES = ["expired", "cancelled", "pending-cancel"]
 COUNTER_FIELD = 21
 
 
-def counter_steps(raw: DataFrame, contacts: DataFrame) -> DataFrame:
+def counter_steps(raw: DataFrame, contacts: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """+1 / -1 / 0 step of each subscription up or down event, with its contact."""
-    ev = contact_events(raw, contacts, [SUBSCRIPTION_UP, SUBSCRIPTION_DOWN])
+    ev = contact_events(raw, contacts, [SUBSCRIPTION_UP, SUBSCRIPTION_DOWN], index)
     status = F.col("payload")["status"]
     step = (F.when((F.col("route") == SUBSCRIPTION_UP) & status.isin(UP_STATUSES), 1)
              .when((F.col("route") == SUBSCRIPTION_DOWN) & status.isin(DOWN_STATUSES), -1).otherwise(0))

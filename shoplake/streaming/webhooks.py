@@ -58,9 +58,20 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 
 # --- running product counters ------------------------------------------------
 
-def product_totals_stream(requests: DataFrame, contacts: DataFrame, classified: DataFrame) -> DataFrame:
+def static_side(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(contacts, contact index) materialised once for a stream run.
+
+    A stream-static join re-evaluates its static side in every micro-batch;
+    checkpointing it once keeps that to a read of a small written table.
+    """
+    kept = contacts.select("contact_id", "email", "fields", "tags").checkpoint(eager=True)
+    return kept, wh.contact_index(kept).checkpoint(eager=True)
+
+
+def product_totals_stream(requests: DataFrame, contacts: DataFrame, classified: DataFrame,
+                          index: DataFrame | None = None) -> DataFrame:
     """Running sum of line deltas per (contact, field), as a streaming aggregate."""
-    ev = wh.contact_events(requests, contacts, [wh.PRODUCT_FIELDS])
+    ev = wh.contact_events(requests, contacts, [wh.PRODUCT_FIELDS], index)
     deltas = wh.field_deltas(ev, classified)
     return deltas.groupBy("contact_id", "field").agg(F.sum("delta").alias("added"))
 
@@ -86,7 +97,9 @@ def run_product_totals(spark: SparkSession, requests_path: str, contacts: DataFr
     new values are queued as CRM field updates or creates, so replaying a batch
     after a failure writes the same rows again.
     """
-    stream = product_totals_stream(read_requests(spark, requests_path), contacts, classified)
+    contacts, index = static_side(contacts)
+    classified = classified.checkpoint(eager=True)
+    stream = product_totals_stream(read_requests(spark, requests_path), contacts, classified, index)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
@@ -154,13 +167,13 @@ def _count(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.
     yield pd.DataFrame({"contact_id": [key[0]], "value": [value], "steps": [steps]})
 
 
-def counter_stream(requests: DataFrame, contacts: DataFrame) -> DataFrame:
+def counter_stream(requests: DataFrame, contacts: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Field 21 per contact: one integer of state per contact across micro-batches.
 
     Steps are applied in (received_at, request_id) order within a batch and in
     arrival order across batches.
     """
-    steps = wh.counter_steps(requests, contacts)
+    steps = wh.counter_steps(requests, contacts, index)
     start = wh.stored_field(contacts, wh.COUNTER_FIELD).select("contact_id", "start")
     s = steps.join(start, "contact_id", "left").withColumn("start", F.coalesce("start", F.lit(0)).cast("bigint"))
     return s.groupBy("contact_id").applyInPandasWithState(
@@ -173,7 +186,8 @@ def run_counter(spark: SparkSession, requests_path: str, contacts: DataFrame, ta
 
     Returns the final value per contact.
     """
-    stream = counter_stream(read_requests(spark, requests_path), contacts)
+    contacts, index = static_side(contacts)
+    stream = counter_stream(read_requests(spark, requests_path), contacts, index)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
@@ -189,7 +203,7 @@ def run_counter(spark: SparkSession, requests_path: str, contacts: DataFrame, ta
 # --- delivery log ------------------------------------------------------------
 
 def delivery_log(requests: DataFrame, contacts: DataFrame, products: DataFrame, verify: bool = False,
-                 secret: str = wh.SECRET) -> DataFrame:
+                 secret: str = wh.SECRET, index: DataFrame | None = None) -> DataFrame:
     """One log row per request: route, outcome status and code, and its facts.
 
     Works on a static or a streaming DataFrame of requests.
@@ -198,7 +212,7 @@ def delivery_log(requests: DataFrame, contacts: DataFrame, products: DataFrame,
     p = F.col("payload")
     billing = F.from_json(p["billing"], wh.BILLING)
     d = d.withColumn("_billing", billing).withColumn("email", clean_email(F.col("_billing.email")))
-    idx = wh.contact_index(contacts)
+    idx = index if index is not None else wh.contact_index(contacts)
     d = d.join(idx, "email", "left")
     known = products.select(F.col("id").alias("_pid"), F.lit(True).alias("_known")).distinct()
     free_pid = F.coalesce(to_long(p["product_id"]), F.lit(wh.DEFAULT_FREE_PRODUCT).cast("bigint"))
@@ -246,7 +260,9 @@ def _facts(d: DataFrame) -> list[Column]:
 def run_delivery_log(spark: SparkSession, requests_path: str, contacts: DataFrame, products: DataFrame,
                      table: str, checkpoint: str, verify: bool = False) -> DataFrame:
     """Append log rows to a table partitioned by log date (exactly once)."""
-    log = delivery_log(read_requests(spark, requests_path), contacts, products, verify)
+    contacts, index = static_side(contacts)
+    products = products.select("id").checkpoint(eager=True)
+    log = delivery_log(read_requests(spark, requests_path), contacts, products, verify, index=index)
     log = log.withColumn("log_date", F.to_date("processed_at"))
     _run(log.writeStream.outputMode("append").format("parquet").option("path", table).partitionBy("log_date"),
          checkpoint)
@@ -256,9 +272,9 @@ def run_delivery_log(spark: SparkSession, requests_path: str, contacts: DataFram
 # --- the whole job as an outbox stream ----------------------------------------
 
 def outbox_rows(requests: DataFrame, contacts: DataFrame, classified: DataFrame, customers: DataFrame,
-                products: DataFrame) -> DataFrame:
+                products: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Every outbound action of every route as (channel, key, action, payload, request_id)."""
-    fields_ev = wh.contact_events(requests, contacts, [wh.PRODUCT_FIELDS])
+    fields_ev = wh.contact_events(requests, contacts, [wh.PRODUCT_FIELDS], index)
     deltas = wh.field_deltas(fields_ev, classified)
     a = to_outbox(deltas.withColumn("k", F.concat_ws(":", "contact_id", "field")), "crm", F.col("k"),
                   "add_to_field", ["request_id", "contact_id", "field", "delta"])
@@ -268,12 +284,12 @@ def outbox_rows(requests: DataFrame, contacts: DataFrame, classified: DataFrame,
         ",").alias("value"))
     b = to_outbox(last, "crm", F.concat_ws(":", "contact_id", F.lit(13)), "set_field",
                   ["request_id", "contact_id", "value"])
-    tags_ev = wh.basket_tags(requests, contacts, classified)
+    tags_ev = wh.basket_tags(requests, contacts, classified, index)
     c = to_outbox(tags_ev, "crm", F.col("contact_id"), "add_tags", ["request_id", "contact_id", "tags"])
-    steps = wh.counter_steps(requests, contacts).filter(F.col("step") != 0)
+    steps = wh.counter_steps(requests, contacts, index).filter(F.col("step") != 0)
     d = to_outbox(steps, "crm", F.concat_ws(":", "contact_id", F.lit(wh.COUNTER_FIELD)), "counter_step",
                   ["request_id", "contact_id", "step"])
-    sub_ev = wh.contact_events(requests, contacts, [wh.SUBSCRIBER_TAG]).filter(
+    sub_ev = wh.contact_events(requests, contacts, [wh.SUBSCRIBER_TAG], index).filter(
         F.col("payload")["status"].isin("active", "processing"))
     e = to_outbox(sub_ev.withColumn("tag", F.lit(wh.SUBSCRIBER_TAG_ID)), "crm", F.col("contact_id"), "add_tag",
                   ["request_id", "contact_id", "tag"])
@@ -295,8 +311,11 @@ def outbox_rows(requests: DataFrame, contacts: DataFrame, classified: DataFrame,
 def run_outbox(spark: SparkSession, requests_path: str, contacts: DataFrame, classified: DataFrame,
                customers: DataFrame, products: DataFrame, outbox: str, checkpoint: str) -> DataFrame:
     """Route every micro-batch of requests to its handlers and queue the actions."""
+    contacts, index = static_side(contacts)
+    classified = classified.checkpoint(eager=True)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(outbox_rows(batch, contacts, classified, customers, products), outbox, batch_id)
+        _write_batch(outbox_rows(batch, contacts, classified, customers, products, index), outbox, batch_id)
 
     _run(read_requests(spark, requests_path).writeStream.foreachBatch(handle), checkpoint)
     return spark.read.parquet(outbox)
