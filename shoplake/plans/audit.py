@@ -31,7 +31,9 @@ def subscription_price_audit(spark: SparkSession, base: str, target: str = audit
     out = out or scratch_path(spark, "price_audit")
     write_report(report, out)
     schema = "subscription_id bigint, customer_name string, product string, price decimal(18,2), kind string"
-    return spark.read.option("header", True).schema(schema).csv(out)
+    # Nulls are written as bare empty fields and empty text as "": reading with
+    # no null marker keeps the two apart.
+    return spark.read.option("header", True).option("nullValue", None).schema(schema).csv(out)
 
 
 # Reference SQL (DuckDB) for the two audits, over the landed tables.

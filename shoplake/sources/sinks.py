@@ -165,5 +165,9 @@ def write_outbox(df: DataFrame, path: str) -> None:
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """A tabular report as CSV files with a header each, written in parallel."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """A tabular report as CSV files with a header each, written in parallel.
+
+    Values are written exactly: Spark's CSV writer trims spaces unless told not to.
+    """
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
