@@ -242,3 +242,52 @@ UNION ALL SELECT request_id, line_pos, contact_id, 11, units FROM l WHERE discou
 UNION ALL SELECT request_id, line_pos, contact_id, 12, units FROM l WHERE bump
 UNION ALL SELECT request_id, line_pos, contact_id, 22, units FROM l WHERE upsell
 """
+
+# Per event with classified lines: P_<family> per line in order; the latest event per contact wins.
+LAST_ORDERED_ITEM_SQL = f"""
+WITH {_CRM_EVENTS_SQL},
+cls AS ({CLASSIFY_PRODUCTS_SQL}),
+ev AS (SELECT e.request_id, e.received_at, idx.contact_id, e.doc FROM events e JOIN idx ON idx.email = e.email
+       WHERE e.route = 'crm/product-fields'),
+pos AS (SELECT request_id, received_at, contact_id, doc,
+               unnest(range(CAST(coalesce(json_array_length(doc, '$.line_items'), 0) AS BIGINT))) AS line_pos FROM ev),
+l AS (SELECT p.request_id, p.received_at, p.contact_id, p.line_pos, cls.family
+      FROM pos p JOIN cls ON cls.product_id = TRY_CAST(trim(json_extract_string(
+          json_extract(p.doc, '$.line_items[' || p.line_pos || ']'), '$.product_id')) AS BIGINT)
+      WHERE cls.family IS NOT NULL),
+per AS (SELECT request_id, received_at, contact_id, string_agg('P_' || family, ',' ORDER BY line_pos) AS value
+        FROM l GROUP BY request_id, received_at, contact_id)
+SELECT contact_id, arg_max(value, (received_at, request_id)) AS value,
+       arg_max(request_id, (received_at, request_id)) AS request_id
+FROM per GROUP BY contact_id
+"""
+
+BASKET_TAGS_SQL = f"""
+WITH {_CRM_EVENTS_SQL},
+cls AS ({CLASSIFY_PRODUCTS_SQL}),
+ev AS (SELECT e.request_id, idx.contact_id, e.doc FROM events e JOIN idx ON idx.email = e.email
+       WHERE e.route = 'crm/product-tags'),
+pos AS (SELECT request_id, doc,
+               unnest(range(CAST(coalesce(json_array_length(doc, '$.line_items'), 0) AS BIGINT))) AS line_pos FROM ev),
+cats AS (SELECT p.request_id, list_distinct(list(cls.category)) AS c
+         FROM pos p JOIN cls ON cls.product_id = TRY_CAST(trim(json_extract_string(
+             json_extract(p.doc, '$.line_items[' || p.line_pos || ']'), '$.product_id')) AS BIGINT)
+         WHERE cls.category IS NOT NULL GROUP BY p.request_id),
+lab AS (SELECT ev.request_id, ev.contact_id, coalesce(cats.c, []) AS c FROM ev LEFT JOIN cats USING (request_id)),
+tag AS (SELECT request_id, contact_id,
+          CASE WHEN list_contains(c, 'Challenge')
+                 THEN [CASE x WHEN 'Frisdrank' THEN 'a14_extra_frisdrank' ELSE x END
+                       FOR x IN c IF x NOT IN ('Originals', 'Starter')]
+               WHEN list_contains(c, 'Originals')
+                 THEN [CASE x WHEN 'Starter' THEN 'a14_extra_starter' WHEN 'Frisdrank' THEN 'a14_extra_frisdrank'
+                       ELSE x END FOR x IN c]
+               WHEN list_contains(c, 'Starter') AND list_contains(c, 'Frisdrank')
+                 THEN [CASE x WHEN 'Frisdrank' THEN 'a3_extra_frisdrank' ELSE x END FOR x IN c]
+               ELSE c END AS labels FROM lab)
+SELECT request_id, contact_id,
+       list_sort(list_distinct([CASE x WHEN 'Challenge' THEN 101 WHEN 'Originals' THEN 102 WHEN 'Frisdrank' THEN 112
+                                  WHEN 'Starter' THEN 114 WHEN 'a14_extra_starter' THEN 136
+                                  WHEN 'a14_extra_frisdrank' THEN 137 WHEN 'a3_extra_frisdrank' THEN 138 END
+                                FOR x IN labels])) AS tags
+FROM tag
+"""

@@ -40,7 +40,7 @@ def read_csv_export(spark: SparkSession, path: str, required: list[str]) -> Data
     df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
           .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
     check_columns(df, required)
-    return df.select(*required, F.input_file_name().alias("export_file"))
+    return df.select(*required, F.col("_metadata.file_path").alias("export_file"))
 
 
 def read_stock_feed(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
