@@ -65,3 +65,9 @@ FROM sums
 WHERE coalesce(TRY_CAST(trim(total) AS DECIMAL(18,2)), 0)
       <> lines + coalesce(TRY_CAST(trim(shipping_total) AS DECIMAL(18,2)), 0)
 """
+
+SUBSCRIPTION_PRICE_AUDIT_SQL = f"""
+SELECT subscription_id, customer_name, product, price, 'price' AS kind FROM ({PRICE_DEVIATIONS_SQL})
+UNION ALL
+SELECT subscription_id, customer_name, product, price, 'total' AS kind FROM ({TOTAL_MISMATCHES_SQL})
+"""

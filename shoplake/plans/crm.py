@@ -291,3 +291,28 @@ SELECT request_id, contact_id,
                                 FOR x IN labels])) AS tags
 FROM tag
 """
+
+# Floored counter: with running sum S of the +1/-1 steps in event order and start x0,
+# the value after the last step is S - least(-x0, min running S).
+SUBSCRIPTION_COUNTER_SQL = f"""
+WITH {_CRM_EVENTS_SQL},
+ev AS (SELECT e.request_id, e.received_at, idx.contact_id,
+              CASE WHEN e.route = 'crm/subscription-up'
+                        AND json_extract_string(e.doc, '$.status') IN ('active', 'processing', 'on-hold') THEN 1
+                   WHEN e.route = 'crm/subscription-down'
+                        AND json_extract_string(e.doc, '$.status') IN ('expired', 'cancelled', 'pending-cancel') THEN -1
+                   ELSE 0 END AS step
+       FROM events e JOIN idx ON idx.email = e.email
+       WHERE e.route IN ('crm/subscription-up', 'crm/subscription-down')),
+run AS (SELECT *, sum(step) OVER (PARTITION BY contact_id ORDER BY received_at, request_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM ev),
+start AS (SELECT contact_id,
+                 coalesce(TRY_CAST(CASE WHEN regexp_matches(trim(list_filter(fields, lambda f: f.field = 21)[1].value),
+                                                            '^[0-9]+$')
+                                        THEN trim(list_filter(fields, lambda f: f.field = 21)[1].value) END
+                                   AS BIGINT), 0) AS x0
+          FROM crm_contacts)
+SELECT r.contact_id, CAST(sum(step) - least(-coalesce(any_value(st.x0), 0), min(s)) AS BIGINT) AS value,
+       count(*) FILTER (WHERE step <> 0) AS steps
+FROM run r LEFT JOIN start st ON st.contact_id = r.contact_id GROUP BY r.contact_id
+"""

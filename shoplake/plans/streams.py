@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import catalogue as cat
+from shoplake.plans.crm import PRODUCT_FIELD_DELTAS_SQL, SUBSCRIPTION_COUNTER_SQL
 from shoplake.session import scratch_path
 from shoplake.sources.tables import read_documents, read_table, table_path
 from shoplake.streaming import webhooks as st
@@ -50,3 +51,22 @@ def webhook_outbox(spark: SparkSession, base: str, work: str | None = None) -> D
     return st.run_outbox(spark, table_path(base, "webhook_requests"), read_table(spark, base, "crm_contacts"),
                          classified, read_documents(spark, base, "shop_customers"), products,
                          f"{work}/outbox", f"{work}/_checkpoint")
+
+
+# Reference SQL (DuckDB): the final state of the streams over all landed requests.
+# The stream of the counter ends where the batch form does.
+STREAM_SUBSCRIPTION_COUNTER_SQL = SUBSCRIPTION_COUNTER_SQL
+
+CONTACT_PRODUCT_TOTALS_SQL = f"""
+WITH d AS ({PRODUCT_FIELD_DELTAS_SQL}),
+sums AS (SELECT contact_id, field, sum(delta) AS added FROM d GROUP BY contact_id, field),
+stored AS (SELECT contact_id, f.field AS field, first(f.value) AS raw
+           FROM (SELECT contact_id, unnest(fields) AS f FROM crm_contacts) GROUP BY contact_id, f.field),
+j AS (SELECT s.contact_id, s.field, s.added, st.raw,
+             CASE WHEN st.raw IS NOT NULL AND regexp_matches(trim(st.raw), '^[0-9]+$')
+                  THEN CAST(trim(st.raw) AS BIGINT) ELSE 0 END AS start
+      FROM sums s LEFT JOIN stored st ON st.contact_id = s.contact_id AND st.field = s.field)
+SELECT contact_id, field, CAST(start + added AS BIGINT) AS value, start + added <> start AS changed,
+       raw IS NULL AS created
+FROM j
+"""
