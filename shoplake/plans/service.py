@@ -171,3 +171,35 @@ SELECT request_id, subscription_id, accepted,
        CASE WHEN ed_now IS NULL THEN e0 ELSE ed_now.v END AS end_date
 FROM w
 """
+
+
+def _split_sql(expr: str) -> str:
+    """DuckDB: (street, house_number, addition) of an address line, as a struct."""
+    t = f"list_filter(string_split_regex(trim(replace(coalesce({expr}, ''), ',', '')), '\\s+'), lambda x: x <> '')"
+    num = "regexp_matches(replace({0}, '-', ''), '^[0-9]+$')"
+    last, second = f"{t}[-1]", f"{t}[-2]"
+    return f"""CASE WHEN len({t}) <= 1 THEN {{'street': trim(replace(coalesce({expr}, ''), ',', '')),
+                                             'house_number': '', 'addition': ''}}
+         WHEN {num.format(last)} THEN {{'street': array_to_string({t}[1:-2], ' '), 'house_number': {last},
+                                        'addition': ''}}
+         WHEN {num.format(second)} THEN {{'street': array_to_string({t}[1:-3], ' '), 'house_number': {second},
+                                          'addition': {last}}}
+         ELSE {{'street': array_to_string({t}[1:-2], ' '), 'house_number': {last}, 'addition': ''}} END"""
+
+
+SPLIT_ADDRESSES_SQL = f"""
+WITH {_latest('shop_orders', 'o')}, p AS (SELECT id, {_split_sql('shipping.address_1')} AS a FROM o)
+SELECT id AS order_id, a.street, a.house_number, a.addition FROM p
+"""
+
+FULFILMENT_ORDERS_SQL = f"""
+WITH {_latest('shop_orders', 'o')},
+ok AS (SELECT o.* FROM o JOIN ({FULFILMENT_ELIGIBILITY_SQL}) e ON e.order_id = o.id WHERE e.eligible),
+p AS (SELECT id, {_split_sql('shipping.address_1')} AS a, shipping.address_2 AS a2, billing.company AS company,
+             line_items FROM ok)
+SELECT id AS order_id, a.street, a.house_number,
+       CASE WHEN a.addition <> '' THEN a.addition ELSE coalesce(a2, '') END AS addition,
+       trim(coalesce(company, '')) <> '' AS b2b, '2025-01-01T22:00:00.000Z' AS planned_shipment,
+       [{{'sku': x.sku, 'quantity': x.quantity}} FOR x IN line_items] AS lines
+FROM p
+"""

@@ -435,3 +435,26 @@ r AS (SELECT export_file, line_no, nullif(TRY_CAST(CustomerID AS BIGINT), 0) AS
       FROM w)
 SELECT * FROM r WHERE Email IS NOT NULL AND DateRegistered IS NOT NULL
 """
+
+REFRESH_ORDERS_SQL = f"""
+WITH {_latest('shop_orders', 'o')}
+SELECT id AS OrderID, {_ts('date_created')} AS OrderDate, {_ts('date_modified')} AS OrderModified,
+       coalesce({_c('status')}, 'unknown') AS OrderStatus, nullif(customer_id, 0) AS CustomerID,
+       {_c('order_key')} AS OrderKey, {_c('number')} AS OrderNumber, coalesce({_c('currency')}, 'EUR') AS Currency,
+       {_c('payment_method')} AS PaymentMethod, {_m('total')} AS OrderTotal, {_m('total_tax')} AS OrderTax,
+       {_m('shipping_total')} AS OrderShipping, {_m('shipping_tax')} AS OrderShippingTax,
+       {_ts('date_completed')} AS DateCompleted, {_ts('date_paid')} AS DatePaid,
+       {_c('billing.first_name')} AS BillingFirstName, {_c('billing.last_name')} AS BillingLastName,
+       {_c('billing.email')} AS BillingEmail, {_c('billing.phone')} AS BillingPhone,
+       {_c('billing.company')} AS BillingCompany, {_c('billing.address_1')} AS BillingAddress1,
+       {_c('billing.address_2')} AS BillingAddress2, {_c('billing.city')} AS BillingCity,
+       {_c('billing.postcode')} AS BillingPostcode, {_c('billing.country')} AS BillingCountry,
+       {_c('shipping.first_name')} AS ShippingFirstName, {_c('shipping.last_name')} AS ShippingLastName,
+       {_c('shipping.company')} AS ShippingCompany, {_c('shipping.address_1')} AS ShippingAddress1,
+       {_c('shipping.address_2')} AS ShippingAddress2, {_c('shipping.city')} AS ShippingCity,
+       {_c('shipping.postcode')} AS ShippingPostcode, {_c('shipping.country')} AS ShippingCountry,
+       {_c('created_via')} AS CreatedVia
+FROM o
+WHERE {_ts('date_created')} >= TIMESTAMP '2024-12-02' AND {_ts('date_created')} < TIMESTAMP '2025-01-01'
+  AND {_ts('date_modified')} IS NOT NULL
+"""
