@@ -316,3 +316,35 @@ SELECT r.contact_id, CAST(sum(step) - least(-coalesce(any_value(st.x0), 0), min(
        count(*) FILTER (WHERE step <> 0) AS steps
 FROM run r LEFT JOIN start st ON st.contact_id = r.contact_id GROUP BY r.contact_id
 """
+
+WEBHOOK_FACTS_SQL = """
+WITH e AS (SELECT request_id, decode(body) AS doc FROM webhook_requests
+           WHERE lower(trim(split_part(content_type, ';', 1))) = 'application/json' AND octet_length(body) > 0
+             AND try(json_valid(decode(body))) AND json_type(decode(body)) = 'OBJECT'),
+k AS (SELECT request_id, doc,
+        (coalesce(json_array_length(doc, '$.line_items'), 0) > 0
+         OR coalesce(json_extract_string(doc, '$.total'), '') <> ''
+         OR coalesce(json_extract_string(doc, '$.currency'), '') <> '') AS is_doc,
+        (coalesce(json_extract_string(doc, '$.billing_period'), '') <> ''
+         OR coalesce(json_extract_string(doc, '$.next_payment_date'), '') <> '') AS is_sub,
+        TRY_CAST(trim(json_extract_string(doc, '$.id')) AS BIGINT) AS pid FROM e),
+f AS (SELECT *, CASE WHEN is_doc AND is_sub THEN 'subscription' WHEN is_doc THEN 'order' ELSE 'customer' END AS kind
+      FROM k)
+SELECT request_id, kind, CASE WHEN kind = 'order' THEN pid END AS order_id,
+       CASE WHEN kind = 'subscription' THEN pid END AS subscription_id,
+       CASE WHEN kind = 'customer' THEN pid END AS customer_id,
+       json_extract_string(doc, '$.billing.email') AS billing_email,
+       json_extract_string(doc, '$.billing.first_name') AS billing_first_name,
+       json_extract_string(doc, '$.billing.last_name') AS billing_last_name,
+       list_filter([TRY_CAST(trim(x) AS BIGINT) FOR x IN
+                    coalesce(json_extract_string(doc, '$.line_items[*].product_id'), [])], lambda v: v IS NOT NULL)
+         AS product_ids,
+       list_filter(coalesce(json_extract_string(doc, '$.line_items[*].name'), []), lambda v: v IS NOT NULL AND v <> '')
+         AS product_names,
+       TRY_CAST(trim(json_extract_string(doc, '$.total')) AS DECIMAL(18,2)) AS order_total,
+       json_extract_string(doc, '$.currency') AS currency,
+       coalesce(CASE WHEN trim(json_extract_string(doc, '$.payment_method_title')) = '' THEN NULL
+                     ELSE json_extract_string(doc, '$.payment_method_title') END,
+                json_extract_string(doc, '$.payment_method')) AS payment_method
+FROM f
+"""

@@ -203,3 +203,24 @@ SELECT id AS order_id, a.street, a.house_number,
        [{{'sku': x.sku, 'quantity': x.quantity}} FOR x IN line_items] AS lines
 FROM p
 """
+
+DIFF_SUBSCRIPTION_LINES_SQL = f"""
+WITH {_latest('shop_subscriptions', 's')},
+req AS (SELECT e.request_id, e.subscription_id, e.lines FROM subscription_edits e JOIN s ON s.id = e.subscription_id
+        WHERE e.action = 'products' AND len(e.lines) > 0),
+w AS (SELECT request_id, x.product_id, arg_min(x.quantity, pos) AS quantity,
+             arg_min(TRY_CAST(trim(x.price) AS DECIMAL(18,6)), pos) AS req_price
+      FROM (SELECT request_id, generate_subscripts(lines, 1) AS pos, unnest(lines) AS x FROM req)
+      GROUP BY request_id, x.product_id),
+c AS (SELECT req.request_id, x.product_id, arg_min(x.id, pos) AS line_id,
+             arg_min(CAST(CAST(x.price AS VARCHAR) AS DECIMAL(18,6)), pos) AS cur_price
+      FROM req JOIN (SELECT id, generate_subscripts(line_items, 1) AS pos, unnest(line_items) AS x FROM s) l
+        ON l.id = req.subscription_id
+      GROUP BY req.request_id, x.product_id)
+SELECT coalesce(w.request_id, c.request_id) AS request_id, coalesce(w.product_id, c.product_id) AS product_id,
+       CASE WHEN c.product_id IS NULL THEN 'add' WHEN w.product_id IS NULL THEN 'drop' ELSE 'keep' END AS change,
+       c.line_id, CASE WHEN w.product_id IS NULL THEN 0 ELSE w.quantity END AS quantity,
+       CASE WHEN w.product_id IS NULL THEN 0.00
+            ELSE CAST(coalesce(w.req_price, c.cur_price, 0) * w.quantity AS DECIMAL(18,2)) END AS total
+FROM w FULL OUTER JOIN c ON c.request_id = w.request_id AND c.product_id = w.product_id
+"""

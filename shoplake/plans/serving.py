@@ -355,3 +355,9 @@ FROM o
 UNION ALL
 SELECT 'serving', count(*), min(d), max(d) FROM serving
 """
+
+SERVING_SYNC_SQL = f"""
+SELECT 'subscriptions' AS table_name, (SELECT count(*) FROM ({SERVING_SUBSCRIPTIONS_SQL})) AS rows
+UNION ALL SELECT 'orders', (SELECT count(*) FROM ({SERVING_ORDERS_SQL}))
+UNION ALL SELECT 'products', (SELECT count(DISTINCT id) FROM shop_products)
+"""

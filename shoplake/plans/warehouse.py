@@ -458,3 +458,15 @@ FROM o
 WHERE {_ts('date_created')} >= TIMESTAMP '2024-12-02' AND {_ts('date_created')} < TIMESTAMP '2025-01-01'
   AND {_ts('date_modified')} IS NOT NULL
 """
+
+WAREHOUSE_UPDATE_ALL_SQL = f"""
+SELECT 'Customers' AS table_name, (SELECT count(*) FROM ({REFRESH_CUSTOMERS_SQL})) AS rows
+UNION ALL SELECT 'Products', (SELECT count(*) FROM ({REFRESH_PRODUCTS_SQL}))
+UNION ALL SELECT 'Orders', (SELECT count(*) FROM ({REFRESH_ORDERS_SQL}))
+UNION ALL SELECT 'OrderItems', (SELECT count(*) FROM ({REFRESH_ORDER_ITEMS_SQL}))
+UNION ALL SELECT 'OrderShipping', (SELECT count(*) FROM ({REFRESH_ORDER_SHIPPING_SQL}))
+UNION ALL SELECT 'Subscriptions', (SELECT count(*) FROM ({REFRESH_SUBSCRIPTIONS_SQL}))
+UNION ALL SELECT 'SubscriptionItems', (SELECT count(*) FROM ({REFRESH_SUBSCRIPTION_ITEMS_SQL}))
+UNION ALL SELECT 'SubscriptionShipping', (SELECT count(*) FROM ({REFRESH_SUBSCRIPTION_SHIPPING_SQL}))
+UNION ALL SELECT 'Stock', (SELECT count(*) FROM ({LOAD_STOCK_DAY_SQL}))
+"""
