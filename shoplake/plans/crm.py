@@ -348,3 +348,31 @@ SELECT request_id, kind, CASE WHEN kind = 'order' THEN pid END AS order_id,
                 json_extract_string(doc, '$.payment_method')) AS payment_method
 FROM f
 """
+
+# Form fields decoded with + as space; the last of a repeated key wins.
+COMPLIMENTARY_ORDERS_SQL = """
+WITH f AS (SELECT request_id, generate_subscripts(string_split(decode(body), '&'), 1) AS i,
+                  unnest(string_split(decode(body), '&')) AS pair
+           FROM webhook_requests
+           WHERE route = 'crm/free-product' AND octet_length(body) > 0
+             AND lower(trim(split_part(content_type, ';', 1))) = 'application/x-www-form-urlencoded'),
+kv AS (SELECT request_id, i,
+              regexp_replace(url_decode(replace(split_part(pair, '=', 1), '+', ' ')),
+                             '^([^\\[\\]]+)\\[([^\\[\\]]*)\\]$', '\\1.\\2') AS k,
+              CASE WHEN contains(pair, '=') THEN url_decode(replace(substr(pair, strpos(pair, '=') + 1), '+', ' '))
+                   ELSE '' END AS v
+       FROM f WHERE pair <> ''),
+last AS (SELECT request_id, k, arg_max(v, i) AS v FROM kv GROUP BY request_id, k),
+ev AS (SELECT request_id, trim(max(v) FILTER (WHERE k = 'contact.email')) AS email,
+              max(v) FILTER (WHERE k = 'contact.first_name') AS first_name,
+              coalesce(TRY_CAST(trim(max(v) FILTER (WHERE k = 'product_id')) AS BIGINT), 107586) AS product_id
+       FROM last GROUP BY request_id),
+cust AS (SELECT lower(trim(email)) AS e, min(id) AS customer_id
+         FROM (SELECT * FROM shop_customers
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+         WHERE trim(email) <> '' GROUP BY 1)
+SELECT ev.request_id, ev.email, ev.first_name, coalesce(cust.customer_id, 0) AS customer_id, ev.product_id,
+       1 AS quantity, 'completed' AS status, true AS paid
+FROM ev LEFT JOIN cust ON cust.e = lower(ev.email)
+WHERE coalesce(ev.email, '') <> '' AND ev.product_id IN (SELECT id FROM shop_products)
+"""

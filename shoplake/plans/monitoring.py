@@ -178,3 +178,36 @@ WHERE r.action = 'missing' HAVING count(*) > 0
 OPEN_ALERT_COUNTS_SQL = f"""
 SELECT alert_type, severity, count(*) AS count FROM ({DERIVE_ALERTS_SQL}) GROUP BY alert_type, severity
 """
+
+OPEN_ALERTS_VIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY CASE severity WHEN 'critical' THEN 1 WHEN 'high' THEN 2 WHEN 'medium' THEN 3
+                                   WHEN 'low' THEN 4 ELSE 99 END, triggered_at DESC, alert_type, source) AS position,
+       alert_type, severity, source, triggered_at
+FROM ({DERIVE_ALERTS_SQL})
+"""
+
+# The digest's as_of is the newest time of both tables; the alerts use it too.
+HEALTH_DIGEST_SQL = f"""
+WITH t AS (SELECT greatest((SELECT max(checked_at) FROM webhook_checks), (SELECT max(sampled_at) FROM host_samples))
+                  AS as_of),
+h AS ({CLASSIFY_HEALTH_SQL.replace("SELECT sample_id, monitor_type,", "SELECT sample_id, monitor_type, hostname, sampled_at,")}),
+a AS (SELECT count(*) AS n FROM h WHERE (monitor_type = 'vm' AND status = 'critical')
+                                     OR (monitor_type = 'app' AND status IN ('unhealthy', 'unreachable'))
+                                     OR (monitor_type = 'api' AND status <> 'healthy')),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY checked_at DESC, check_id DESC) AS rn
+           FROM webhook_checks, t WHERE checked_at <= t.as_of),
+r AS (SELECT req.name, cur.status, cur.name IS NULL AS never
+      FROM {REQUIRED_WEBHOOKS_SQL.replace("AS r(name)", "AS req(name)")}
+      LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) cur ON cur.name = req.name),
+wa AS (SELECT count(*) FILTER (WHERE NOT never AND coalesce(status, '') <> 'active') +
+              CASE WHEN count(*) FILTER (WHERE never) > 0 THEN 1 ELSE 0 END AS n FROM r),
+re AS (SELECT count(*) AS n FROM webhook_checks, t
+       WHERE checked_at > t.as_of - INTERVAL 24 HOURS AND checked_at <= t.as_of
+         AND status IS NOT NULL AND status <> 'active'),
+cr AS (SELECT count(*) AS n FROM host_samples, t
+       WHERE sampled_at > t.as_of - INTERVAL 24 HOURS AND sampled_at <= t.as_of AND monitor_type = 'vm'
+         AND (coalesce(cpu_pct > 90, false) OR coalesce(mem_pct > 90, false)))
+SELECT CAST(t.as_of AS DATE) AS report_date, a.n + wa.n AS open_alerts, re.n AS reactivations,
+       cr.n AS critical_events, (a.n + wa.n > 0 OR re.n > 0 OR cr.n > 0) AS notify
+FROM t, a, wa, re, cr
+"""
