@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import catalogue as cat
-from shoplake.plans.crm import PRODUCT_FIELD_DELTAS_SQL, SUBSCRIPTION_COUNTER_SQL
+from shoplake.plans.crm import (COMPLIMENTARY_ORDERS_SQL, PAYMENT_DATE_SHIFT_SQL, PRODUCT_FIELD_DELTAS_SQL,
+                                SUBSCRIPTION_COUNTER_SQL, WEBHOOK_FACTS_SQL)
 from shoplake.session import scratch_path
 from shoplake.sources.tables import read_documents, read_table, table_path
 from shoplake.streaming import webhooks as st
@@ -70,3 +71,40 @@ SELECT contact_id, field, CAST(start + added AS BIGINT) AS value, start + added
        raw IS NULL AS created
 FROM j
 """
+
+# One log row per request: invalid (400) when the body does not decode, else 200
+# with success or error from the route's handler.
+WEBHOOK_DELIVERY_LOG_SQL = f"""
+WITH r AS (SELECT *, lower(trim(split_part(content_type, ';', 1))) AS ct FROM webhook_requests),
+v AS (SELECT *, CASE WHEN octet_length(body) = 0 OR body IS NULL THEN false
+                     WHEN ct = 'application/json' THEN
+                       CASE WHEN coalesce(try(json_valid(decode(body))), false)
+                            THEN json_type(decode(body)) = 'OBJECT' ELSE false END
+                     WHEN ct = 'application/x-www-form-urlencoded' THEN
+                       try(decode(body)) IS NOT NULL
+                       AND NOT regexp_matches(decode(body), '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+                     ELSE false END AS valid
+      FROM r),
+idx AS (SELECT lower(trim(email)) AS email, min(contact_id) AS contact_id FROM crm_contacts
+        WHERE trim(email) <> '' GROUP BY 1),
+j AS (SELECT v.*, CASE WHEN v.valid AND v.ct = 'application/json' THEN decode(v.body) END AS doc FROM v),
+e AS (SELECT j.*, nullif(lower(trim(json_extract_string(doc, '$.billing.email'))), '') AS email FROM j),
+free AS ({COMPLIMENTARY_ORDERS_SQL}),
+shift AS (SELECT request_id, action FROM ({PAYMENT_DATE_SHIFT_SQL})),
+facts AS ({WEBHOOK_FACTS_SQL}),
+s AS (SELECT e.request_id, e.route, e.source, e.received_at, e.valid,
+        CASE WHEN e.route IN ('crm/product-fields', 'crm/product-tags', 'crm/subscription-up',
+                              'crm/subscription-down', 'crm/subscriber-tag')
+               THEN e.email IS NULL OR idx.contact_id IS NULL
+             WHEN e.route = 'crm/free-product' THEN free.request_id IS NULL
+             WHEN e.route = 'shop/payment-date-shift' THEN coalesce(shift.action = 'error', true)
+             WHEN e.route = 'ads/audience' THEN trim(coalesce(json_extract_string(e.doc, '$.billing.email'), '')) = ''
+             ELSE false END AS failed
+      FROM e LEFT JOIN idx ON idx.email = e.email LEFT JOIN free ON free.request_id = e.request_id
+      LEFT JOIN shift ON shift.request_id = e.request_id)
+SELECT s.request_id, s.route, s.source, s.received_at AS processed_at,
+       CASE WHEN NOT s.valid THEN 400 ELSE 200 END AS status_code,
+       CASE WHEN NOT s.valid THEN 'invalid' WHEN s.failed THEN 'error' ELSE 'success' END AS status,
+       facts.kind, facts.billing_email, facts.order_id, facts.subscription_id
+FROM s LEFT JOIN facts ON facts.request_id = s.request_id
+"""
