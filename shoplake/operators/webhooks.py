@@ -312,7 +312,8 @@ def floored_counter(steps: DataFrame, contacts: DataFrame) -> DataFrame:
     combined in order.
     """
     start = stored_field(contacts, COUNTER_FIELD).select("contact_id", "start")
-    seg = steps.withColumn("_seg", F.date_trunc("hour", F.col("received_at").cast("timestamp_ntz")))
+    # Hour of the wall-clock time as sortable text: no time zone is involved.
+    seg = steps.withColumn("_seg", F.date_format("received_at", "yyyy-MM-dd HH"))
     w1 = Window.partitionBy("contact_id", "_seg").orderBy("received_at", "request_id")
     seg = seg.withColumn("_p", F.sum("step").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
     segs = seg.groupBy("contact_id", "_seg").agg(F.sum("step").alias("a"), F.min("_p").alias("m"),
