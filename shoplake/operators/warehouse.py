@@ -6,7 +6,7 @@ Each refresh returns ``(accepted, rejected)`` where rejected rows carry a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import (blank_to_null, clean_email, clean_phone, clean_text, is_blank, parse_day,
@@ -335,3 +335,22 @@ def subscription_item_updates(subs: DataFrame) -> DataFrame:
                      F.col("li.product_id").alias("ProductID"),
                      F.coalesce(F.col("li.quantity"), F.lit(1)).cast("int").alias("Quantity"),
                      to_money("li.total", None).alias("LineTotal"))
+
+
+def stock_daily_changes(stock: DataFrame) -> DataFrame:
+    """Day-over-day stock per (warehouse, SKU): the day's newest fetch against the previous stocked day.
+
+    Rows with a blank SKU or an unreadable date are left out; the first day of
+    a pair has no previous values. Partitioned by (warehouse, SKU), so each
+    window holds one SKU's history.
+    """
+    rows = (stock.filter(~is_blank(F.col("Sku"))).withColumn("StockDate", parse_day("stock_date"))
+            .filter(F.col("StockDate").isNotNull()))
+    day = latest_by(rows, ["Warehouse", "Sku", "StockDate"], [F.col("fetched_at").desc()])
+    w = Window.partitionBy("Warehouse", "Sku").orderBy("StockDate")
+    all_, avail = (F.coalesce(F.col(f"Stock.{c}"), F.lit(0)) for c in ("StockAll", "StockAvailable"))
+    out = day.select("Warehouse", "Sku", "StockDate", all_.alias("StockAll"), avail.alias("StockAvailable"))
+    return (out.withColumn("PreviousDate", F.lag("StockDate").over(w))
+            .withColumn("PreviousStockAll", F.lag("StockAll").over(w))
+            .withColumn("ChangeAll", F.col("StockAll") - F.col("PreviousStockAll"))
+            .withColumn("ChangeAvailable", F.col("StockAvailable") - F.lag("StockAvailable").over(w)))

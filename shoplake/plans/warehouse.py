@@ -163,6 +163,11 @@ def latest_stock_per_sku(spark: SparkSession, base: str) -> DataFrame:
     return wh.latest_stock(read_table(spark, base, "stock_feed"))
 
 
+def stock_daily_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Day-over-day change of stock per warehouse and SKU, for the stock dashboards."""
+    return wh.stock_daily_changes(read_table(spark, base, "stock_feed"))
+
+
 def load_customer_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Clean the customer CSV export rows; quarantine bad lines, append the rest."""
     export = read_table(spark, base, "customer_export")
@@ -470,3 +475,17 @@ UNION ALL SELECT 'SubscriptionItems', (SELECT count(*) FROM ({REFRESH_SUBSCRIPTI
 UNION ALL SELECT 'SubscriptionShipping', (SELECT count(*) FROM ({REFRESH_SUBSCRIPTION_SHIPPING_SQL}))
 UNION ALL SELECT 'Stock', (SELECT count(*) FROM ({LOAD_STOCK_DAY_SQL}))
 """
+
+STOCK_DAILY_CHANGES_SQL = r"""
+WITH d AS (SELECT Warehouse, Sku, TRY_CAST(stock_date AS DATE) AS StockDate,
+                  coalesce(Stock.StockAll, 0) AS StockAll, coalesce(Stock.StockAvailable, 0) AS StockAvailable
+           FROM stock_feed
+           WHERE trim(Sku) <> '' AND regexp_matches(trim(stock_date), '^\d{4}-\d{2}-\d{2}$')
+             AND TRY_CAST(stock_date AS DATE) IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY Warehouse, Sku, TRY_CAST(stock_date AS DATE)
+                                      ORDER BY fetched_at DESC) = 1)
+SELECT Warehouse, Sku, StockDate, StockAll, StockAvailable,
+       lag(StockDate) OVER w AS PreviousDate, lag(StockAll) OVER w AS PreviousStockAll,
+       StockAll - lag(StockAll) OVER w AS ChangeAll, StockAvailable - lag(StockAvailable) OVER w AS ChangeAvailable
+FROM d WINDOW w AS (PARTITION BY Warehouse, Sku ORDER BY StockDate)
+"""

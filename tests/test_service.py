@@ -177,3 +177,34 @@ def test_diff_subscription_lines(spark, folder):
     got = {(r.request_id, r.product_id): (r.change, r.line_id, r.quantity, r.total)
            for r in service.diff_subscription_lines(spark, folder).collect()}
     assert got == want
+
+
+def test_stock_daily_changes(spark, folder):
+    from shoplake.plans import warehouse as wplan
+    per_day = {}
+    for r in brute.rows(folder, "stock_feed"):
+        sku = r["Sku"]
+        if not (sku or "").strip():
+            continue
+        try:
+            d = dt.date.fromisoformat((r["stock_date"] or "").strip())
+        except ValueError:
+            continue
+        k = (r["Warehouse"], sku, d)
+        if k not in per_day or r["fetched_at"] > per_day[k]["fetched_at"]:
+            per_day[k] = r
+    want = {}
+    by_pair = {}
+    for (wh_, sku, d), r in per_day.items():
+        by_pair.setdefault((wh_, sku), []).append((d, r))
+    for pair, days in by_pair.items():
+        prev = None
+        for d, r in sorted(days, key=lambda x: x[0]):
+            s = r["Stock"] or {}
+            cur = (s.get("StockAll") or 0, s.get("StockAvailable") or 0)
+            want[(*pair, d)] = (cur[0], None if prev is None else cur[0] - prev[0],
+                                None if prev is None else cur[1] - prev[1])
+            prev = cur
+    got = {(r.Warehouse, r.Sku, r.StockDate): (r.StockAll, r.ChangeAll, r.ChangeAvailable)
+           for r in wplan.stock_daily_changes(spark, folder).collect()}
+    assert got == want
