@@ -57,16 +57,18 @@ def first_match(value: Column, rules: list[tuple[str, list[str]]]) -> Column:
     return out
 
 
-def build_catalogue(products: DataFrame) -> DataFrame:
-    """SKU to product id: blank SKUs skipped, the greatest id wins.
+def catalogue_skus(products: DataFrame) -> DataFrame:
+    """SKU to product id: blank SKUs skipped, the greatest id wins (``_first`` is the smallest)."""
+    sku = strip("sku")
+    return (products.select(sku.alias("sku"), "id").filter(F.col("sku").isNotNull() & (F.col("sku") != ""))
+            .groupBy("sku").agg(F.max("id").alias("product_id"), F.min("id").alias("_first")))
+
 
-    ``position`` counts the distinct SKUs that appear before this one in id
-    order.
+def build_catalogue(products: DataFrame) -> DataFrame:
+    """SKU to product id with ``position``: the number of distinct SKUs that
+    appear before this one in id order.
     """
-    sku = strip("sku")
-    per_sku = (products.select(sku.alias("sku"), "id").filter(F.col("sku").isNotNull() & (F.col("sku") != ""))
-               .groupBy("sku").agg(F.max("id").alias("product_id"), F.min("id").alias("_first")))
-    ranked = global_position(per_sku, [F.col("_first")], "_pos")
+    ranked = global_position(catalogue_skus(products), [F.col("_first")], "_pos")
     return ranked.select("sku", "product_id", (F.col("_pos") - 1).cast("int").alias("position"))
 
 

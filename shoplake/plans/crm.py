@@ -16,7 +16,7 @@ def _catalogue(spark: SparkSession, base: str) -> DataFrame:
 
 def classified_catalogue(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue SKUs with category, family, CRM field and discount flag."""
-    return cat.classify(_catalogue(spark, base))
+    return cat.classify(cat.catalogue_skus(read_table(spark, base, "shop_products")))
 
 
 def build_catalogue(spark: SparkSession, base: str) -> DataFrame:
@@ -31,7 +31,7 @@ def classify_products(spark: SparkSession, base: str) -> DataFrame:
 
 def base_product(spark: SparkSession, base: str) -> DataFrame:
     """Base product name per catalogue SKU."""
-    return cat.base_products(_catalogue(spark, base))
+    return cat.base_products(cat.catalogue_skus(read_table(spark, base, "shop_products")))
 
 
 def _requests(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _paths(spark: SparkSession, work: str | None, name: str) -> str:
 def contact_product_totals(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Running CRM product counters per (contact, field) from the order webhook stream."""
     work = _paths(spark, work, "product-totals")
-    classified = cat.classify(cat.build_catalogue(read_table(spark, base, "shop_products")))
+    classified = cat.classify(cat.catalogue_skus(read_table(spark, base, "shop_products")))
     return st.run_product_totals(spark, table_path(base, "webhook_requests"), read_table(spark, base, "crm_contacts"),
                                  classified, f"{work}/totals", f"{work}/outbox", f"{work}/_checkpoint")
 
@@ -48,7 +48,7 @@ def webhook_outbox(spark: SparkSession, base: str, work: str | None = None) -> D
     """Every outbound CRM, shop and audience action of the webhook stream, as outbox rows."""
     work = _paths(spark, work, "webhook-outbox")
     products = read_table(spark, base, "shop_products")
-    classified = cat.classify(cat.build_catalogue(products))
+    classified = cat.classify(cat.catalogue_skus(products))
     return st.run_outbox(spark, table_path(base, "webhook_requests"), read_table(spark, base, "crm_contacts"),
                          classified, read_documents(spark, base, "shop_customers"), products,
                          f"{work}/outbox", f"{work}/_checkpoint")
