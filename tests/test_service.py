@@ -8,7 +8,7 @@ import pytest
 
 from shoplake.plans import service, warehouse
 from tests import brute
-from tests.test_functions import reference_split
+from tests.test_functions import plain_split
 from tests.test_invoicing import latest
 
 
@@ -78,7 +78,7 @@ def test_apply_subscription_changes(spark, folder, tmp_folder):
 
 def test_split_addresses(spark, folder):
     orders = latest(brute.rows(folder, "shop_orders"))
-    want = {i: reference_split((o["shipping"] or {}).get("address_1")) for i, o in orders.items()}
+    want = {i: plain_split((o["shipping"] or {}).get("address_1")) for i, o in orders.items()}
     got = {r.order_id: (r.street, r.house_number, r.addition) for r in service.split_addresses(spark, folder).collect()}
     assert got == want
 
