@@ -21,6 +21,7 @@ from shoplake.sources.tables import broadcast_if_small
 
 JSON = "application/json"
 FORM = "application/x-www-form-urlencoded"
+# Default shared secret of the sample deliveries (a demo value); pass the real one.
 SECRET = "demo-webhook-secret-2024"
 
 PRODUCT_FIELDS = "crm/product-fields"

@@ -99,6 +99,7 @@ def test_delivery_log_with_signature_check(spark, data_dir):
                           read_table(spark, folder, "shop_products"), verify=True)
     got = {r.request_id: (r.status, r.status_code) for r in log.collect()}
     for r in brute.rows(folder, "webhook_requests"):
+        # Made-up demo secret the sample deliveries are signed with, not a real credential.
         mac = base64.b64encode(hmac.new(b"demo-webhook-secret-2024", bytes(r["body"]), hashlib.sha256).digest())
         status, code = got[r["request_id"]]
         if brute.decode(r) is None:

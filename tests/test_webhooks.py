@@ -105,6 +105,7 @@ def test_counter_batch_form(spark, folder):
 
 
 def test_verify_signatures(spark, folder):
+    # The sample deliveries are signed with a made-up demo secret, not a real credential.
     want = {}
     for r in brute.rows(folder, "webhook_requests"):
         mac = hmac.new(b"demo-webhook-secret-2024", bytes(r["body"]), hashlib.sha256).digest()
