@@ -35,8 +35,11 @@ def read_requests(spark: SparkSession, path: str, max_files: int = 1000,
     time, keeping the state bounded by the watermark.
     """
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files)
-    folder, _, name = path.rpartition("/")
-    if name.endswith(".parquet") and folder:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        folder, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
         path = folder
     stream = reader.parquet(path)

@@ -120,3 +120,13 @@ def test_stream_drops_redeliveries(spark, data_dir, tmp_folder):
     assert out.count() == out.select("delivery_id").distinct().count()
     assert out.select("delivery_id").distinct().count() == \
         read_table(spark, folder, "webhook_requests").select("delivery_id").distinct().count()
+
+
+def test_requests_from_a_folder_of_parts(spark, data_dir, tmp_folder):
+    folder = os.path.join(data_dir, "sf0.001")
+    landing = f"{tmp_folder}/webhook_requests.parquet"
+    read_table(spark, folder, "webhook_requests").repartition(3).write.parquet(landing)
+    q = (st.read_requests(spark, landing).writeStream.format("parquet").option("path", f"{tmp_folder}/out")
+         .option("checkpointLocation", f"{tmp_folder}/cp").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(f"{tmp_folder}/out").count() == read_table(spark, folder, "webhook_requests").count()
