@@ -376,3 +376,18 @@ SELECT ev.request_id, ev.email, ev.first_name, coalesce(cust.customer_id, 0) AS
 FROM ev LEFT JOIN cust ON cust.e = lower(ev.email)
 WHERE coalesce(ev.email, '') <> '' AND ev.product_id IN (SELECT id FROM shop_products)
 """
+
+
+def _hmac_sql(secret: str, message: str) -> str:
+    """DuckDB: base64 HMAC-SHA256 built from SHA-256 with the inner and outer key pads (RFC 2104)."""
+    key = secret.encode("utf-8").ljust(64, b"\0")
+    inner = bytes(b ^ 0x36 for b in key).hex()
+    outer = bytes(b ^ 0x5C for b in key).hex()
+    return (f"to_base64(unhex(sha256(unhex('{outer}') || "
+            f"unhex(sha256(unhex('{inner}') || {message})))))")
+
+
+VERIFY_SIGNATURES_SQL = f"""
+SELECT request_id, coalesce(signature = {_hmac_sql(wh.SECRET, 'body')}, false) AS signature_ok
+FROM webhook_requests
+"""
