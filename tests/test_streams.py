@@ -130,3 +130,16 @@ def test_requests_from_a_folder_of_parts(spark, data_dir, tmp_folder):
          .option("checkpointLocation", f"{tmp_folder}/cp").trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.read.parquet(f"{tmp_folder}/out").count() == read_table(spark, folder, "webhook_requests").count()
+
+
+def test_outbox_actions_match_handlers(spark, data_dir, tmp_folder):
+    from shoplake.plans import crm
+    folder = os.path.join(data_dir, "odd")
+    out = streams.webhook_outbox(spark, folder, tmp_folder)
+    counts = {(r.channel, r.action): r["count"] for r in out.groupBy("channel", "action").count().collect()}
+    assert counts.get(("shop", "create_order"), 0) == crm.complimentary_orders(spark, folder).count()
+    assert counts.get(("ads", "add_to_audience"), 0) == crm.audience_hashes(spark, folder).count()
+    shifts = crm.payment_date_shift(spark, folder).filter("action = 'shift'").count()
+    assert counts.get(("shop", "update_next_payment"), 0) == shifts
+    assert counts.get(("crm", "add_to_field"), 0) == crm.product_field_deltas(spark, folder).count()
+    assert counts.get(("crm", "add_tags"), 0) == crm.basket_tags(spark, folder).count()
