@@ -208,3 +208,32 @@ def test_stock_daily_changes(spark, folder):
     got = {(r.Warehouse, r.Sku, r.StockDate): (r.StockAll, r.ChangeAll, r.ChangeAvailable)
            for r in wplan.stock_daily_changes(spark, folder).collect()}
     assert got == want
+
+
+def test_kpi_snapshot(spark, folder, tmp_folder):
+    from decimal import Decimal, InvalidOperation
+
+    def money(v):
+        try:
+            return Decimal((v or "").strip()).quantize(Decimal("0.01"))
+        except InvalidOperation:
+            return Decimal(0)
+
+    weeks = {"day": 1 / 7, "week": 1.0, "month": 52 / 12, "year": 52.0}
+    active = [s for s in latest(brute.rows(folder, "shop_subscriptions")).values() if s["status"] == "active"]
+    qty = [sum((li["quantity"] or 0) for li in s["line_items"] or []) for s in active]
+    totals = [sum(money(li["total"]) for li in s["line_items"] or []) for s in active]
+    freq = [to_int(s["billing_interval"]) * weeks[s["billing_period"]] for s in active
+            if to_int(s["billing_interval"]) is not None and s["billing_period"] in weeks]
+    products = sum(qty)
+    want = [float(products), sum(qty) / len(qty) if qty else 0.0, float(sum(totals)),
+            float(sum(money(s["total"]) for s in active) / len(active)) if active else 0.0,
+            float(sum(totals) / products) if products else 0.0,
+            float(sum(money(s["shipping_total"]) for s in active) / products) if products else 0.0,
+            sum(freq) / len(freq) if freq else 0.0]
+    row = service.kpi_snapshot(spark, folder, outbox=tmp_folder + "/o").first()
+    got = [row.total_subscription_products, row.avg_subscription_quantity, row.product_total,
+           row.avg_subscription_value, row.avg_product_value, row.avg_shipping_paid_per_product,
+           row.avg_week_frequency]
+    assert got == pytest.approx(want, rel=1e-6)
+    assert str(row.snapshot_date) == "2025-01-01"
