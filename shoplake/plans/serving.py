@@ -234,7 +234,7 @@ FROM p WHERE position BETWEEN 1 AND 20
 
 EMAIL_SUGGESTIONS_SQL = f"""
 WITH {_latest('shop_subscriptions', 's')}
-SELECT DISTINCT {_e('billing.email')} AS email FROM shop_subscriptions
+SELECT DISTINCT {_e('billing.email')} AS email FROM s
 WHERE starts_with({_e('billing.email')}, 'an') ORDER BY email LIMIT 10
 """
 
