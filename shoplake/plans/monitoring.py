@@ -82,6 +82,11 @@ def latest_webhook_checks(spark: SparkSession, base: str, k: int = 50) -> DataFr
     return mon.latest_checks(_checks(spark, base), k)
 
 
+def host_health_series(spark: SparkSession, base: str, hostname: str | None = None) -> DataFrame:
+    """Classified probe samples, newest first, of one host or of all hosts."""
+    return mon.health_series(_samples(spark, base), hostname)
+
+
 def health_digest(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """One daily report row: open alerts, reactivation needs, critical samples and whether to notify."""
     checks, samples = _checks(spark, base), _samples(spark, base)
@@ -211,3 +216,9 @@ SELECT CAST(t.as_of AS DATE) AS report_date, a.n + wa.n AS open_alerts, re.n AS
        cr.n AS critical_events, (a.n + wa.n > 0 OR re.n > 0 OR cr.n > 0) AS notify
 FROM t, a, wa, re, cr
 """
+
+HOST_HEALTH_SERIES_SQL = f"""
+SELECT h.sample_id, s.sampled_at, s.hostname, s.monitor_type, h.status, s.cpu_pct, s.mem_pct, s.response_ms
+FROM ({CLASSIFY_HEALTH_SQL}) h JOIN host_samples s ON s.sample_id = h.sample_id
+ORDER BY s.sampled_at DESC, h.sample_id DESC
+"""
