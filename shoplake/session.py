@@ -1,12 +1,11 @@
-"""Spark session settings and the shared checkpoint folder."""
+"""Spark session settings and the shared folder for intermediate tables."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,25 +34,19 @@ def build_session(app_name: str = "shoplake", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _configured_dir(spark: SparkSession) -> str | None:
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
-        spark.conf.get("spark.checkpoint.dir", None)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    The folder must be on storage every executor sees (HDFS, object store). It
-    is read from the session; a session without one must be given one with
-    ``ensure_checkpoint_dir``.
+    It is the one in ``spark.checkpoint.dir``, or the one that the session was
+    given by ``setCheckpointDir``. Without either it is a folder in the
+    warehouse, which the driver and all executors share as well.
     """
-    root = _configured_dir(spark) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session: its own disk is the shared storage.
-        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="shoplake-"))
-    raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or \
+        os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -61,13 +54,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; only when none is set, ``fallback``."""
-    root = _configured_dir(spark)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs no earlier step.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -4,7 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from shoplake.session import ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -12,10 +11,10 @@ def spark():
     s = (SparkSession.builder.master("local[4]").appName("shoplake-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shoplake-test-"))
          .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="shoplake-test-"))
     yield s
     s.stop()
 
