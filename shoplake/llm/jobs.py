@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe_tree, packing, secret_scan, token_counts, toxicity
+from shoplake.llm import bpe_tree, embedding_dedup, minhash, packing, pivot_index, secret_scan, substrings, token_counts, toxicity
 from shoplake.llm.vocabulary import Vocabulary, read_vocabulary
 from shoplake.session import store
 from shoplake.sources.tables import read_table
@@ -72,3 +72,24 @@ def document_secrets(spark: SparkSession, base: str, tokenizers: str | None = No
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secret_scan.written(known), 256).alias("base_sha256"),
                         secret_scan.written(F.col("spans")).alias("spans"), count("random"))
+
+
+def vector_neighbours(spark: SparkSession, base: str, k: int = 20, every: int = 20) -> DataFrame:
+    """The ``k`` nearest vectors of every embedding whose id is divisible by ``every``."""
+    return pivot_index.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % every == 0, k)
+
+
+def vector_duplicates(spark: SparkSession, base: str, least: float = 0.93) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of ``least`` or more; one of each group is kept."""
+    return embedding_dedup.near_duplicates(read_table(spark, base, "embeddings"), least)
+
+
+def similar_documents(spark: SparkSession, base: str, size: int = 2, percent: int = 80) -> DataFrame:
+    """Groups of near-duplicate documents by their ``size``-word shingles; one of each group is kept."""
+    return minhash.near_duplicates(read_table(spark, base, "documents"), size, percent)
+
+
+def documents_without_repeats(spark: SparkSession, base: str, size: int = 35) -> DataFrame:
+    """Words of every document, how many lie in repeated passages, and a digest of the rest."""
+    left = substrings.remove_repeats(read_table(spark, base, "documents"), size)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from shoplake.llm.words import slices
 
 
-def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list[pa.Array]]], schema: str,
-              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def map_texts(docs: DataFrame, make: Callable[[], Callable[..., list[pa.Array]]], schema: str,
+              id_col: str = "doc_id", text_col: str = "text", extra: str | None = None) -> DataFrame:
     """One output row per input row: the id as ``doc_id``, then ``schema``'s columns.
 
     ``make`` runs once per task and returns the function applied to each slice
-    of texts (whole texts; a null text comes as an empty one). Other columns of
-    ``docs`` are not read.
+    of texts (whole texts; a null text comes as an empty one), and to the same
+    slice of the column ``extra`` if one is named. Other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     names = ["doc_id", *(part.split()[0] for part in schema.split(", "))]
@@ -26,10 +26,10 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list[pa.A
         work = make()
         for batch in batches:
             for lo, texts in slices(batch.column(1)):
-                ids = batch.column(0).slice(lo, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, *work(texts)], names)
+                ids, *more = (column.slice(lo, len(texts)) for column in (batch.column(0), *batch.columns[2:]))
+                yield pa.RecordBatch.from_arrays([ids, *work(texts, *more)], names)
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *[extra] * bool(extra)) \
         .mapInArrow(run, f"doc_id {kind}, {schema}")
 
 
