@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe_tree, embedding_dedup, minhash, packing, pivot_index, secret_scan, substrings, token_counts, toxicity
+from shoplake.llm import (bpe_tree, embedding_dedup, language_model, minhash, packing, pivot_index, secret_scan, substrings,
+                          token_counts, toxicity)
 from shoplake.llm.vocabulary import Vocabulary, read_vocabulary
 from shoplake.session import store
 from shoplake.sources.tables import read_table
@@ -93,3 +94,13 @@ def documents_without_repeats(spark: SparkSession, base: str, size: int = 35) ->
     """Words of every document, how many lie in repeated passages, and a digest of the rest."""
     left = substrings.remove_repeats(read_table(spark, base, "documents"), size)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a language model of the documents outside the held-out fifth."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
+    model, counts = language_model.fit(docs.filter(~held_out))
+    return language_model.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.texts import map_texts
+from shoplake.llm.texts import map_texts, with_row
 from shoplake.llm.vocabulary import Vocabulary, encoding
 
 KINDS = ("assign", "access", "hex", "random")
@@ -55,10 +55,11 @@ def random_spans(text: str, encode, ratio: float, known: list[Span]) -> list[Spa
 
 
 def find_secrets(docs: DataFrame, vocabulary: Vocabulary, ratio: float = 2.2, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", keep_row: bool = False) -> DataFrame:
     """doc_id and spans: array of (kind, start, end) by start, then kind.
 
     Positions are code points, the end exclusive. A null or empty text has none.
+    ``keep_row`` adds the input row as ``row``.
     """
     plain = Vocabulary(vocabulary.ranks)
 
@@ -75,7 +76,10 @@ def find_secrets(docs: DataFrame, vocabulary: Vocabulary, ratio: float = 2.2, id
 
         return work
 
-    return map_texts(docs, make, "spans array<struct<kind:string,start:bigint,end:bigint>>", id_col, text_col)
+    if keep_row:
+        docs, id_col, text_col = with_row(docs, id_col, text_col), "doc_id", "text"
+    return map_texts(docs, make, "spans array<struct<kind:string,start:bigint,end:bigint>>", id_col, text_col,
+                     keep="row" if keep_row else None)
 
 
 def written(spans: Column) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.texts import map_texts
+from shoplake.llm.texts import map_texts, with_row
 from shoplake.llm.words import Words, mix, range_hashes, split_words, text_bytes, windows
 from shoplake.session import store
 
@@ -102,13 +102,15 @@ def _among(values: np.ndarray, wanted: pa.Array) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text_col: str = "text",
+                   keep_row: bool = False) -> DataFrame:
     """Remove every word that a repeated window of ``size`` words covers.
 
     A window repeats if its word sequence also starts elsewhere, in the same or
     another text; all its places lose it. Returns one row per input row: doc_id,
     n_words, n_removed and text (kept words joined by single spaces). A null or
-    blank text has no words. Windows are told apart by 64-bit hashes.
+    blank text has no words. Windows are told apart by 64-bit hashes. ``keep_row``
+    adds the input row as ``row``.
     """
     if size < 2 ** (ROUNDS + 1) + 2 ** ROUNDS - 2:
         raise ValueError("a window must be long enough to hold a whole symbol in all its places")
@@ -141,8 +143,10 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
     named = store(map_texts(texts, lambda: name, f"names {lists}"), "names")
     suspects = texts.join(repeated(named, "names").withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"))
     found = store(map_texts(suspects, lambda: candidates, f"windows {lists}", extra="names"), "windows")
-    marked = texts.join(repeated(found, "windows").withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"), "left")
-    return map_texts(marked, lambda: cut, "n_words bigint, n_removed bigint, text string", extra="windows")
+    whole = with_row(docs, id_col, text_col) if keep_row else texts
+    marked = whole.join(repeated(found, "windows").withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"), "left")
+    return map_texts(marked, lambda: cut, "n_words bigint, n_removed bigint, text string", extra="windows",
+                     keep="row" if keep_row else None)
 
 
 def kept_text(texts: pa.Array, words: Words, keep: np.ndarray) -> pa.Array:

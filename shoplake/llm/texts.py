@@ -7,30 +7,39 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shoplake.llm.words import slices
 
 
-def map_texts(docs: DataFrame, make: Callable[[], Callable[..., list[pa.Array]]], schema: str,
-              id_col: str = "doc_id", text_col: str = "text", extra: str | None = None) -> DataFrame:
+def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, text and the whole input row as the struct ``row``, so that no column names clash."""
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+
+
+def map_texts(docs: DataFrame, make: Callable[[], Callable[..., list[pa.Array]]], schema: str, id_col: str = "doc_id",
+              text_col: str = "text", extra: str | None = None, keep: str | None = None) -> DataFrame:
     """One output row per input row: the id as ``doc_id``, then ``schema``'s columns.
 
     ``make`` runs once per task and returns the function applied to each slice
     of texts (whole texts; a null text comes as an empty one), and to the same
-    slice of the column ``extra`` if one is named. Other columns are not read.
+    slice of the column ``extra`` if one is named. The column ``keep`` passes to
+    the result as it is. Other columns are not read.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    names = ["doc_id", *(part.split()[0] for part in schema.split(", "))]
+    own = StructType([StructField("doc_id", docs.schema[id_col].dataType), *StructType.fromDDL(schema)])
+    if keep:
+        own = own.add(keep, docs.schema[keep].dataType)
+    names, given = own.names, bool(extra)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
             for lo, texts in slices(batch.column(1)):
-                ids, *more = (column.slice(lo, len(texts)) for column in (batch.column(0), *batch.columns[2:]))
-                yield pa.RecordBatch.from_arrays([ids, *work(texts, *more)], names)
+                ids, _, *more = (column.slice(lo, len(texts)) for column in batch.columns)
+                yield pa.RecordBatch.from_arrays([ids, *work(texts, *more[:given]), *more[given:]], names)
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *[extra] * bool(extra)) \
-        .mapInArrow(run, f"doc_id {kind}, {schema}")
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                       *[column for column in (extra, keep) if column]).mapInArrow(run, own)
 
 
 def ragged(parts: list, value_type: pa.DataType) -> pa.Array:

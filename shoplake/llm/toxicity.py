@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.texts import map_texts
+from shoplake.llm.texts import map_texts, with_row
 from shoplake.llm.words import split_words, text_bytes
 
 _BYTES = np.arange(256)
@@ -123,12 +123,12 @@ def _look_up(words: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def score(docs: DataFrame, model: Model, offending: float = 0.5, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+          text_col: str = "text", keep_row: bool = False) -> DataFrame:
     """doc_id, score (0 to 1) and the sentences that score ``offending`` or more.
 
     ``sentences`` holds (position, score) by position; the sentence at position n
     follows the text's n-th stop (one of . ! ? or a line break). A null or empty
-    text scores as one empty sentence.
+    text scores as one empty sentence. ``keep_row`` adds the input row as ``row``.
     """
     def work(texts: pa.Array) -> list[pa.Array]:
         text, sentence, word, _ = sentence_words(texts)
@@ -146,5 +146,7 @@ def score(docs: DataFrame, model: Model, offending: float = 0.5, id_col: str = "
         ends = pa.array(np.searchsorted(text[first][worst], np.arange(len(texts) + 1)), pa.int32())
         return [pa.array(-np.expm1(-clean)), pa.ListArray.from_arrays(ends, found)]
 
+    if keep_row:
+        docs, id_col, text_col = with_row(docs, id_col, text_col), "doc_id", "text"
     return map_texts(docs, lambda: work, "score double, sentences array<struct<position:bigint,score:double>>",
-                     id_col, text_col)
+                     id_col, text_col, keep="row" if keep_row else None)
