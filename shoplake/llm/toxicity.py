@@ -89,8 +89,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, steps: int =
         return Model(np.zeros(0, np.uint64), np.zeros(0), -8.0)
     toxic = rows["label"].to_numpy()
     doc = np.repeat(np.arange(len(rows)), rows["words"].map(len))
-    word = np.concatenate(rows["words"].to_list()).astype(np.int64).view(np.uint64)
-    sentence = np.concatenate(rows["sentences"].to_list()).astype(np.int64)
+    # Without the type, one empty text would turn all hashes into inexact floats.
+    word, sentence = (np.concatenate([np.asarray(part, np.int64) for part in rows[column]]) for column in ("words", "sentences"))
+    word = word.view(np.uint64)
     words = choose_words(doc, word, toxic)
     # A sentence without a chosen word has the score of the bias; it needs no row of its own.
     place, known = _look_up(words, word)
