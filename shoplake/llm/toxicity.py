@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,15 +64,14 @@ def choose_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray, least: fl
     ``least`` is the difference in standard errors; words that chance alone could
     bring to one side would only teach label noise.
     """
-    pairs = np.unique(np.stack([word.view(np.uint64), doc.astype(np.uint64)]), axis=1)
-    words, start = np.unique(pairs[0], return_index=True)
-    seen = np.diff(np.append(start, pairs.shape[1]))
-    hits = np.add.reduceat(toxic[pairs[1].astype(np.int64)], start) if len(start) else np.zeros(0)
+    words, place = np.unique(word, return_inverse=True)
+    place, doc = np.divmod(np.unique(place * len(toxic) + doc), len(toxic))
+    seen, hits = np.bincount(place, minlength=len(words)), np.bincount(place, toxic[doc], len(words))
     rate = toxic.mean()
     return words[np.abs(hits - seen * rate) >= least * np.sqrt(seen * rate * (1 - rate) + 1)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, steps: int = 300, rate: float = 0.1,
+def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000, steps: int = 300, rate: float = 0.1,
         decay: float = 1e-4, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Fit the noisy-or model to at most ``max_docs`` labelled documents.
 
@@ -84,13 +84,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, steps: int =
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \
         .join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    rows = features(picked).join(F.broadcast(chosen), "doc_id").toPandas()
-    if rows.empty:
+    rows = features(picked).join(F.broadcast(chosen), "doc_id").toArrow()
+    if not rows.num_rows:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -8.0)
     toxic = rows["label"].to_numpy()
-    doc = np.repeat(np.arange(len(rows)), rows["words"].map(len))
-    # Without the type, one empty text would turn all hashes into inexact floats.
-    word, sentence = (np.concatenate([np.asarray(part, np.int64) for part in rows[column]]) for column in ("words", "sentences"))
+    doc = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["words"]).to_numpy())
+    word, sentence = (pc.list_flatten(rows[column]).to_numpy() for column in ("words", "sentences"))
     word = word.view(np.uint64)
     words = choose_words(doc, word, toxic)
     # A sentence without a chosen word has the score of the bias; it needs no row of its own.
