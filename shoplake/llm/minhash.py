@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     pairs = members.join(centres, "key").select(F.col("set_id").alias("a"), "b").filter("a <> b").distinct()
     links = store(confirmed(pairs, sets, percent), "links")
     sketches = linkable.select("set_id", "sketch").join(members.select("set_id").distinct(), "set_id", "left_semi")
-    links = links.union(confirmed(apart(members, links, sketches.dropDuplicates(["set_id"]), percent), sets, percent))
+    links = links.union(apart(members, links, sketches.dropDuplicates(["set_id"]), sets, percent))
     groups = distinct.select("set_id", "first_id").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -159,46 +159,79 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def apart(members: DataFrame, links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Likely links (a, b) between texts that share a band but are in different components.
+def deal(hosts: DataFrame, guests: DataFrame, key: str) -> DataFrame:
+    """Rows of both sides in blocks, so that all hosts and guests of a key meet and no task holds many.
 
-    In each band, the texts outside its largest component meet all others. A pair
-    goes on if its sketches agree in no fewer bins than six standard deviations
-    below what the threshold predicts, so true links do not get lost here.
+    Keys with few rows share a ``bundle``; a large key is cut to blocks of hosts
+    by blocks of guests.
+    """
+    def blocks(name: str) -> Column:
+        return F.ceil(F.count("*") / BLOCK).cast("int").alias(name)
+
+    counts = hosts.groupBy(key).agg(blocks("blocks")).join(guests.groupBy(key).agg(blocks("visits")), key)
+    bundles = F.lit(1 + hosts.count() // BLOCK)
+
+    def side(rows: DataFrame, guest: bool) -> DataFrame:
+        own, other = ("visit", "block") if guest else ("block", "visit")
+        return rows.join(counts, key).withColumn(own, F.pmod(F.xxhash64("set_id"), f"{own}s").cast("int")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))) \
+            .select(*hosts.columns, F.lit(guest).alias("guest"), F.pmod(F.xxhash64(key), bundles).alias("bundle"), "block", "visit")
+
+    return side(hosts, False).union(side(guests.select(*hosts.columns), True))
+
+
+def apart(members: DataFrame, links: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of texts which share a band but are not connected yet.
+
+    In each band, the texts outside its largest component meet all others. A text
+    that agrees with another in no fewer bins than six standard deviations below
+    what the threshold predicts is then compared in full with that text's whole
+    component, and its first link there is returned.
     """
     found = components(links).withColumnRenamed("node", "set_id")
     placed = members.select("key", "set_id").join(found, "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"),
-                                     F.sum("n").alias("all"), F.max("n").alias("most")).filter("parts > 1")
+    mixed = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")) \
+        .filter("parts > 1")
     rest = store(placed.join(mixed, "key").join(sketches, "set_id"), "apart")
-    bundles = 1 + rest.count() // BLOCK
-    # Small bands share a task, large ones are dealt to blocks on either side.
-    dealt = rest.select(
-        "key", "set_id", "component", "sketch", (F.col("component") != F.col("main")).alias("guest"),
-        F.pmod(F.xxhash64("key"), F.lit(bundles)).alias("bundle"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
-        F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("visits"), F.xxhash64("set_id").alias("h"))
-    hosts = dealt.withColumn("block", F.pmod("h", "blocks").cast("int")).withColumn("guest", F.lit(False)) \
-        .withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)))
-    guests = dealt.filter("guest").withColumn("visit", F.pmod("h", "visits").cast("int")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rest.select("key", "set_id", "component", "sketch")
     share = percent / 100
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = []
+    def resemble(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = set()
         for _, band in rows.groupby("key", sort=False):
-            guest = band["guest"].to_numpy()
-            ids, component = band["set_id"].to_numpy(), band["component"].to_numpy()
+            guest, ids, component = (band[name].to_numpy() for name in ("guest", "set_id", "component"))
             sketch = np.frombuffer(b"".join(band["sketch"]), np.uint8).reshape(len(band), -1)
             bins = sketch.shape[1]
             least = share * bins - 6 * math.sqrt(bins * share * (1 - share))
-            held, held_ids, held_component = sketch[~guest], ids[~guest], component[~guest]
+            held, held_component = sketch[~guest], component[~guest]
             for one in np.flatnonzero(guest):
-                near = np.flatnonzero(np.count_nonzero(held == sketch[one], axis=1) >= least)
-                pairs += [(ids[one], held_ids[i]) for i in near if held_component[i] != component[one]]
-        return pd.DataFrame(pairs, columns=["a", "b"])
+                near = np.count_nonzero(held == sketch[one], axis=1) >= least
+                pairs |= {(ids[one], other) for other in set(held_component[near]) if other != component[one]}
+        return pd.DataFrame(list(pairs), columns=["set_id", "component"])
+
+    place = ["bundle", "block", "visit"]
+    likely = store(deal(rows, rows.join(rest.filter("component <> main").select("key", "set_id"), ["key", "set_id"]), "key")
+                   .groupBy(*place).applyInPandas(resemble, "set_id binary, component binary").distinct(), "likely")
+    whole = placed.select("set_id", "component").distinct().join(likely.select("component").distinct(), "component")
+    hosts, guests = (side.select("component", "set_id").join(sets, "set_id") for side in (whole, likely))
 
-    shape = ["key", "set_id", "component", "sketch", "guest", "bundle", "block", "visit"]
-    both = hosts.select(*shape).union(guests.select(*shape))
-    return both.groupBy("bundle", "block", "visit").applyInPandas(compare, "a binary, b binary").distinct()
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, part in rows.groupby("component", sort=False):
+            guest, ids = part["guest"].to_numpy(), part["set_id"].to_numpy()
+            size = part["shingles"].map(len).to_numpy()
+            held = part["shingles"][~guest]
+            if not len(held):
+                continue
+            flat, start = np.concatenate(held.to_list()), np.cumsum(size[~guest]) - size[~guest]
+            for one in np.flatnonzero(guest):
+                own = np.sort(part["shingles"].iloc[one])
+                at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
+                shared = np.add.reduceat((own[at] == flat).astype(np.int64), start)
+                linked = np.flatnonzero(100 * shared >= percent * (size[one] + size[~guest] - shared))
+                found += [(ids[one], ids[~guest][i]) for i in linked[:1]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return deal(hosts, guests, "component").groupBy(*place).applyInPandas(compare, "a binary, b binary")
