@@ -70,16 +70,17 @@ def passage_names(words: Words, size: int, rounds: int = ROUNDS) -> tuple[np.nda
     return first, names[place], place
 
 
-def repeated(rows: DataFrame, column: str) -> DataFrame:
-    """Per document the values of an array column that occur twice or more in the table.
+def singles(rows: DataFrame, column: str) -> DataFrame:
+    """Per document the values of an array column that stand in one place of the whole table.
 
     ``rows`` has doc_id, the values and ``once``, as long: whether the document has
-    the value in one place only.
+    the value in one place only. A value's only document comes with its count, so
+    neither a common value nor its documents ever meet in one task.
     """
-    each = rows.select("doc_id", F.explode(F.arrays_zip(F.col(column).alias("value"), F.col("once").alias("once"))).alias("v")) \
-        .select("doc_id", "v.value", "v.once")
-    seen = each.groupBy("value").agg(F.sum(F.when(F.col("once"), 1).otherwise(2)).alias("n")).filter("n > 1")
-    return each.join(seen, "value").groupBy("doc_id").agg(F.collect_list("value").alias(column))
+    pair = F.explode(F.arrays_zip(F.col(column).alias("value"), F.col("once").alias("once"))).alias("v")
+    return rows.select("doc_id", pair).groupBy("v.value") \
+        .agg(F.sum(F.when(F.col("v.once"), 1).otherwise(2)).alias("n"), F.first("doc_id").alias("_id")).filter("n = 1") \
+        .groupBy("_id").agg(F.collect_list("value").alias(column))
 
 
 def _grouped(text: np.ndarray, value: np.ndarray, place: np.ndarray, texts: int) -> list[pa.Array]:
@@ -121,17 +122,17 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
         first, names, place = passage_names(words, size)
         return _grouped(words.text[first], names, place, len(part))
 
-    def candidates(part: pa.Array, shared: pa.Array) -> list[pa.Array]:
+    def candidates(part: pa.Array, single: pa.Array) -> list[pa.Array]:
         words = split_words(part)
         first, names, _ = passage_names(words, size)
-        near = _among(names, shared)
+        near = ~_among(names, single)
         hashes = windows(words, size)[1]
         return _grouped(words.text[first][near], hashes[near], first[near], len(part))
 
-    def cut(part: pa.Array, again: pa.Array) -> list[pa.Array]:
+    def cut(part: pa.Array, single: pa.Array, alone: pa.Array) -> list[pa.Array]:
         words = split_words(part)
-        first, hashes = windows(words, size)
-        hit = first[_among(hashes, again)]
+        first, names, _ = passage_names(words, size)
+        hit = first[~_among(names, single) & ~_among(windows(words, size)[1], alone)]
         cover = np.zeros(len(words.hash) + 1, np.int64)
         np.add.at(cover, hit, 1)
         np.add.at(cover, hit + size, -1)
@@ -140,12 +141,12 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
                 pa.array(np.bincount(words.text[gone], minlength=len(part)), pa.int64()), kept_text(part, words, ~gone)]
 
     lists = "array<bigint>, once array<boolean>"
-    named = store(map_texts(texts, lambda: name, f"names {lists}"), "names")
-    suspects = texts.join(repeated(named, "names").withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"))
-    found = store(map_texts(suspects, lambda: candidates, f"windows {lists}", extra="names"), "windows")
+    named = store(singles(map_texts(texts, lambda: name, f"names {lists}"), "names"), "names")
+    suspects = texts.join(named, F.expr("doc_id <=> _id"), "left").drop("_id")
+    alone = singles(map_texts(suspects, lambda: candidates, f"windows {lists}", extra=("names",)), "windows")
     whole = with_row(docs, id_col, text_col) if keep_row else texts
-    marked = whole.join(repeated(found, "windows").withColumnRenamed("doc_id", "_id"), F.expr("doc_id <=> _id"), "left")
-    return map_texts(marked, lambda: cut, "n_words bigint, n_removed bigint, text string", extra="windows",
+    marked = whole.join(named, F.expr("doc_id <=> _id"), "left").drop("_id").join(alone, F.expr("doc_id <=> _id"), "left")
+    return map_texts(marked, lambda: cut, "n_words bigint, n_removed bigint, text string", extra=("names", "windows"),
                      keep="row" if keep_row else None)
 
 

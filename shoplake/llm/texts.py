@@ -18,18 +18,18 @@ def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[..., list[pa.Array]]], schema: str, id_col: str = "doc_id",
-              text_col: str = "text", extra: str | None = None, keep: str | None = None) -> DataFrame:
+              text_col: str = "text", extra: tuple[str, ...] = (), keep: str | None = None) -> DataFrame:
     """One output row per input row: the id as ``doc_id``, then ``schema``'s columns.
 
     ``make`` runs once per task and returns the function applied to each slice
     of texts (whole texts; a null text comes as an empty one), and to the same
-    slice of the column ``extra`` if one is named. The column ``keep`` passes to
+    slices of the columns in ``extra``. The column ``keep`` passes to
     the result as it is. Other columns are not read.
     """
     own = StructType([StructField("doc_id", docs.schema[id_col].dataType), *StructType.fromDDL(schema)])
     if keep:
         own = own.add(keep, docs.schema[keep].dataType)
-    names, given = own.names, bool(extra)
+    names, given = own.names, len(extra)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
@@ -39,7 +39,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[..., list[pa.Array]]]
                 yield pa.RecordBatch.from_arrays([ids, *work(texts, *more[:given]), *more[given:]], names)
 
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-                       *[column for column in (extra, keep) if column]).mapInArrow(run, own)
+                       *extra, *[keep] * bool(keep)).mapInArrow(run, own)
 
 
 def ragged(parts: list, value_type: pa.DataType) -> pa.Array:

@@ -14,12 +14,11 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BLANK = np.isin(np.arange(256), list(BLANKS))
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BASE = 0x9E3779B97F4A7C15 | 1
-_MASK = (1 << 64) - 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
