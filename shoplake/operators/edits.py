@@ -51,7 +51,7 @@ def apply_changes(edits: DataFrame, subs: DataFrame) -> DataFrame:
 
     return e.select(
         "request_id", "subscription_id", "accepted",
-        F.coalesce(last("_st", before)["v"], F.col("s0")).alias("previous_status"),
+        F.when(last("_st", before).isNotNull(), last("_st", before)["v"]).otherwise(F.col("s0")).alias("previous_status"),
         F.when(last("_st", upto).isNotNull(), last("_st", upto)["v"]).otherwise(F.col("s0")).alias("status"),
         F.when(last("_iv", before).isNotNull(), last("_iv", before)["i"]).otherwise(F.col("i0"))
         .alias("previous_interval"),

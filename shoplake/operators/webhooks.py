@@ -67,6 +67,15 @@ def _form_map(text: Column) -> Column:
     return F.when(~bad, F.map_from_entries(last))
 
 
+def _json_object(text: Column) -> Column:
+    """The text as a map if it is exactly one JSON object, else null.
+
+    Inside brackets, anything after the object breaks the array or adds to it.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
 def decode(raw: DataFrame) -> DataFrame:
     """Decode each request body by content type into a payload map.
 
@@ -78,7 +87,7 @@ def decode(raw: DataFrame) -> DataFrame:
     text = F.col("body").cast("string")
     utf8 = F.is_valid_utf8(text)
     parsed = (F.when(~utf8, F.lit(None).cast(PAYLOAD))
-               .when(ct == JSON, F.from_json(text, PAYLOAD))
+               .when(ct == JSON, _json_object(text))
                .when(ct == FORM, _form_map(text)))
     empty = F.coalesce(F.octet_length("body") == 0, F.lit(True))
     reason = (F.when(empty, "empty").when(~ct.isin(JSON, FORM), "content_type")
@@ -178,7 +187,7 @@ def resolve_contacts(raw: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def _units(q: Column) -> Column:
     s = strip(q)
-    return F.coalesce(s.try_cast("bigint"), s.try_cast("double").cast("bigint"))
+    return F.coalesce(s.try_cast("bigint"), s.try_cast("double").try_cast("bigint"))
 
 
 def line_classes(ev: DataFrame, classified: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from shoplake.operators import catalogue as cat
 from shoplake.operators import webhooks as wh
+from shoplake.session import scratch_path, store
+from shoplake.sources.sinks import to_outbox, write_outbox
 from shoplake.sources.tables import read_documents, read_table
 
 
@@ -89,20 +91,29 @@ def subscription_counter_batch(spark: SparkSession, base: str) -> DataFrame:
                               _contacts(spark, base))
 
 
-def payment_date_shift(spark: SparkSession, base: str) -> DataFrame:
-    """Next payment date 7 days earlier for iDEAL and Bancontact subscriptions."""
-    return wh.payment_date_shift(_requests(spark, base))
+def _queued(rows: DataFrame, channel: str, action: str, outbox: str | None) -> DataFrame:
+    """Queue each row for its channel, keyed by its first column, and return the rows."""
+    rows = store(rows, action)
+    write_outbox(to_outbox(rows, channel, F.col(rows.columns[0]), action, rows.columns),
+                 outbox or scratch_path(rows.sparkSession, "outbox"))
+    return rows
+
+
+def payment_date_shift(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """Next payment date 7 days earlier for iDEAL and Bancontact subscriptions, queued for the shop."""
+    return _queued(wh.payment_date_shift(_requests(spark, base)), "shop", "shift_payment_date", outbox)
 
 
-def audience_hashes(spark: SparkSession, base: str) -> DataFrame:
-    """Hashed audience records from customer webhooks."""
-    return wh.audience_hashes(_requests(spark, base))
+def audience_hashes(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """Hashed audience records from customer webhooks, queued for the advertising audience."""
+    return _queued(wh.audience_hashes(_requests(spark, base)), "ads", "add_to_audience", outbox)
 
 
-def complimentary_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Free one-item orders requested by CRM contact events."""
-    return wh.complimentary_orders(_requests(spark, base), read_documents(spark, base, "shop_customers"),
-                                   read_table(spark, base, "shop_products"))
+def complimentary_orders(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
+    """Free one-item orders requested by CRM contact events, queued for the shop."""
+    orders = wh.complimentary_orders(_requests(spark, base), read_documents(spark, base, "shop_customers"),
+                                     read_table(spark, base, "shop_products"))
+    return _queued(orders, "shop", "create_order", outbox)
 
 
 def webhook_dedupe_redeliveries(spark: SparkSession, base: str) -> DataFrame:

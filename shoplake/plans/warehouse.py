@@ -8,6 +8,7 @@ checkpoint root. Each returns the rows it wrote.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,18 +221,27 @@ def warehouse_update_all(spark: SparkSession, base: str, skip: set[str] | None =
                          run_id: str | None = None) -> DataFrame:
     """Run the nine refreshes in order, skipping named tables.
 
-    One run record per finished step is appended to ``_runs``; a rerun with the
-    same ``run_id`` skips finished steps, so a stopped run resumes where it
-    stopped and ends in the same state. Returns (table_name, rows) per step.
+    One run record per finished step is appended to ``_runs``. A call with the
+    arguments of a run that stopped half-way resumes that run; after a finished
+    run it starts a new one and refreshes every table again. ``run_id`` names the
+    run to resume. Returns (table_name, rows) per step.
     """
     folder = _target(spark, target, "warehouse")
-    run_id = run_id or f"{as_of}|{stock_day}|{orders_days_back}"
     skip = set(skip or ())
     log_path = f"{folder}/_runs"
     done = {}
     prev = read_current_log(spark, log_path)
+    job = f"{as_of}|{stock_day}|{orders_days_back}|"
+    wanted = {name for name, _ in STEPS if name not in skip}
     if prev is not None:
-        done = {r["table_name"]: r["rows"] for r in prev.filter(F.col("run_id") == run_id).collect()}
+        last = prev.filter(F.col("run_id").startswith(job)).orderBy(F.col("finished_at").desc()).first()
+        resumed = run_id or (last["run_id"] if last else None)
+        done = {r["table_name"]: r["rows"] for r in prev.filter(F.col("run_id") == resumed).collect()}
+        if run_id is None and wanted <= done.keys():
+            done = {}
+        elif done:
+            run_id = resumed
+    run_id = run_id or job + uuid.uuid4().hex
     pending = [name for name, _ in STEPS if name not in skip and name not in done]
     shared_orders = shared_subs = None
     if set(pending) & {"Orders", "OrderItems", "OrderShipping"}:

@@ -8,7 +8,6 @@ import pytest
 
 from shoplake.plans import service, warehouse
 from tests import brute
-from tests.test_functions import plain_split
 from tests.test_invoicing import latest
 
 
@@ -76,11 +75,15 @@ def test_apply_subscription_changes(spark, folder, tmp_folder):
     assert got == want
 
 
-def test_split_addresses(spark, folder):
-    orders = latest(brute.rows(folder, "shop_orders"))
-    want = {i: plain_split((o["shipping"] or {}).get("address_1")) for i, o in orders.items()}
-    got = {r.order_id: (r.street, r.house_number, r.addition) for r in service.split_addresses(spark, folder).collect()}
-    assert got == want
+def test_split_addresses(spark, tmp_folder):
+    # Made-up orders; the second version of order 1 counts.
+    spark.sql("""SELECT * FROM VALUES
+        (1L, TIMESTAMP_NTZ'2024-01-01', named_struct('address_1', 'Oude Weg 1')),
+        (1L, TIMESTAMP_NTZ'2024-01-02', named_struct('address_1', 'Lange Laan 12-3')),
+        (2L, TIMESTAMP_NTZ'2024-01-01', named_struct('address_1', 'Laan, 12 B')),
+        (3L, TIMESTAMP_NTZ'2024-01-01', null) AS t(id, fetched_at, shipping)""").write.parquet(tmp_folder + "/shop_orders.parquet")
+    got = {r.order_id: (r.street, r.house_number, r.addition) for r in service.split_addresses(spark, tmp_folder).collect()}
+    assert got == {1: ("Lange Laan", "12-3", ""), 2: ("Laan", "12", "B"), 3: ("", "", "")}
 
 
 def test_fulfilment_eligibility(spark, folder):
@@ -237,3 +240,16 @@ def test_kpi_snapshot(spark, folder, tmp_folder):
            row.avg_week_frequency]
     assert got == pytest.approx(want, rel=1e-6)
     assert str(row.snapshot_date) == "2025-01-01"
+
+
+def test_status_before_a_change_to_null(spark):
+    # Made-up subscription and requests: the second request follows one that cleared the status.
+    from shoplake.operators.edits import apply_changes
+    subs = spark.createDataFrame([(1, "active", "1", "month", "", "")],
+                                 "id long, status string, billing_interval string, billing_period string, "
+                                 "next_payment_date_gmt string, end_date_gmt string")
+    edits = spark.createDataFrame([(1, 1, "status", None), (2, 1, "status", "paused")],
+                                  "request_id long, subscription_id long, action string, new_status string") \
+        .selectExpr("*", "request_id AS requested_at", "1 AS billing_interval", "'week' AS billing_period", "'' AS new_date")
+    got = {r.request_id: r.previous_status for r in apply_changes(edits, subs).collect()}
+    assert got == {1: "active", 2: None}

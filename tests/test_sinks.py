@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import merges, warehouse, wide
@@ -65,3 +66,28 @@ def test_update_all_resumes(spark, data_dir, tmp_folder):
     assert first == again and "Stock" not in first and len(first) == 8
     runs = spark.read.parquet(f"{tmp_folder}/_runs")
     assert runs.count() == 8
+
+
+def test_update_all_refreshes_again_after_a_finished_run(spark, data_dir, tmp_folder):
+    skip = {name for name, _ in warehouse.STEPS} - {"Products"}
+    source = read_table(spark, os.path.join(data_dir, "sf0.001"), "shop_products").filter("name <> ''")
+    counts = []
+    for n in (5, 6):
+        source.orderBy("id").limit(n).write.mode("overwrite").parquet(f"{tmp_folder}/in/shop_products.parquet")
+        counts.append(warehouse.warehouse_update_all(spark, f"{tmp_folder}/in", skip=skip, target=f"{tmp_folder}/out").first().rows)
+    assert counts[1] > counts[0]
+
+
+def test_old_table_stays_readable_until_the_swap(spark, tmp_folder, monkeypatch):
+    sinks.replace_table(spark.range(3), tmp_folder)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the swap")
+
+    monkeypatch.setattr(sinks, "_write_text", stop)
+    with pytest.raises(RuntimeError):
+        sinks.replace_table(spark.range(5), tmp_folder)
+    monkeypatch.undo()
+    assert sinks.read_current(spark, tmp_folder).count() == 3
+    sinks.replace_table(spark.range(5), tmp_folder)
+    assert sinks.read_current(spark, tmp_folder).count() == 5

@@ -5,7 +5,9 @@ import hashlib
 import hmac
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplake.operators.webhooks import _units, decode
 from shoplake.plans import crm
 from tests import brute
 
@@ -244,3 +246,22 @@ def test_webhook_facts(spark, folder):
         pid = r.order_id if r.kind == "order" else (r.subscription_id if r.kind == "subscription" else r.customer_id)
         got[r.request_id] = (r.kind, pid, r.billing_email, list(r.product_ids), r.payment_method)
     assert got == want
+
+
+def test_only_one_whole_json_object_is_valid(spark):
+    # Made-up request bodies.
+    bodies = ['{"a":"1"}', ' {"a":1} ', '{"a":"1"} junk', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", "[]", "{}"]
+    raw = spark.createDataFrame([(i, "application/json", bytearray(b.encode())) for i, b in enumerate(bodies)],
+                                "request_id long, content_type string, body binary")
+    assert [r.valid for r in decode(raw).orderBy("request_id").collect()] == [True, True] + [False] * 5 + [True]
+
+
+def test_extreme_quantities_do_not_stop_the_job(spark):
+    rows = spark.createDataFrame([("2",), ("3.0",), ("NaN",), ("1e30",), (None,)], "q string")
+    assert [r[0] for r in rows.select(_units(F.col("q"))).collect()] == [2, 3, None, None, None]
+
+
+def test_outbound_rows_are_queued(spark, folder, tmp_folder):
+    for i, job in enumerate((crm.payment_date_shift, crm.audience_hashes, crm.complimentary_orders)):
+        rows = job(spark, folder, outbox=f"{tmp_folder}/{i}")
+        assert rows.count() and spark.read.parquet(f"{tmp_folder}/{i}").count() == rows.count()
