@@ -89,7 +89,7 @@ def _grouped(text: np.ndarray, value: np.ndarray, place: np.ndarray, texts: int)
     text, value, place = text[order], value[order], place[order]
     new = np.concatenate([[True], (text[1:] != text[:-1]) | (value[1:] != value[:-1])]) if len(text) else np.zeros(0, bool)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(text)) - 1
+    last = np.append(first, len(text))[1:] - 1
     ends = pa.array(np.searchsorted(text[first], np.arange(texts + 1)), pa.int32())
     return [pa.ListArray.from_arrays(ends, pa.array(value[first].view(np.int64), pa.int64())),
             pa.ListArray.from_arrays(ends, pa.array(place[first] == place[last]))]

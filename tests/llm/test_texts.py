@@ -139,6 +139,13 @@ def test_repeated_passages_equal_a_plain_count(spark):
         assert got[n].text == " ".join(w for j, w in enumerate(row) if j not in gone)
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(substrings.remove_repeats(rows))
+    assert [got[i].text for i in range(3)] == texts and all(r.n_removed == 0 for r in got.values())
+
+
 def test_secrets(spark):
     # The credentials in these texts are made up.
     texts = ['é Password = "hunter2x" and token: abc', "AKIA" + "Q7" * 8 + " AKIASHORT", "sum " + "0f" * 12 + "!",
