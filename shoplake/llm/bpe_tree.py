@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from shoplake.llm.texts import map_texts, ragged
 from shoplake.llm.vocabulary import Vocabulary, splitter
 
-KNOWN = 300_000
+KNOWN = 700_000
 SHORT = 12
 
 

@@ -33,7 +33,7 @@ def encode_documents(spark: SparkSession, base: str, tokenizers: str | None = No
     coded = bpe_tree.encode_decode(read_table(spark, base, "documents"),
                                    vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
