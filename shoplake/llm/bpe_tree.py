@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from shoplake.llm.texts import map_texts, ragged
 from shoplake.llm.vocabulary import Vocabulary, splitter
 
-KNOWN = 700_000
+KNOWN = 500_000
 SHORT = 12
 
 
@@ -120,6 +120,17 @@ class _Pieces(dict):
         return entry
 
 
+_seen: dict[int, _Pieces] = {}
+
+
+def seen_pieces(name: int, ranks: dict[bytes, int]) -> _Pieces:
+    """The pieces that this Python worker has met with the vocabulary ``name``; they outlive its tasks."""
+    if name not in _seen:
+        _seen.clear()
+        _seen[name] = _Pieces(TreeCodec(ranks))
+    return _seen[name]
+
+
 def encode_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Token ids of every whole text and the bytes that they decode to.
@@ -128,9 +139,10 @@ def encode_decode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id
     Special strings are ordinary text. A null or empty text has no ids.
     """
     plain = Vocabulary(vocabulary.ranks)
+    name = hash(frozenset(plain.ranks.items()))
 
     def make():
-        split, pieces = splitter(plain), _Pieces(TreeCodec(plain.ranks))
+        split, pieces = splitter(plain), seen_pieces(name, plain.ranks)
 
         def work(texts: pa.Array) -> list[pa.Array]:
             ids, decoded = [], []
