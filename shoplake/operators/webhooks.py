@@ -115,8 +115,8 @@ def billing_email(ev: DataFrame) -> Column:
     return clean_email(F.col("billing.email"))
 
 
-def signatures(raw: DataFrame, secret: str = SECRET) -> DataFrame:
-    """``signature_ok``: the header equals base64 HMAC-SHA256 of the raw body.
+def signature_ok(secret: str = SECRET) -> Column:
+    """Whether the header equals base64 HMAC-SHA256 of the raw body.
 
     HMAC is not a Spark SQL function, so this is an Arrow-batched pandas UDF
     running the standard library per batch.
@@ -128,8 +128,11 @@ def signatures(raw: DataFrame, secret: str = SECRET) -> DataFrame:
         return body.map(lambda b: None if b is None else
                         base64.b64encode(hmac.new(key, bytes(b), hashlib.sha256).digest()).decode("ascii"))
 
-    return raw.select("request_id", F.coalesce(F.col("signature") == expected(F.col("body")), F.lit(False))
-                      .alias("signature_ok"))
+    return F.coalesce(F.col("signature") == expected(F.col("body")), F.lit(False))
+
+
+def signatures(raw: DataFrame, secret: str = SECRET) -> DataFrame:
+    return raw.select("request_id", signature_ok(secret).alias("signature_ok"))
 
 
 def facts(raw: DataFrame) -> DataFrame:

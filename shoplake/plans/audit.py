@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import audit
-from shoplake.session import scratch_path
+from shoplake.session import scratch_path, store
 from shoplake.sources.sinks import write_report
 from shoplake.sources.tables import read_documents
 
@@ -22,18 +22,14 @@ def total_mismatches(spark: SparkSession, base: str) -> DataFrame:
 
 def subscription_price_audit(spark: SparkSession, base: str, target: str = audit.TARGET_PRICE,
                              exempt: list[int] | None = None, out: str | None = None) -> DataFrame:
-    """Write the price audit as a CSV report and return what was written."""
+    """Write the price audit as a CSV report and return its rows."""
     subs = read_documents(spark, base, "shop_subscriptions")
     ex = None
     if exempt:
         ex = spark.createDataFrame([(int(i),) for i in exempt], "subscription_id bigint")
-    report = audit.price_audit(subs, target, ex)
-    out = out or scratch_path(spark, "price_audit")
-    write_report(report, out)
-    schema = "subscription_id bigint, customer_name string, product string, price decimal(18,2), kind string"
-    # Nulls are written as bare empty fields and empty text as "": reading with
-    # no null marker keeps the two apart.
-    return spark.read.option("header", True).option("nullValue", None).schema(schema).csv(out)
+    report = store(audit.price_audit(subs, target, ex), "price_audit")
+    write_report(report, out or scratch_path(spark, "price_audit_report"))
+    return report
 
 
 # Reference SQL (DuckDB) for the two audits, over the landed tables.

@@ -6,9 +6,12 @@ reports as of its last poll.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import monitoring as mon
+from shoplake.session import scratch_path, store
+from shoplake.sources.sinks import append_new
 from shoplake.sources.tables import read_table
 
 
@@ -31,10 +34,23 @@ def _as_of_both(checks: DataFrame, samples: DataFrame, as_of):
                if t is not None)
 
 
-def reconcile_webhooks(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
-    """Latest and previous registry status per required webhook and the monitor's action."""
+def _logged(rows: DataFrame, log: str | None, name: str, keys: list[str], **more: Column) -> DataFrame:
+    """Append rows, with the columns ``more``, to the log unless it has their keys already; returns the rows."""
+    rows = store(rows, name)
+    append_new(rows.withColumns(more), log or scratch_path(rows.sparkSession, f"{name}-log"), keys)
+    return rows
+
+
+def reconcile_webhooks(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None,
+                       log: str | None = None) -> DataFrame:
+    """Latest and previous registry status per required webhook and the monitor's action.
+
+    Each row also goes to the monitoring log with the time it was judged at.
+    """
     checks = _checks(spark, base)
-    return mon.reconcile_webhooks(checks, required or mon.REQUIRED_WEBHOOKS, _as_of_checks(checks, as_of))
+    at = _as_of_checks(checks, as_of)
+    return _logged(mon.reconcile_webhooks(checks, required or mon.REQUIRED_WEBHOOKS, at), log, "monitoring",
+                   ["name", "monitored_at"], monitored_at=F.lit(at).cast("timestamp_ntz"))
 
 
 def missing_webhooks(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
@@ -48,13 +64,22 @@ def classify_health(spark: SparkSession, base: str) -> DataFrame:
     return mon.classify_health(_samples(spark, base)).select("sample_id", "monitor_type", "status")
 
 
-def derive_alerts(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
-    """Alerts from unhealthy samples and from webhooks to reactivate or missing."""
+def _alerts(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None) -> DataFrame:
     checks = _checks(spark, base)
     return mon.derive_alerts(_samples(spark, base), checks, required or mon.REQUIRED_WEBHOOKS,
                              _as_of_checks(checks, as_of))
 
 
+def derive_alerts(spark: SparkSession, base: str, required: list[str] | None = None, as_of=None,
+                  log: str | None = None) -> DataFrame:
+    """Alerts from unhealthy samples and from webhooks to reactivate or missing.
+
+    New ones are appended to the alert log as unresolved.
+    """
+    alerts = _alerts(spark, base, required, as_of)
+    return _logged(alerts, log, "alerts", alerts.columns, resolved=F.lit(False))
+
+
 def webhook_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Per webhook over the last 24 hours: checks, status changes, reactivations, errors."""
     checks = _checks(spark, base)
@@ -69,12 +94,12 @@ def system_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 def open_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Open alerts counted by type and severity."""
-    return mon.open_alert_counts(derive_alerts(spark, base))
+    return mon.open_alert_counts(_alerts(spark, base))
 
 
 def open_alerts_view(spark: SparkSession, base: str) -> DataFrame:
     """Open alerts numbered by severity, newest first."""
-    return mon.open_alerts_view(derive_alerts(spark, base))
+    return mon.open_alerts_view(_alerts(spark, base))
 
 
 def latest_webhook_checks(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
@@ -87,14 +112,16 @@ def host_health_series(spark: SparkSession, base: str, hostname: str | None = No
     return mon.health_series(_samples(spark, base), hostname)
 
 
-def health_digest(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """One daily report row: open alerts, reactivation needs, critical samples and whether to notify."""
+def health_digest(spark: SparkSession, base: str, as_of=None, log: str | None = None) -> DataFrame:
+    """One daily report row: open alerts, reactivation needs, critical samples and whether to notify.
+
+    The row is written to the report table that the e-mail step reads, once per date and outcome.
+    """
     checks, samples = _checks(spark, base), _samples(spark, base)
     at = _as_of_both(checks, samples, as_of)
     alerts = mon.derive_alerts(samples, checks, mon.REQUIRED_WEBHOOKS, at)
-    return mon.health_digest(alerts, mon.webhook_stats(checks, at), mon.system_stats(samples, at), at)
-
-
+    digest = mon.health_digest(alerts, mon.webhook_stats(checks, at), mon.system_stats(samples, at), at)
+    return _logged(digest, log, "digest", digest.columns)
 
 
 # Reference SQL (DuckDB) for the jobs above; as_of is the newest time in the table.

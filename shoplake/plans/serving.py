@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import serving as sv
 from shoplake.plans.sql_parts import email as _e, latest as _latest, money as _m, ts as _ts
 from shoplake.session import scratch_path
-from shoplake.sources.sinks import conform_schema, current_snapshot, replace_table
+from shoplake.sources.sinks import conform_schema, replace_table
 from shoplake.sources.tables import read_documents, read_table
 
 WHOLESALE_EMAIL = "inkoop@groothandel-noord.example"
@@ -21,14 +21,24 @@ def _orders(spark, base):
     return read_documents(spark, base, "shop_orders")
 
 
-def serving_subscriptions(spark: SparkSession, base: str, rows: int = sv.SERVING_ROWS) -> DataFrame:
-    """Serving table of the newest subscriptions with labels."""
-    return sv.serving_subscriptions(_subs(spark, base), rows)
+def _serve(rows: DataFrame, target: str, name: str) -> DataFrame:
+    """Replace a serving table; a kept older one gets the columns it lacks as nulls."""
+    live = replace_table(rows, f"{target}/{name}")
+    if set(rows.columns) - set(live.columns):
+        live = replace_table(conform_schema(live, rows), f"{target}/{name}")
+    return live
 
 
-def serving_orders(spark: SparkSession, base: str, rows: int = sv.SERVING_ROWS) -> DataFrame:
-    """Serving table of the newest orders with labels and (name, quantity) lines."""
-    return sv.serving_orders(_orders(spark, base), rows)
+def serving_subscriptions(spark: SparkSession, base: str, rows: int = sv.SERVING_ROWS,
+                          target: str | None = None) -> DataFrame:
+    """Replace the serving table of the newest subscriptions with labels; without any, the old one stays."""
+    return _serve(sv.serving_subscriptions(_subs(spark, base), rows), target or scratch_path(spark, "serving"),
+                  "subscriptions")
+
+
+def serving_orders(spark: SparkSession, base: str, rows: int = sv.SERVING_ROWS, target: str | None = None) -> DataFrame:
+    """Replace the serving table of the newest orders with labels and (name, quantity) lines; see above."""
+    return _serve(sv.serving_orders(_orders(spark, base), rows), target or scratch_path(spark, "serving"), "orders")
 
 
 def product_listing(spark: SparkSession, base: str) -> DataFrame:
@@ -134,7 +144,7 @@ def serving_sync(spark: SparkSession, base: str, target: str | None = None) -> D
     """Rebuild the serving subscriptions, orders and products tables.
 
     Each table is a new snapshot swapped in by pointer; an empty source keeps
-    the old table. Columns that an older snapshot lacks come back as nulls.
+    the old table, with new columns added as nulls.
     Returns (table_name, rows) of the live tables.
     """
     target = target or scratch_path(spark, "serving")
@@ -143,13 +153,7 @@ def serving_sync(spark: SparkSession, base: str, target: str | None = None) -> D
         "orders": sv.serving_orders(_orders(spark, base)),
         "products": sv.serving_products(read_table(spark, base, "shop_products")),
     }
-    counts = []
-    for name, df in built.items():
-        old = current_snapshot(spark, f"{target}/{name}")
-        if old is not None:
-            df = conform_schema(df, spark.read.parquet(old))
-        live = replace_table(df, f"{target}/{name}")
-        counts.append((name, live.count()))
+    counts = [(name, _serve(df, target, name).count()) for name, df in built.items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

@@ -89,6 +89,15 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the folder does not hold yet, so a rerun adds nothing."""
+    fs, folder, _ = _fs(df.sparkSession, path)
+    if fs.exists(folder):
+        old = df.sparkSession.read.parquet(path).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        df = df.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left_anti")
+    append_table(df, path)
+
+
 def conform_schema(df: DataFrame, like: DataFrame) -> DataFrame:
     """Add the columns of ``like`` that ``df`` lacks as typed nulls."""
     have = set(df.columns)
@@ -169,6 +178,8 @@ def write_report(df: DataFrame, path: str) -> None:
     """A tabular report as CSV files with a header each, written in parallel.
 
     Values are written exactly: Spark's CSV writer trims spaces unless told not to.
+    Quotes are doubled; read values with line breaks by the options multiLine and
+    escape='"'.
     """
-    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -8,6 +8,7 @@ request is counted twice.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,24 +72,33 @@ def static_side(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, wh.contact_index(kept).checkpoint(eager=True)
 
 
-def product_totals_stream(requests: DataFrame, contacts: DataFrame, classified: DataFrame,
+def stored_values(contacts: DataFrame) -> DataFrame:
+    """(contact_id, field, raw): the counters that the CRM holds."""
+    stored = contacts.select("contact_id", F.explode("fields").alias("f")).select(
+        "contact_id", F.col("f.field").alias("field"), F.col("f.value").alias("raw"))
+    return stored.groupBy("contact_id", "field").agg(F.first("raw").alias("raw"))
+
+
+def product_totals_stream(requests: DataFrame, contacts: DataFrame, classified: DataFrame, stored: DataFrame,
                           index: DataFrame | None = None) -> DataFrame:
-    """Running sum of line deltas per (contact, field), as a streaming aggregate."""
+    """Running sum of line deltas per (contact, field), as a streaming aggregate.
+
+    ``first`` keeps what the CRM held when the key was first seen. A later run
+    goes on from there, also when the CRM has applied the updates of an earlier one.
+    """
     ev = wh.contact_events(requests, contacts, [wh.PRODUCT_FIELDS], index)
-    deltas = wh.field_deltas(ev, classified)
-    return deltas.groupBy("contact_id", "field").agg(F.sum("delta").alias("added"))
+    deltas = wh.field_deltas(ev, classified).join(stored, ["contact_id", "field"], "left")
+    start = F.when(F.col("raw").isNull(), F.lit(0).cast("bigint")).otherwise(digits_or_zero(F.col("raw")))
+    # The run's own time is the same in all of its rows, so the earliest run decides.
+    seen = F.struct(F.lit(time.time_ns()).alias("at"), start.alias("start"), F.col("raw").isNull().alias("created"))
+    return deltas.groupBy("contact_id", "field").agg(F.sum("delta").alias("added"), F.min(seen).alias("first"))
 
 
-def with_start_values(totals: DataFrame, contacts: DataFrame) -> DataFrame:
-    """value = stored value + added; changed and created flags against the store."""
-    stored = contacts.select("contact_id", F.explode("fields").alias("f")).select(
-        "contact_id", F.col("f.field").alias("field"), F.col("f.value").alias("raw"))
-    stored = stored.groupBy("contact_id", "field").agg(F.first("raw").alias("raw"))
-    j = totals.join(stored, ["contact_id", "field"], "left")
-    start = F.when(F.col("raw").isNull(), F.lit(0).cast("bigint")).otherwise(digits_or_zero(F.col("raw")))
-    value = (start + F.col("added")).cast("bigint")
-    return j.select("contact_id", "field", value.alias("value"), (value != start).alias("changed"),
-                    F.col("raw").isNull().alias("created"))
+def total_values(totals: DataFrame) -> DataFrame:
+    """value = first stored value + added; changed and created flags against that value."""
+    value = (F.col("first.start") + F.col("added")).cast("bigint")
+    return totals.select("contact_id", "field", value.alias("value"), (value != F.col("first.start")).alias("changed"),
+                         F.col("first.created").alias("created"))
 
 
 def run_product_totals(spark: SparkSession, requests_path: str, contacts: DataFrame, classified: DataFrame,
@@ -102,19 +112,20 @@ def run_product_totals(spark: SparkSession, requests_path: str, contacts: DataFr
     """
     contacts, index = static_side(contacts)
     classified = classified.checkpoint(eager=True)
-    stream = product_totals_stream(read_requests(spark, requests_path), contacts, classified, index)
+    stored = stored_values(contacts).checkpoint(eager=True)
+    stream = product_totals_stream(read_requests(spark, requests_path), contacts, classified, stored, index)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
         _write_changes(batch, table, batch_id)
-        rows = with_start_values(batch, contacts)
+        rows = total_values(batch)
         action = F.when(F.col("created"), "create_field").otherwise("update_field")
         out = to_outbox(rows.filter(F.col("changed") | F.col("created")), "crm",
                         F.concat_ws(":", "contact_id", "field"), action, ["contact_id", "field", "value"])
         _write_batch(out, outbox, batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return with_start_values(read_changes(spark, table, ["contact_id", "field"]), contacts)
+    return total_values(read_changes(spark, table, ["contact_id", "field"]))
 
 
 def _write_batch(rows: DataFrame, outbox: str, batch_id: int) -> None:
@@ -211,7 +222,8 @@ def delivery_log(requests: DataFrame, contacts: DataFrame, products: DataFrame,
 
     Works on a static or a streaming DataFrame of requests.
     """
-    d = wh.decode(requests)
+    signed = wh.signature_ok(secret) if verify else F.lit(True)
+    d = wh.decode(requests.withColumn("_signed", signed))
     p = F.col("payload")
     billing = F.from_json(p["billing"], wh.BILLING)
     d = d.withColumn("_billing", billing).withColumn("email", clean_email(F.col("_billing.email")))
@@ -229,12 +241,7 @@ def delivery_log(requests: DataFrame, contacts: DataFrame, products: DataFrame,
                                                           | parse_shop_datetime(p["next_payment_date_gmt"]).isNull()))
                .when(route == wh.AUDIENCE, F.coalesce(F.trim("_billing.email") == "", F.lit(True)))
                .otherwise(F.lit(False)))
-    if verify:
-        sig = wh.signatures(requests, secret)
-        d = d.join(sig, "request_id", "left")
-        bad_sig = ~F.coalesce(F.col("signature_ok"), F.lit(False))
-    else:
-        bad_sig = F.lit(False)
+    bad_sig = ~F.col("_signed")
     status = (F.when(~F.col("valid"), "invalid").when(bad_sig, "unauthorized")
                .when(failed, "error").otherwise("success"))
     code = F.when(~F.col("valid"), 400).when(bad_sig, 401).otherwise(200)
