@@ -14,7 +14,7 @@ from shoplake.operators import fulfilment as ff
 from shoplake.operators.statistics import KPIS, kpi_snapshot as kpis
 from shoplake.plans.sql_parts import latest as _latest, money as _m, ts as _ts
 from shoplake.session import scratch_path
-from shoplake.sources.sinks import append_table, to_outbox, write_outbox
+from shoplake.sources.sinks import append_new, read_written, to_outbox, write_outbox
 from shoplake.sources.tables import read_documents, read_table
 
 AS_OF = "2025-01-01"
@@ -65,18 +65,25 @@ def split_addresses(spark: SparkSession, base: str) -> DataFrame:
 
 def fulfilment_orders(spark: SparkSession, base: str, ship_date: str | None = None, as_of: str = AS_OF,
                       outbox: str | None = None, forwarded: str | None = None) -> DataFrame:
-    """Send eligible orders once: orders already recorded as forwarded are skipped."""
+    """Send eligible orders once: those in the outbox or recorded as forwarded are skipped.
+
+    The record follows the outbox, so a stop between the two writes sends nothing twice.
+    """
     out = ff.outbound_orders(read_documents(spark, base, "shop_orders"), ship_date or as_of[:10], as_of)
-    forwarded = forwarded or scratch_path(spark, "forwarded")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(forwarded)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        out = out.join(spark.read.parquet(forwarded).select("order_id"), "order_id", "left_anti")
+    forwarded, outbox = forwarded or scratch_path(spark, "forwarded"), outbox or scratch_path(spark, "outbox")
+    queue = f"{outbox}/channel=fulfilment"
+    order_id = F.col("key").cast("bigint").alias("order_id")
+    for path, column in ((forwarded, F.col("order_id")), (queue, order_id)):
+        sent = read_written(spark, path)
+        if sent is not None:
+            out = out.join(sent.select(column), "order_id", "left_anti")
     out = out.checkpoint(eager=True)
     write_outbox(to_outbox(out, "fulfilment", F.col("order_id"), "create_order",
                            ["order_id", "street", "house_number", "addition", "b2b", "planned_shipment", "lines",
-                            "invoice_address"]), outbox or scratch_path(spark, "outbox"))
-    append_table(out.select("order_id", F.current_timestamp().alias("forwarded_at")), forwarded)
+                            "invoice_address"]), outbox)
+    sent = read_written(spark, queue)
+    if sent is not None:
+        append_new(sent.select(order_id, F.current_timestamp().alias("forwarded_at")), forwarded, ["order_id"])
     return out.drop("invoice_address")
 
 

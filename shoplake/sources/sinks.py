@@ -89,11 +89,17 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a Parquet folder, or None before the first write."""
+    fs, folder, _ = _fs(spark, path)
+    return spark.read.parquet(path) if fs.exists(folder) else None
+
+
 def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose ``keys`` the folder does not hold yet, so a rerun adds nothing."""
-    fs, folder, _ = _fs(df.sparkSession, path)
-    if fs.exists(folder):
-        old = df.sparkSession.read.parquet(path).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+    old = read_written(df.sparkSession, path)
+    if old is not None:
+        old = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
         df = df.join(old, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys], "left_anti")
     append_table(df, path)
 

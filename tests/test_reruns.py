@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans import monitoring, serving, streams
+from shoplake.plans import monitoring, service, serving, streams
 from shoplake.sources.sinks import read_current, write_report
 from shoplake.sources.tables import read_table
 
@@ -70,3 +70,11 @@ def test_report_keeps_line_breaks_and_quotes(spark, tmp_folder):
     read = spark.read.option("header", True).option("multiLine", True).option("escape", '"') \
         .schema("id int, name string").csv(f"{tmp_folder}/report")
     assert sorted(tuple(r) for r in read.collect()) == rows
+
+
+def test_orders_are_sent_once_when_the_record_was_not_written(spark, small, tmp_folder):
+    outbox = f"{tmp_folder}/outbox"
+    sent = {r.order_id for r in service.fulfilment_orders(spark, small, outbox=outbox).collect()}
+    assert sent
+    assert service.fulfilment_orders(spark, small, outbox=outbox, forwarded=f"{tmp_folder}/record").isEmpty()
+    assert {r.order_id for r in spark.read.parquet(f"{tmp_folder}/record").collect()} == sent
