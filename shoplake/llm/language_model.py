@@ -1,10 +1,14 @@
-"""Score texts with a log-bilinear language model over word classes.
+"""Score texts with a log-bilinear language model over words.
 
-Frequent words are classes of their own; all others fall into classes by their
-last letter, which tells much about language and word form. The model predicts a
-word's class from coarse classes of the two words before it, and the class shares
-its probability among its words by their counts in the corpus, with one share for
-all unknown words. Both parts are normalised, and so is the model.
+Every word that a corpus holds often enough has a vector as context and one as
+outcome; rarer words share those of their last letter, which tells much about
+language and word form, and split its probability by their counts, with one share
+for all unknown words. Noise-contrastive estimation fits the vectors: they learn to
+tell the words that follow a context from words drawn by frequency alone.
+
+Outcomes with similar vectors form groups. The model first gives a probability to
+each group, from the mean and spread of its vectors, then to each word of a group,
+so that all probabilities sum to one without a sum over the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -23,23 +27,41 @@ from shoplake.llm.words import slices, split_words, text_bytes
 from shoplake.session import store
 
 END = np.uint64(1)
-OWN, TAILS = 256, 64
-CLASSES = OWN + TAILS
-COARSE_OWN, COARSE_TAILS = 16, 16
-COARSE = COARSE_OWN + COARSE_TAILS
-HEAVY = 65_536
+TAILS = 64
+HEAVY = 1 << 17
 HELD = 2_000_000
+# Numbers in a vector for the word just before, for the one before that, and in an outcome's vector (with its bias).
+NEAR, FAR = 20, 11
+SIZE = NEAR + FAR + 1
+BATCH, DRAWN, NOISE = 4096, 128, 16.0
+BUNDLES = 256
+
+
+@dataclass
+class Vectors:
+    """Vectors of all units: of a context word (``seen``), and of an outcome (``out``)."""
+
+    seen: np.ndarray
+    out: np.ndarray
 
 
 @dataclass
 class Model:
-    """Counts of the most frequent words, class sizes, and log10 probabilities of classes by context."""
+    """Most frequent words with counts and ranks, sizes of the tails, and the fitted units.
+
+    The first ``own`` words by rank are units of their own, followed by the tails.
+    ``order`` lists the units group by group, ``bounds`` says where each group starts.
+    """
 
     words: np.ndarray
     counts: np.ndarray
+    rank: np.ndarray
+    own: int
+    tail_size: np.ndarray
+    share: np.ndarray
+    vectors: Vectors
     order: np.ndarray
-    class_size: np.ndarray
-    chance: np.ndarray
+    bounds: np.ndarray
     tokens: int
     distinct: int
 
@@ -55,24 +77,23 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.insert(letter, after, 0).astype(np.int64))
 
 
-def classes(words: np.ndarray, order: np.ndarray, word: np.ndarray, letter: np.ndarray) \
-        -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class, coarse class and place among the frequent words (or -1) of each token.
+def units(words: np.ndarray, rank: np.ndarray, own: int, word: np.ndarray, letter: np.ndarray) \
+        -> tuple[np.ndarray, np.ndarray]:
+    """Unit of each token, and its place among the frequent words (or -1).
 
-    ``words`` are sorted hashes of frequent words, ``order`` their frequency ranks.
+    ``words`` are sorted keys of frequent words, ``rank`` their places by frequency.
     """
     place = np.minimum(np.searchsorted(words, word), len(words) - 1)
     place = np.where(words[place] == word, place, -1)
-    rank = np.where(place >= 0, order[place], HEAVY)
-    return (np.where(rank < OWN, rank, OWN + letter % TAILS),
-            np.where(rank < COARSE_OWN, rank, COARSE_OWN + letter % COARSE_TAILS), place)
+    ranks = np.where(place >= 0, rank[place], HEAVY)
+    return np.where(ranks < own, ranks, own + letter % TAILS), place
 
 
-def contexts(text: np.ndarray, coarse: np.ndarray, end: int) -> np.ndarray:
-    """Number of the context of each token: the coarse classes of the two tokens before it."""
-    before = np.concatenate([[end, end], coarse])
+def before(text: np.ndarray, unit: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Units of the last and the second last token before each; an end stands before each text."""
+    padded = np.concatenate([[end, end], unit])
     first = np.concatenate([[True], text[1:] != text[:-1]])
-    return np.where(first, end, before[:-2]) * COARSE + before[1:-1]
+    return padded[1:-1], np.where(first, end, padded[:-2])
 
 
 def totals(docs: DataFrame, values: Callable[[pa.Array], np.ndarray], text_col: str) -> DataFrame:
@@ -98,52 +119,154 @@ def totals(docs: DataFrame, values: Callable[[pa.Array], np.ndarray], text_col:
         .groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def fit_classes(seen: np.ndarray, size: int = 32, steps: int = 400, noise: float = 20.0, rate: float = 0.05) -> np.ndarray:
-    """log10 probability of each class in each context, from a contexts x classes count matrix.
-
-    Log-bilinear: a context is a linear map of each earlier token's vector, a
-    class scores by the inner product with its own vector. Noise-contrastive
-    estimation tells the counts from ``noise`` times as many draws of single
-    classes; with so few classes, its sums over data and noise are exact.
+def context(seen: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Vectors of contexts: a part from each of the two words before, and 1 for the bias."""
+    found = np.ones((len(near), SIZE), seen.dtype)
+    found[:, :NEAR] = seen[near, :NEAR]
+    found[:, NEAR:-1] = seen[far, NEAR:]
+    return found
+
+
+def _move(table: np.ndarray, spread: np.ndarray, index: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    """Adaptive gradient step for the rows in ``index``, which may repeat."""
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    first = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
+    slope, index = np.add.reduceat(slope[order], first, axis=0), index[first]
+    spread[index] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+    table[index] -= rate * slope / np.sqrt(spread[index])[:, None]
+
+
+class Learner:
+    """A task's own copy of the vectors, moved by noise-contrastive estimation."""
+
+    def __init__(self, vectors: Vectors, share: np.ndarray, rate: float):
+        self.seen, self.out, self.rate = vectors.seen.copy(), vectors.out.copy(), rate
+        self.spread = [np.ones(len(share), np.float32) for _ in range(3)]
+        self.used = np.zeros(len(share), np.int64)
+        self.sums, self.rng = np.cumsum(share), np.random.default_rng(1)
+
+    def learn(self, near: np.ndarray, far: np.ndarray, unit: np.ndarray) -> None:
+        """One step for each batch of tokens; scores are relative to the frequency of a unit."""
+        size = min(BATCH, max(128, len(unit) // 64))
+        for lo in range(0, len(unit), size):
+            n, f, u = near[lo:lo + size], far[lo:lo + size], unit[lo:lo + size]
+            drawn = np.minimum(np.searchsorted(self.sums, self.rng.random(DRAWN) * self.sums[-1]), len(self.sums) - 1)
+            given, true, false = context(self.seen, n, f), self.out[u], self.out[drawn]
+            miss = -1 / (1 + np.exp(np.einsum("ij,ij->i", given, true) - np.float32(np.log(NOISE))))[:, None]
+            alarm = np.float32(NOISE / DRAWN) / (1 + np.exp(np.float32(np.log(NOISE)) - given @ false.T))
+            pull = miss * true + alarm @ false
+            _move(self.out, self.spread[0], np.concatenate([u, drawn]), np.concatenate([miss * given, alarm.T @ given]), self.rate)
+            _move(self.seen[:, :NEAR], self.spread[1], n, pull[:, :NEAR], self.rate)
+            _move(self.seen[:, NEAR:], self.spread[2], f, pull[:, NEAR:-1], self.rate)
+        self.used += np.bincount(unit, minlength=len(self.used))
+
+
+def train(docs: DataFrame, text_col: str, vectors: Vectors, share: np.ndarray, read: Callable, repeats: int,
+          rate: float = 0.1) -> Vectors:
+    """The vectors after each task has learned from its texts, ``repeats`` times from each slice.
+
+    A unit's vectors are averaged over the tasks that have it, by its tokens there.
     """
-    rng = np.random.default_rng(1)
-    share = (seen.sum(axis=0) + 1) / (seen.sum() + seen.shape[1])
-    weight = seen.sum(axis=1, keepdims=True) / max(1, seen.sum())
-    data = seen / max(1, seen.sum())
-    first, second = np.divmod(np.arange(len(seen)), COARSE)
-    shapes = {"token": (COARSE, size), "far": (size, size), "near": (size, size), "out": (seen.shape[1], size)}
-    p = {k: rng.normal(0, 0.3, shape) for k, shape in shapes.items()} | {"bias": np.log(share)}
-    mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-
-    def scores() -> tuple[np.ndarray, np.ndarray]:
-        context = (p["token"] @ p["far"])[first] + (p["token"] @ p["near"])[second]
-        return context, context @ p["out"].T + p["bias"]
-
-    for step in range(1, steps + 1):
-        context, score = scores()
-        true = 1 / (1 + np.exp(np.log(noise * share) - score))
-        slope = true * (data + noise * weight * share) - data
-        pull = slope @ p["out"]
-        far, near = np.zeros((COARSE, size)), np.zeros((COARSE, size))
-        np.add.at(far, first, pull)
-        np.add.at(near, second, pull)
-        change = {"token": far @ p["far"].T + near @ p["near"].T, "far": p["token"].T @ far, "near": p["token"].T @ near,
-                  "out": slope.T @ context, "bias": slope.sum(axis=0)}
-        for k, g in change.items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            p[k] = p[k] - rate * mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-9)
-    score = scores()[1]
-    chance = np.exp(score - score.max(axis=1, keepdims=True))
-    chance = 0.999 * chance / chance.sum(axis=1, keepdims=True) + 0.001 * share
-    return np.log10(chance / chance.sum(axis=1, keepdims=True))
-
-
-def fit(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(vectors, share, rate)
+        for batch in batches:
+            for _, texts in slices(batch.column(0)):
+                near, far, unit = read(texts)
+                for _ in range(repeats):
+                    mixed = learner.rng.permutation(len(unit))
+                    learner.learn(near[mixed], far[mixed], unit[mixed])
+        used = np.flatnonzero(learner.used)
+        for bundle in range(BUNDLES):
+            unit = used[used % BUNDLES == bundle]
+            if len(unit):
+                rows = np.hstack([learner.seen[unit], learner.out[unit]])
+                yield pa.RecordBatch.from_arrays([pa.array([value]) for value in (
+                    bundle, unit.tobytes(), learner.used[unit].tobytes(), rows.tobytes())], ["bundle", "unit", "n", "vectors"])
+
+    width = 2 * SIZE - 1
+
+    def average(table: pa.Table) -> pa.Table:
+        height = len(share) // BUNDLES + 1
+        total, weight = np.zeros((height, width)), np.zeros(height)
+        for unit, n, rows in zip(*(table[name].to_pylist() for name in ("unit", "n", "vectors"))):
+            at, n = np.frombuffer(unit, np.int64) // BUNDLES, np.frombuffer(n, np.int64)
+            total[at] += n[:, None] * np.frombuffer(rows, np.float32).reshape(-1, width)
+            weight[at] += n
+        at = np.flatnonzero(weight)
+        return pa.table({"unit": [(at * BUNDLES + table["bundle"][0].as_py()).tobytes()],
+                         "vectors": [(total[at] / weight[at, None]).astype(np.float32).tobytes()]})
+
+    learned = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "bundle bigint, unit binary, n binary, vectors binary") \
+        .groupBy("bundle").applyInArrow(average, "unit binary, vectors binary").toArrow()
+    seen, out = vectors.seen.copy(), vectors.out.copy()
+    for unit, rows in zip(learned["unit"], learned["vectors"]):
+        at, rows = np.frombuffer(unit.as_py(), np.int64), np.frombuffer(rows.as_py(), np.float32).reshape(-1, width)
+        seen[at], out[at] = rows[:, :SIZE - 1], rows[:, SIZE - 1:]
+    return Vectors(seen, out)
+
+
+def groups(out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Units in order of groups of similar vectors, and the bounds of the groups.
+
+    There are about as many groups as units in each. Every part is halved across
+    the direction in which it spreads most.
+    """
+    parts = [np.arange(len(out))]
+    for _ in range(round(np.log2(len(out)) / 2)):
+        halves = []
+        for part in parts:
+            rows = out[part].astype(np.float64)
+            rows -= rows.mean(axis=0)
+            order = np.argsort(rows @ np.linalg.eigh(rows.T @ rows)[1][:, -1], kind="stable")
+            halves += [part[order[:len(part) // 2]], part[order[len(part) // 2:]]]
+        parts = halves
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+
+def _log_sum(score: np.ndarray) -> np.ndarray:
+    top = score.max(axis=1)
+    return top + np.log(np.exp(score - top[:, None]).sum(axis=1))
+
+
+def chances(model: Model, kind: type = np.float32) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """Function of (near, far, unit) that returns the log10 probability of each unit after its context."""
+    out, seen = model.vectors.out[model.order].astype(kind), model.vectors.seen.astype(kind)
+    share, first = model.share[model.order], model.bounds[:-1]
+    whole = np.add.reduceat(share, first)
+    mean = np.add.reduceat(out * share[:, None], first, axis=0) / whole[:, None]
+    spread = np.maximum(np.add.reduceat(out ** 2 * share[:, None], first, axis=0) / whole[:, None] - mean ** 2, 0)
+    middle, whole, log_share = np.hstack([mean, spread / 2]).astype(kind).T.copy(), np.log(whole).astype(kind), np.log(share).astype(kind)
+    place = np.argsort(model.order)
+    group = np.searchsorted(model.bounds, place, "right") - 1
+
+    def chance(near: np.ndarray, far: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        found, given, home = np.zeros(len(unit), kind), context(seen, near, far), group[unit]
+        for lo in range(0, len(unit), BATCH):
+            part = given[lo:lo + BATCH]
+            score = np.hstack([part, part ** 2]) @ middle + whole
+            found[lo:lo + BATCH] = score[np.arange(len(part)), home[lo:lo + BATCH]] - _log_sum(score)
+        order = np.argsort(home, kind="stable")
+        ends = np.searchsorted(home[order], np.arange(len(model.bounds)))
+        for one in np.flatnonzero(np.diff(ends)):
+            a, b = model.bounds[one:one + 2]
+            for lo in range(ends[one], ends[one + 1], BATCH):
+                rows = order[lo:min(lo + BATCH, ends[one + 1])]
+                score = given[rows] @ out[a:b].T + log_share[a:b]
+                found[rows] += score[np.arange(len(rows)), place[unit[rows]] - a] - _log_sum(score)
+        # A little of the plain frequency bounds what a wrong guess can cost.
+        return np.log10(0.99 * np.exp(found.astype(np.float64)) + 0.01 * model.share[unit])
+
+    return chance
+
+
+def fit(docs: DataFrame, text_col: str = "text", least: int = 10, wanted: int = 5_000_000) -> tuple[Model, DataFrame]:
     """The model of a corpus, and the counts of all of its words (key, n).
 
-    Counts cover all rows. The driver gets the ``HEAVY`` most frequent words, the
-    size of each class and the counts of classes by context, all of fixed size.
+    Words seen ``least`` times or more get vectors of their own, so the vocabulary
+    grows with the corpus; memory bounds it to the ``HEAVY`` most frequent ones.
+    All texts are learned from: a tenth first, the rest from what that gave. A
+    corpus of fewer than ``wanted`` tokens is gone over several times.
     """
     def keyed(texts: pa.Array) -> np.ndarray:
         _, word, letter = token_stream(texts)
@@ -153,27 +276,30 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     top = counts.orderBy(F.col("n").desc(), "key").limit(HEAVY).toPandas()
     if top.empty:
         top = pd.DataFrame({"key": _keys(np.array([END]), np.array([0])), "n": [0]})
-    key = top["key"].to_numpy()
-    order = np.argsort(key)  # rows come by frequency, so this is the rank of each word in key order
-    words, heavy = key[order], top["n"].to_numpy()[order]
-    own = [int(k) for k in key[:OWN]]
-    by_class = counts.filter(~F.col("key").isin(own)).groupBy(F.pmod("key", F.lit(TAILS)).alias("tail")) \
-        .agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    size = np.zeros(CLASSES)
-    size[OWN:] = 0.5
-    size[OWN + by_class["tail"].to_numpy(np.int64)] = by_class["n"] + 0.5 * (by_class["words"] + 1)
-    all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    end = _end_class(words, order)
-
-    def used(texts: pa.Array) -> np.ndarray:
+    key, n = top["key"].to_numpy(), top["n"].to_numpy()
+    rank = np.argsort(key)  # rows come by frequency, so this is the rank of each word in key order
+    words, own = key[rank], int((n >= least).sum())
+    by_tail = counts.groupBy(F.pmod("key", F.lit(TAILS)).alias("tail")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    tokens, distinct = int(by_tail["n"].sum()), int(by_tail["words"].sum())
+    rare = np.zeros((2, TAILS))
+    rare[:, by_tail["tail"].to_numpy(np.int64)] = by_tail[["n", "words"]].to_numpy().T
+    rare -= [np.bincount(key[:own] % TAILS, n[:own], TAILS), np.bincount(key[:own] % TAILS, minlength=TAILS)]
+    share = np.concatenate([n[:own], rare[0]]) + 1.0
+    share /= share.sum()
+    end = _end_unit(words, rank, own)
+
+    def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text, word, letter = token_stream(texts)
-        kind, coarse, _ = classes(words, order, _keys(word, letter), letter)
-        return contexts(text, coarse, end) * CLASSES + kind
+        unit, _ = units(words, rank, own, _keys(word, letter), letter)
+        return *before(text, unit, end), unit
 
-    pairs = totals(docs, used, text_col).toPandas()
-    seen = np.zeros(COARSE * COARSE * CLASSES)
-    seen[pairs["key"].to_numpy(np.int64)] = pairs["n"]
-    return Model(words, heavy, order, size, fit_classes(seen.reshape(-1, CLASSES)), all_words["n"], all_words["v"]), counts
+    start = np.random.default_rng(1).normal(0, 0.3, (len(share), SIZE - 1)).astype(np.float32)
+    vectors = Vectors(start, np.zeros((len(share), SIZE), np.float32))
+    tenth = F.expr(f"pmod(xxhash64(`{text_col}`), 10) = 0")
+    repeats = int(np.clip(wanted // max(1, tokens), 1, 20))
+    for part in (tenth, ~tenth):
+        vectors = train(docs.filter(part), text_col, vectors, share, read, repeats)
+    return Model(words, n[rank], rank, own, rare[0] + 0.5 * (rare[1] + 1), share, vectors, *groups(vectors.out), tokens, distinct), counts
 
 
 def _keys(word: np.ndarray, letter: np.ndarray) -> np.ndarray:
@@ -181,8 +307,8 @@ def _keys(word: np.ndarray, letter: np.ndarray) -> np.ndarray:
     return ((word & ~np.uint64(TAILS - 1)) | (letter.astype(np.uint64) % np.uint64(TAILS))).view(np.int64)
 
 
-def _end_class(words: np.ndarray, order: np.ndarray) -> int:
-    return int(classes(words, order, _keys(np.array([END]), np.array([0])), np.array([0]))[1][0])
+def _end_unit(words: np.ndarray, rank: np.ndarray, own: int) -> int:
+    return int(units(words, rank, own, _keys(np.array([END]), np.array([0])), np.array([0]))[0][0])
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,25 +318,29 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_i
     (tokens that the corpus has), base_score (by smoothed counts alone) and score.
     A null or blank text holds just its end.
     """
-    end = _end_class(model.words, model.order)
-    share = np.log10(np.maximum(model.class_size, 1e-300)) * (np.arange(CLASSES) >= OWN)
-    size, known = np.log10(model.counts + 0.5), model.counts > 0
-
-    def work(texts: pa.Array) -> list[pa.Array]:
-        text, word, letter = token_stream(texts)
-        key = _keys(word, letter)
-        kind, coarse, place = classes(model.words, model.order, key, letter)
-        held = place >= 0
-        base = np.where(held, size[place], 0.0)
-        own = model.chance[contexts(text, coarse, end), kind] - share[kind] + np.where(kind >= OWN, base, 0.0)
-        rare_text, rare = text[~held], key[~held]
-        ends = pa.array(np.searchsorted(rare_text, np.arange(len(texts) + 1)), pa.int32())
-        return [pa.array(np.bincount(text, minlength=len(texts)), pa.int64()),
-                pa.array(np.bincount(text, held & known[place], len(texts)).astype(np.int64)),
-                pa.array(np.bincount(text, base, len(texts))), pa.array(np.bincount(text, own, len(texts))),
-                pa.ListArray.from_arrays(ends, pa.array(rare))]
-
-    read = map_texts(docs, lambda: work, "n_tokens bigint, n_known bigint, base double, own double, rare array<bigint>",
+    end = _end_unit(model.words, model.rank, model.own)
+    tail, size, known = np.log10(model.tail_size), np.log10(model.counts + 0.5), model.counts > 0
+
+    def make() -> Callable[[pa.Array], list[pa.Array]]:
+        chance = chances(model)
+
+        def work(texts: pa.Array) -> list[pa.Array]:
+            text, word, letter = token_stream(texts)
+            key = _keys(word, letter)
+            unit, place = units(model.words, model.rank, model.own, key, letter)
+            held = place >= 0
+            base = np.where(held, size[place], 0.0)
+            own = chance(*before(text, unit, end), unit) + np.where(unit >= model.own, base - tail[letter % TAILS], 0.0)
+            rare_text, rare = text[~held], key[~held]
+            ends = pa.array(np.searchsorted(rare_text, np.arange(len(texts) + 1)), pa.int32())
+            return [pa.array(np.bincount(text, minlength=len(texts)), pa.int64()),
+                    pa.array(np.bincount(text, held & known[place], len(texts)).astype(np.int64)),
+                    pa.array(np.bincount(text, base, len(texts))), pa.array(np.bincount(text, own, len(texts))),
+                    pa.ListArray.from_arrays(ends, pa.array(rare))]
+
+        return work
+
+    read = map_texts(docs, make, "n_tokens bigint, n_known bigint, base double, own double, rare array<bigint>",
                      id_col, text_col)
     read = store(read.withColumn("row", F.monotonically_increasing_id()), "tokens")
     rare = read.select("row", F.explode("rare").alias("key")).join(counts, "key", "left") \

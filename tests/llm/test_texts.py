@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -185,11 +186,23 @@ def test_language_model_beats_single_words_and_sums_to_one(spark):
     texts = [" ".join(rng.choice(tongues[i % 2]) for _ in range(40)) for i in range(200)] + ODD
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model, counts = language_model.fit(frame.filter("doc_id % 5 <> 1"))
-    assert abs((10 ** model.chance).sum(axis=1) - 1).max() < 1e-9
+    every, chance = np.arange(len(model.share)), language_model.chances(model, np.float64)
+    for near in every:
+        assert abs((10 ** chance(np.full_like(every, near), every[::-1] * 0, every)).sum() - 1) < 1e-9
     rows = [r for r in language_model.score(frame, model, counts).collect() if r.doc_id < 200 and r.doc_id % 5 == 1]
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) + 5 * len(rows)
 
 
+def test_language_model_learns_what_follows_a_less_frequent_word(spark):
+    # 400 made-up pairs of words with one last letter; only the first word tells the second.
+    rng = random.Random(4)
+    texts = [" ".join(f"a{n}x b{n}x" for n in rng.choices(range(400), k=60)) for _ in range(250)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    model, counts = language_model.fit(frame.filter("doc_id % 5 <> 1"))
+    rows = [r for r in language_model.score(frame, model, counts).collect() if r.doc_id % 5 == 1]
+    assert sum(r.score - r.base_score for r in rows) > 0.8 * sum(r.n_tokens for r in rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vocabulary = read_vocabulary(path("byte_bpe_50k.json"))
