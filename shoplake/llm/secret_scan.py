@@ -28,6 +28,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Digests (MD5, SHA-1, SHA-2 in hex, with or without their name) and UUIDs.
 KNOWN_FORM = re.compile(r"(?:(?:md5|sha\d*)[-_=])?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
                         r"|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.IGNORECASE)
+# Parts in one case without five consonants in a row read like words. Languages that the vocabulary packs less
+# well have long ones just below the usual ratio, where hardly any random string lies.
+WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[_/-]+|$))+")
+CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]{5}", re.IGNORECASE)
+WORD_RATIO = 1.9
 
 Span = tuple[int, int, int]
 
@@ -42,14 +47,15 @@ def known_spans(text: str) -> list[Span]:
 def random_spans(text: str, encode, ratio: float, known: list[Span]) -> list[Span]:
     """Spans of random strings that no known span overlaps.
 
-    A candidate mixes letters with at least three digits; ``ratio`` is the
-    largest number of characters per token that still counts as random.
+    ``ratio`` is the largest number of characters per token that still counts as
+    random; numbers never do, and what reads like words only up to WORD_RATIO.
     """
     spans = []
     for match in CANDIDATE.finditer(text):
         word, (start, end) = match[0], match.span()
-        if sum(map(str.isdigit, word)) >= 3 and not word.isdigit() and not KNOWN_FORM.fullmatch(word) \
-                and len(word) <= ratio * len(encode(word)) and not any(a < end and start < b for a, _, b in known):
+        most = min(ratio, WORD_RATIO) if WORDS.fullmatch(word) and not CONSONANTS.search(word) else ratio
+        if not word.isdigit() and not KNOWN_FORM.fullmatch(word) and len(word) <= most * len(encode(word)) \
+                and not any(a < end and start < b for a, _, b in known):
             spans.append((start, 3, end))
     return spans
 

@@ -203,6 +203,15 @@ def test_language_model_learns_what_follows_a_less_frequent_word(spark):
     assert sum(r.score - r.base_score for r in rows) > 0.8 * sum(r.n_tokens for r in rows)
 
 
+def test_random_strings_need_no_digits(spark):
+    # Keys made up for this test, with two digits or none, and long ordinary words.
+    keys = ["qZxWvLpRtJkMwYbHs4n7", "xqzjvkwpfgbtrmhdnclsqxvz", "QGXZKWVPJHTBRMFDLNCS"]
+    words = ["lentokonesuihkuturbiinimoottori", "internationalization", "getElementsByClassName", "12345678901234567890"]
+    frame = spark.createDataFrame(list(enumerate(keys + words)), "doc_id long, text string")
+    got = by_id(secret_scan.find_secrets(frame, read_vocabulary(path("byte_bpe_50k.tiktoken"))))
+    assert [len(got[i].spans) for i in range(7)] == [1, 1, 1, 0, 0, 0, 0]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vocabulary = read_vocabulary(path("byte_bpe_50k.json"))
