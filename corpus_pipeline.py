@@ -33,12 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, least: float =
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with a five-word shingle similarity of 0.8 or more: the smallest id.
+    """One row of each group with a five-word shingle similarity of 0.8 or more: the one with the smallest id.
 
-    Documents without words or id stay; rows that share an id are one document.
+    Rows are told apart by a key of their own, so repeated rows and rows without id are copies like any
+    other; a row with an id is kept before one without. Rows without words stay.
     """
-    copies = minhash.near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = store(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "rows")
+    groups = minhash.near_duplicates(rows.select("key", "row.text"), id_col="key").select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("key").alias("key")))
+    kept = rows.select("key", "row").join(groups, "key").groupBy("component_id").agg(first["key"].alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

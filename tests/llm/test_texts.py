@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplake.llm import bpe_tree, language_model, minhash, packing, secret_scan, substrings, token_counts, toxicity
 from shoplake.llm.vocabulary import PATTERN, read_vocabulary
 
@@ -212,6 +213,13 @@ def test_random_strings_need_no_digits(spark):
     assert [len(got[i].spans) for i in range(7)] == [1, 1, 1, 0, 0, 0, 0]
 
 
+def test_repeated_rows_and_rows_without_id_leave_one_copy(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (2, texts[2]), (3, texts[3]), (None, texts[3])]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in left.collect()} == {(1, texts[0]), (None, texts[1]), (2, texts[2]), (3, texts[3])} and left.count() == 4
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vocabulary = read_vocabulary(path("byte_bpe_50k.json"))
