@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+_stored: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
@@ -61,4 +65,13 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _stored[stored] = path
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files of frames that ``store`` returned; nothing may read them afterwards."""
+    for frame in frames:
+        path = frame.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_stored.pop(frame))
+        path.getFileSystem(frame.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
