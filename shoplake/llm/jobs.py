@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (bpe_tree, embedding_dedup, language_model, minhash, packing, pivot_index, secret_scan, substrings,
-                          token_counts, toxicity)
+from shoplake.llm import (bpe_tree, centroids, embedding_dedup, language_model, licences, minhash, packing, periodic_runs,
+                          pivot_index, secret_scan, substrings, token_counts, toxicity)
 from shoplake.llm.vocabulary import Vocabulary, read_vocabulary
 from shoplake.session import store
 from shoplake.sources.tables import read_table
@@ -104,3 +104,44 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     return language_model.score(docs, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def runs_of_documents(docs: DataFrame) -> DataFrame:
+    """Stretches of every document that repeat with a fixed period three times or more.
+
+    The columns start, length, period and exponent_milli are those of the run that repeats
+    most often; the digests are of all runs and of the text with one period left of each.
+    """
+    found = periodic_runs.find_runs(docs)
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    # Runs come by their start, then period: a later one must repeat more often, compared without rounding.
+    longest = F.reduce("runs", none, lambda most, run: F.when(
+        most.isNull() | (run["length"] * most["period"] > most["length"] * run["period"]), run).otherwise(most))
+    written = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(written, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base: str, k: int = 8, rounds: int = 10) -> DataFrame:
+    """Cluster of every embedding, its squared distance from the centroid, and the sums of these distances."""
+    found = centroids.cluster(read_table(spark, base, "embeddings"), k, rounds)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that every document names or carries a notice of.
+
+    n_base, first_word, last_word and base_labels tell of the short forms in ``licences.PHRASES`` alone.
+    """
+    found = licences.find_licences(read_table(spark, base, "documents"), licences.PHRASES + licences.NOTICES)
+    short = F.filter("places", lambda p: p["notice"] < len(licences.PHRASES))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+    return found.select("doc_id", "n_words", F.size(short).cast("long").alias("n_base"), F.array_min(short["word"]).alias("first_word"),
+                        F.array_max(short["word"]).alias("last_word"), labels(short).alias("base_labels"),
+                        labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"))

@@ -59,12 +59,21 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``between`` gets the hash of any range of ``values``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values.astype(np.uint64) * _power(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of values[start:end] for each pair of bounds."""
+    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
+
+
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of values[start:end] for each pair of bounds, from one prefix sum."""
-    n = len(values)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values.astype(np.uint64) * _power(_BASE, n), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power(_INVERSE, n + 1)[start] + (end - start).astype(np.uint64))
+    return between(prefix_sums(values), start, end)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
