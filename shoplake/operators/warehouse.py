@@ -80,8 +80,14 @@ def recent_order_candidates(docs: DataFrame, as_of: str, days: int = 30) -> Data
     return latest_where(docs, created.isNull() | lookback(created, as_of, days))
 
 
-def order_rows(orders: DataFrame) -> DataFrame:
-    """The 34-column Orders layout."""
+def order_month(orders: DataFrame) -> DataFrame:
+    """The documents with ``OrderMonth``, the month that parts the three order tables; 1970-01-01 without a date."""
+    month = F.trunc(parse_shop_datetime("date_created"), "month")
+    return orders.withColumn("OrderMonth", F.coalesce(month, F.lit("1970-01-01").cast("date")))
+
+
+def order_rows(orders: DataFrame, *more: Column | str) -> DataFrame:
+    """The 34-column Orders layout, and ``more`` columns of the documents."""
     b, s = "billing", "shipping"
     t = clean_text
     return orders.select(
@@ -103,11 +109,11 @@ def order_rows(orders: DataFrame) -> DataFrame:
         t(f"{s}.company").alias("ShippingCompany"), t(f"{s}.address_1").alias("ShippingAddress1"),
         t(f"{s}.address_2").alias("ShippingAddress2"), t(f"{s}.city").alias("ShippingCity"),
         t(f"{s}.postcode").alias("ShippingPostcode"), t(f"{s}.country").alias("ShippingCountry"),
-        t("created_via").alias("CreatedVia"))
+        t("created_via").alias("CreatedVia"), *more)
 
 
-def order_item_rows(orders: DataFrame) -> DataFrame:
-    li = orders.select(F.col("id").alias("OrderID"), F.explode("line_items").alias("li"))
+def order_item_rows(orders: DataFrame, *more: str) -> DataFrame:
+    li = orders.select(F.col("id").alias("OrderID"), F.explode("line_items").alias("li"), *more)
     q = F.col("li.quantity")
     return li.select(
         F.col("li.id").alias("OrderItemID"), "OrderID", F.lit("line_item").alias("OrderItemType"),
@@ -116,16 +122,16 @@ def order_item_rows(orders: DataFrame) -> DataFrame:
         F.when(F.coalesce(q, F.lit(0)) == 0, F.lit(1)).otherwise(q).cast("int").alias("Quantity"),
         to_money("li.subtotal").alias("LineSubtotal"), to_money("li.subtotal_tax").alias("LineSubtotalTax"),
         to_money("li.total").alias("LineTotal"), to_money("li.total_tax").alias("LineTotalTax"),
-        F.lit(None).cast("string").alias("TaxClass"))
+        F.lit(None).cast("string").alias("TaxClass"), *more)
 
 
-def order_shipping_rows(orders: DataFrame) -> DataFrame:
-    sl = orders.select(F.col("id").alias("OrderID"), F.explode("shipping_lines").alias("sl"))
+def order_shipping_rows(orders: DataFrame, *more: str) -> DataFrame:
+    sl = orders.select(F.col("id").alias("OrderID"), F.explode("shipping_lines").alias("sl"), *more)
     return sl.select(
         F.col("sl.id").alias("ShippingItemID"), "OrderID",
         F.coalesce(clean_text("sl.method_title"), clean_text("sl.method_id"), F.lit("shipping"))
         .alias("ShippingMethod"),
-        to_money("sl.total").alias("ShippingCost"), to_money("sl.total_tax").alias("ShippingTax"))
+        to_money("sl.total").alias("ShippingCost"), to_money("sl.total_tax").alias("ShippingTax"), *more)
 
 
 def subscription_rows(subs: DataFrame) -> DataFrame:
@@ -140,8 +146,8 @@ def subscription_rows(subs: DataFrame) -> DataFrame:
         parse_shop_datetime("end_date_gmt").alias("EndDate"))
 
 
-def subscription_item_rows(subs: DataFrame) -> DataFrame:
-    li = subs.select(F.col("id").alias("SubscriptionID"), F.explode("line_items").alias("li"))
+def subscription_item_rows(subs: DataFrame, *more: str) -> DataFrame:
+    li = subs.select(F.col("id").alias("SubscriptionID"), F.explode("line_items").alias("li"), *more)
     q = F.col("li.quantity")
     return li.select(
         F.col("li.id").alias("SubscriptionItemID"), "SubscriptionID",
@@ -151,7 +157,7 @@ def subscription_item_rows(subs: DataFrame) -> DataFrame:
         F.when(F.coalesce(q, F.lit(0)) == 0, F.lit(1)).otherwise(q).cast("int").alias("Quantity"),
         to_money("li.subtotal").alias("LineSubtotal"), to_money("li.subtotal_tax").alias("LineSubtotalTax"),
         to_money("li.total").alias("LineTotal"), to_money("li.total_tax").alias("LineTotalTax"),
-        blank_to_null("li.tax_class").alias("TaxClass"), F.col("li.taxes").alias("LineTaxData"))
+        blank_to_null("li.tax_class").alias("TaxClass"), F.col("li.taxes").alias("LineTaxData"), *more)
 
 
 def subscription_shipping_rows(subs: DataFrame) -> DataFrame:
@@ -175,26 +181,26 @@ def current_stock(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest_by(ok, ["Warehouse", "Sku"], [F.col("fetched_at").desc()]), bad
 
 
-def stock_day(stock: DataFrame, day: str, names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One day of stock in the Stock layout with the standard product name."""
-    rows = stock.filter(parse_day("stock_date") == F.lit(day).cast("date"))
-    ok, bad = current_stock(rows)
-    out = ok.select(F.lit(day).cast("date").alias("StockDate"), "Warehouse", F.col("Sku").alias("ProductSKU"),
-                    F.col("Description").alias("ProductName"), F.col("ProductId").alias("ProductID"), *_counters())
+def stock_rows(current: DataFrame, date: Column, names: DataFrame) -> DataFrame:
+    """The Stock layout, with the standard product name, for the given date or dates."""
+    out = current.select(date.alias("StockDate"), "Warehouse", F.col("Sku").alias("ProductSKU"),
+                         F.col("Description").alias("ProductName"), F.col("ProductId").alias("ProductID"), *_counters())
     out = out.join(broadcast_if_small(names, 100_000), "ProductSKU", "left")
-    cols = ["StockDate", "Warehouse", "ProductSKU", "ProductName", "StandardisedProduct", "ProductID",
-            *STOCK_COUNTERS]
-    return out.select(*cols), bad
+    return out.select("StockDate", "Warehouse", "ProductSKU", "ProductName", "StandardisedProduct", "ProductID", *STOCK_COUNTERS)
 
 
-def stock_by_day(stock: DataFrame, lo: str, hi: str) -> DataFrame:
-    """The current snapshot stamped on every date from ``lo`` to ``hi`` inclusive."""
+def stock_day(stock: DataFrame, day: str, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One day of stock in the Stock layout."""
+    ok, bad = current_stock(stock.filter(parse_day("stock_date") == F.lit(day).cast("date")))
+    return stock_rows(ok, F.lit(day).cast("date"), names), bad
+
+
+def stock_by_day(stock: DataFrame, lo: str, hi: str, names: DataFrame) -> DataFrame:
+    """The current snapshot in the Stock layout, stamped on every date from ``lo`` to ``hi`` inclusive."""
     snap, _ = current_stock(stock)
     lo_d, hi_d = F.lit(lo).cast("date"), F.lit(hi).cast("date")
     days = F.when(lo_d <= hi_d, F.sequence(lo_d, hi_d)).otherwise(F.array().cast("array<date>"))
-    return snap.select(F.explode(days).alias("StockDate"), "Warehouse", F.col("Sku").alias("ProductSKU"),
-                       F.coalesce("Stock.StockAll", F.lit(0)).alias("StockAll"),
-                       F.coalesce("Stock.StockAvailable", F.lit(0)).alias("StockAvailable"))
+    return stock_rows(snap, F.explode(days), names)
 
 
 def latest_stock(stock: DataFrame) -> DataFrame:
@@ -269,7 +275,8 @@ def customer_updates_by_email(customers: DataFrame) -> tuple[DataFrame, DataFram
     rows = customers.select(
         clean_email("email").alias("Email"), F.col("id").alias("CustomerID"),
         name("first_name", "billing.first_name").alias("FirstName"),
-        name("last_name", "billing.last_name").alias("LastName"), date.alias("DateRegistered"), "fetched_at")
+        name("last_name", "billing.last_name").alias("LastName"), clean_text("billing.phone").alias("Phone"),
+        clean_text("billing.company").alias("Company"), date.alias("DateRegistered"), "fetched_at")
     ok, bad = split_rejects(rows, F.when(F.col("Email").isNull(), "no_email")
                             .when(F.col("DateRegistered").isNull(), "no_date"))
     ok = latest_by(ok, "Email", [F.col("fetched_at").desc(), F.col("CustomerID").desc()]).drop("fetched_at")
@@ -281,7 +288,7 @@ def subscription_updates(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
     start = F.coalesce(*[parse_shop_datetime(c) for c in ("date_created_gmt", "start_date_gmt", "date_created")])
     rows = subs.select(
         F.col("id").alias("SubscriptionID"), F.coalesce("status", F.lit("unknown")).alias("Status"),
-        F.col("customer_id").alias("CustomerID"),
+        F.col("customer_id").alias("CustomerID"), clean_text("billing.email").alias("BillingEmail"),
         F.coalesce(to_int("billing_interval"), F.lit(0)).alias("BillingInterval"),
         F.coalesce(blank_to_null("billing_period"), F.lit("month")).alias("BillingPeriod"),
         start.alias("StartDate"),
@@ -309,12 +316,9 @@ def customers_from_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_update_rows(orders: DataFrame) -> DataFrame:
-    """Orders rows as the incremental update writes them: text as given."""
-    return orders.select(
-        F.col("id").alias("OrderID"), F.coalesce("status", F.lit("unknown")).alias("OrderStatus"),
-        parse_shop_datetime("date_created").alias("OrderDate"),
-        parse_shop_datetime("date_modified").alias("OrderModified"), to_money("total").alias("OrderTotal"),
-        F.col("billing.email").alias("BillingEmail"), "fetched_at")
+    """Orders rows as the incremental update writes them: status and email as given; with ``fetched_at``."""
+    rows = order_rows(orders, F.coalesce("status", F.lit("unknown")).alias("_status"), F.col("billing.email").alias("_email"), "fetched_at")
+    return rows.withColumns({"OrderStatus": F.col("_status"), "BillingEmail": F.col("_email")}).drop("_status", "_email")
 
 
 def recent_order_updates(docs: DataFrame, as_of: str, days: int = 30) -> DataFrame:
@@ -330,11 +334,12 @@ def subscription_item_updates(subs: DataFrame) -> DataFrame:
     Product id 0 is kept, a missing quantity is 1 while 0 stays, a blank line
     total is null.
     """
-    li = subs.select(F.col("id").alias("SubscriptionID"), F.explode("line_items").alias("li"))
-    return li.select(F.col("li.id").alias("SubscriptionItemID"), "SubscriptionID",
-                     F.col("li.product_id").alias("ProductID"),
-                     F.coalesce(F.col("li.quantity"), F.lit(1)).cast("int").alias("Quantity"),
-                     to_money("li.total", None).alias("LineTotal"))
+    li = subs.select("id", F.explode("line_items").alias("li"))
+    one = li.select("id", F.array("li").alias("line_items"), F.col("li.product_id").alias("_product"),
+                    F.coalesce(F.col("li.quantity"), F.lit(1)).cast("int").alias("_quantity"), to_money("li.total", None).alias("_total"))
+    rows = subscription_item_rows(one, "_product", "_quantity", "_total")
+    return rows.withColumns({"ProductID": F.col("_product"), "Quantity": F.col("_quantity"), "LineTotal": F.col("_total")}) \
+        .drop("_product", "_quantity", "_total")
 
 
 def stock_daily_changes(stock: DataFrame) -> DataFrame:

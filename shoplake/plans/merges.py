@@ -13,9 +13,6 @@ from shoplake.operators import warehouse as wh
 from shoplake.operators import wide as wd
 from shoplake.sources.sinks import merge_counts, upsert
 
-ORDER_COLUMNS = ["OrderID", "OrderStatus", "OrderDate", "OrderModified", "OrderTotal", "BillingEmail"]
-
-
 def upsert_recent_orders(orders_table: DataFrame, docs: DataFrame, as_of: str = "2025-01-01 00:00:00",
                          days: int = 30) -> tuple[DataFrame, DataFrame]:
     """Overwrite or add Orders rows from orders created and modified in the window.
@@ -24,9 +21,8 @@ def upsert_recent_orders(orders_table: DataFrame, docs: DataFrame, as_of: str =
     processed, updated, inserted and failed counts. Merging the same documents
     again gives the same table.
     """
-    updates = wh.recent_order_updates(docs, as_of, days).select(*ORDER_COLUMNS)
-    target = orders_table.select(*ORDER_COLUMNS)
-    return upsert(target, updates, ["OrderID"], source_col="source"), merge_counts(target, updates, ["OrderID"])
+    updates = wh.recent_order_updates(docs, as_of, days)
+    return upsert(orders_table, updates, ["OrderID"], source_col="source"), merge_counts(orders_table, updates, ["OrderID"])
 
 
 def refresh_known_items(items_table: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Warehouse refresh jobs: nine normalised tables, stock and the CSV customer load.
 
-Every job writes its table as a new snapshot swapped in by pointer (see
-``shoplake.sources.sinks``) and quarantines rejected rows with a reason. Without
-a ``target`` folder the tables go to a fresh folder under the session's
-checkpoint root. Each returns the rows it wrote.
+Customers, products and subscriptions are written as new snapshots swapped in by pointer
+(see ``shoplake.sources.sinks``). Stock and the three order tables are parted by day and
+month, and a refresh rewrites the parts it changes (see ``shoplake.sources.parts``). Rejected
+rows are quarantined with a reason. Without a ``target`` folder the tables go to a fresh
+folder under the session's checkpoint root. Each job returns the rows it wrote.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from shoplake.operators import warehouse as wh
 from shoplake.session import scratch_path
 from shoplake.sources.landing import check_columns
-from shoplake.sources.sinks import (append_table, read_current, replace_children, replace_range, replace_table,
-                                   upsert)
+from shoplake.sources.parts import Change, replace_parts
+from shoplake.sources.sinks import add_rows, append_table, read_current, read_written, replace_table, upsert
 from shoplake.sources.tables import read_documents, read_table
 from shoplake.plans.sql_parts import clean as _c, email as _e, latest as _latest, money as _m, ts as _ts
 
 AS_OF = "2025-01-01 00:00:00"
 STOCK_DAY = "2024-12-31"
+CUSTOMER_COLUMNS = ["CustomerID", "Email", "FirstName", "LastName", "Phone", "Company", "DateRegistered"]
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
@@ -59,12 +61,19 @@ def _refreshed_orders(spark, base, as_of, days):
     return wh.recent_orders(docs.checkpoint(eager=True), as_of, days)
 
 
-def _replace_rows(spark: SparkSession, folder: str, table: str, rows: DataFrame, parents: DataFrame,
-                  key: str) -> DataFrame:
-    """Replace the rows of refreshed parents in an existing table, or create it."""
-    old = read_current(spark, f"{folder}/{table}")
-    merged = rows if old is None else replace_children(old, rows, parents, key)
-    return replace_table(merged, f"{folder}/{table}", keep_when_empty=False)
+def order_tables(orders: DataFrame) -> dict[str, Change]:
+    """Changes of the three order tables by which these orders replace their old versions."""
+    docs = wh.order_month(orders)
+    ids = docs.select(F.col("id").alias("OrderID"))
+    rows = {"Orders": wh.order_rows(docs, "OrderMonth"), "OrderItems": wh.order_item_rows(docs, "OrderMonth"),
+            "OrderShipping": wh.order_shipping_rows(docs, "OrderMonth")}
+    return {name: Change(table, "OrderMonth", ids, "OrderID") for name, table in rows.items()}
+
+
+def _refresh_order_table(spark: SparkSession, folder: str, table: str, orders: DataFrame) -> DataFrame:
+    change = order_tables(orders)[table]
+    replace_parts(spark, folder, {table: change})
+    return change.rows.drop("OrderMonth")
 
 
 def refresh_orders(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,
@@ -76,32 +85,24 @@ def refresh_orders(spark: SparkSession, base: str, as_of: str = AS_OF, days: int
     """
     folder = _target(spark, target, "warehouse")
     ok, bad = refreshed or _refreshed_orders(spark, base, as_of, days)
-    rows = wh.order_rows(ok)
     append_table(bad.select("id", "reason").withColumn("quarantined_at", F.current_timestamp()),
                  f"{folder}/_quarantine/Orders")
-    _replace_rows(spark, folder, "Orders", rows, rows.select("OrderID"), "OrderID")
-    return rows
+    return _refresh_order_table(spark, folder, "Orders", ok)
 
 
 def refresh_order_items(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,
                         target: str | None = None, refreshed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Replace all OrderItems of every refreshed order, also when it now has none."""
-    folder = _target(spark, target, "warehouse")
     ok, _ = refreshed or _refreshed_orders(spark, base, as_of, days)
-    rows = wh.order_item_rows(ok)
-    _replace_rows(spark, folder, "OrderItems", rows, ok.select(F.col("id").alias("OrderID")), "OrderID")
-    return rows
+    return _refresh_order_table(spark, _target(spark, target, "warehouse"), "OrderItems", ok)
 
 
 def refresh_order_shipping(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,
                            target: str | None = None,
                            refreshed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Replace all OrderShipping rows of every refreshed order."""
-    folder = _target(spark, target, "warehouse")
     ok, _ = refreshed or _refreshed_orders(spark, base, as_of, days)
-    rows = wh.order_shipping_rows(ok)
-    _replace_rows(spark, folder, "OrderShipping", rows, ok.select(F.col("id").alias("OrderID")), "OrderID")
-    return rows
+    return _refresh_order_table(spark, _target(spark, target, "warehouse"), "OrderShipping", ok)
 
 
 def _subs(spark: SparkSession, base: str, docs: DataFrame | None) -> DataFrame:
@@ -137,26 +138,17 @@ def load_stock_day(spark: SparkSession, base: str, day: str = STOCK_DAY, names:
     append_table(bad.select("Warehouse", "Sku", "stock_date", "reason").withColumn(
         "quarantined_at", F.current_timestamp()), f"{folder}/_quarantine/Stock")
     rows = rows.checkpoint(eager=True)
-    if rows.isEmpty():
-        return rows
-    old = read_current(spark, f"{folder}/Stock")
-    if old is None:
-        replace_table(rows, f"{folder}/Stock", partition_by=["StockDate"])
-    else:
-        replace_table(replace_range(old, rows, "StockDate", day, day), f"{folder}/Stock",
-                      partition_by=["StockDate"])
+    if not rows.isEmpty():
+        replace_parts(spark, folder, {"Stock": Change(rows, "StockDate")})
     return rows
 
 
-def stock_by_day(spark: SparkSession, base: str, lo: str = STOCK_DAY, hi: str = STOCK_DAY,
+def stock_by_day(spark: SparkSession, base: str, lo: str = STOCK_DAY, hi: str = STOCK_DAY, names: DataFrame | None = None,
                  target: str | None = None) -> DataFrame:
     """Stamp the current snapshot on every date of [lo, hi] in the Stock table."""
-    folder = _target(spark, target, "warehouse")
-    rows = wh.stock_by_day(read_table(spark, base, "stock_feed"), lo, hi)
-    old = read_current(spark, f"{folder}/StockByDay")
-    merged = rows if old is None else replace_range(old, rows, "StockDate", lo, hi)
-    replace_table(merged, f"{folder}/StockByDay", partition_by=["StockDate"])
-    return rows
+    rows = wh.stock_by_day(read_table(spark, base, "stock_feed"), lo, hi, names or wh.stock_names(spark))
+    replace_parts(spark, _target(spark, target, "warehouse"), {"Stock": Change(rows, "StockDate")})
+    return rows.select("StockDate", "Warehouse", "ProductSKU", "StockAll", "StockAvailable")
 
 
 def latest_stock_per_sku(spark: SparkSession, base: str) -> DataFrame:
@@ -170,36 +162,39 @@ def stock_daily_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_customer_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Clean the customer CSV export rows; quarantine bad lines, append the rest."""
+    """Clean the customer CSV export rows; quarantine bad lines, append the rest to Customers."""
     export = read_table(spark, base, "customer_export")
     check_columns(export, [*wh.EXPORT_COLUMNS, "export_file", "line_no"])
     ok, bad = wh.load_customer_export(export)
     folder = _target(spark, target, "warehouse")
     append_table(bad.withColumn("quarantined_at", F.current_timestamp()), f"{folder}/_quarantine/CustomerExport")
-    append_table(ok, f"{folder}/CustomersFromExport")
+    add_rows(ok.select(*CUSTOMER_COLUMNS), f"{folder}/Customers")
     return ok
 
 
 def upsert_customers_by_email(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Customer rows keyed by email, merged into the Customers-by-email table."""
+    """Customer rows keyed by email, merged into Customers; returns the merged rows without phone and company."""
     ok, bad = wh.customer_updates_by_email(read_documents(spark, base, "shop_customers"))
     folder = _target(spark, target, "warehouse")
     append_table(bad.select("CustomerID", "reason").withColumn("quarantined_at", F.current_timestamp()),
-                 f"{folder}/_quarantine/CustomersByEmail")
-    old = read_current(spark, f"{folder}/CustomersByEmail")
-    replace_table(ok if old is None else upsert(old, ok, ["Email"]), f"{folder}/CustomersByEmail")
-    return ok
+                 f"{folder}/_quarantine/Customers")
+    _merge(spark, f"{folder}/Customers", ok.select(*CUSTOMER_COLUMNS), "Email")
+    return ok.drop("Phone", "Company")
 
 
 def upsert_subscriptions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Incremental subscription rows merged by id; rows without a start date are quarantined."""
+    """Subscription rows merged into Subscriptions by id; rows without a start date are quarantined."""
     ok, bad = wh.subscription_updates(read_documents(spark, base, "shop_subscriptions"))
     folder = _target(spark, target, "warehouse")
     append_table(bad.select("SubscriptionID", "reason").withColumn("quarantined_at", F.current_timestamp()),
-                 f"{folder}/_quarantine/SubscriptionsIncremental")
-    old = read_current(spark, f"{folder}/SubscriptionsIncremental")
-    replace_table(ok if old is None else upsert(old, ok, ["SubscriptionID"]), f"{folder}/SubscriptionsIncremental")
-    return ok
+                 f"{folder}/_quarantine/Subscriptions")
+    _merge(spark, f"{folder}/Subscriptions", ok, "SubscriptionID")
+    return ok.drop("BillingEmail")
+
+
+def _merge(spark: SparkSession, table: str, rows: DataFrame, key: str) -> None:
+    old = read_current(spark, table)
+    replace_table(rows if old is None else upsert(old, rows, [key]), table)
 
 
 def customers_from_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -222,17 +217,17 @@ def warehouse_update_all(spark: SparkSession, base: str, skip: set[str] | None =
     """Run the nine refreshes in order, skipping named tables.
 
     One run record per finished step is appended to ``_runs``. A call with the
-    arguments of a run that stopped half-way resumes that run; after a finished
-    run it starts a new one and refreshes every table again. ``run_id`` names the
+    arguments of a run that stopped half-way, skipped tables included, resumes that
+    run; after a finished run it starts a new one and refreshes every table again. ``run_id`` names the
     run to resume. Returns (table_name, rows) per step.
     """
     folder = _target(spark, target, "warehouse")
     skip = set(skip or ())
     log_path = f"{folder}/_runs"
     done = {}
-    prev = read_current_log(spark, log_path)
-    job = f"{as_of}|{stock_day}|{orders_days_back}|"
+    prev = read_written(spark, log_path)
     wanted = {name for name, _ in STEPS if name not in skip}
+    job = f"{as_of}|{stock_day}|{orders_days_back}|{','.join(sorted(wanted))}|"
     if prev is not None:
         last = prev.filter(F.col("run_id").startswith(job)).orderBy(F.col("finished_at").desc()).first()
         resumed = run_id or (last["run_id"] if last else None)
@@ -271,15 +266,6 @@ def warehouse_update_all(spark: SparkSession, base: str, skip: set[str] | None =
     return spark.createDataFrame(result, "table_name string, rows bigint")
 
 
-def read_current_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """The run log at ``path``, or None before the first run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return None
-    return spark.read.parquet(path)
-
-
 # Reference SQL (DuckDB) for the jobs above, over the landed tables.
 LATEST_STOCK_PER_SKU_SQL = """
 SELECT Warehouse, Sku, CAST(stock_date AS DATE) AS stock_date, coalesce(Stock.StockAll, 0) AS StockAll,

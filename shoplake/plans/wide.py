@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import wide as wd
 from shoplake.plans.sql_parts import latest as _latest, ts as _ts
 from shoplake.session import scratch_path
-from shoplake.sources.sinks import read_current, replace_table
+from shoplake.sources.sinks import append_table, read_current, replace_table
 from shoplake.sources.tables import read_documents, read_table
 
 
@@ -27,10 +27,11 @@ def merge_into(spark: SparkSession, table: str, updates: DataFrame, key: str) ->
 
 
 def wide_orders_backfill(spark: SparkSession, base: str, year: int = 2024, table: str | None = None) -> DataFrame:
-    """Backfill one calendar year of orders into the wide orders table."""
+    """Backfill one calendar year of orders into the wide orders table; the merge counts go to its ``_merges``."""
     docs = wd.year_candidates(read_table(spark, base, "shop_orders"), year)
     rows = wd.wide_orders(wd.orders_in_year(docs, year))
-    merge_into(spark, table or scratch_path(spark, "wide_orders"), rows, "order_id")
+    table = table or scratch_path(spark, "wide_orders")
+    append_table(merge_into(spark, table, rows, "order_id"), f"{table}/_merges")
     return rows
 
 

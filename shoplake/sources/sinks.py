@@ -81,6 +81,15 @@ def replace_table(df: DataFrame, table: str, keep_when_empty: bool = True,
     return fresh
 
 
+def add_rows(df: DataFrame, table: str) -> None:
+    """Add rows to the live snapshot of ``table``, or start the table with them."""
+    live = current_snapshot(df.sparkSession, table)
+    if live is None:
+        replace_table(df, table)
+    else:
+        df.write.mode("append").parquet(live)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows (logs, alerts, accepted loads) to a Parquet folder."""
     writer = df.write.mode("append")
