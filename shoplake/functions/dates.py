@@ -29,11 +29,14 @@ def parse_shop_datetime(c) -> Column:
     return F.when(s.rlike(SHOP_DATETIME), _make_ntz(s))
 
 
-def parse_iso_or_epoch(c) -> Column:
-    """ISO date-time (offset dropped) or up to ten digits of UTC epoch seconds."""
+def parse_iso_or_epoch(c, iso: str = ISO_DATETIME) -> Column:
+    """ISO date-time (offset dropped) or up to ten digits of UTC epoch seconds.
+
+    ``iso`` is the pattern of date-times; SHOP_DATETIME takes those with a T only.
+    """
     s = strip(c)
     epoch = F.timestamp_add("SECOND", s.try_cast("bigint"), F.lit(EPOCH).cast("timestamp_ntz"))
-    return (F.when(s.rlike(ISO_DATETIME), _make_ntz(s))
+    return (F.when(s.rlike(iso), _make_ntz(s))
              .when(s.rlike(EPOCH_SECONDS), epoch))
 
 

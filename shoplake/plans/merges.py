@@ -7,11 +7,16 @@ result is the caller's choice (``replace_table`` swaps it in atomically).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplake.functions import parse_shop_datetime
 from shoplake.operators import warehouse as wh
 from shoplake.operators import wide as wd
-from shoplake.sources.sinks import merge_counts, upsert
+from shoplake.plans.warehouse import order_tables
+from shoplake.sources.parts import read_parts, replace_parts
+from shoplake.sources.sinks import append_table, merge_counts, upsert
+from shoplake.sources.tables import latest_documents
 
 def upsert_recent_orders(orders_table: DataFrame, docs: DataFrame, as_of: str = "2025-01-01 00:00:00",
                          days: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -25,6 +30,48 @@ def upsert_recent_orders(orders_table: DataFrame, docs: DataFrame, as_of: str =
     return upsert(orders_table, updates, ["OrderID"], source_col="source"), merge_counts(orders_table, updates, ["OrderID"])
 
 
+def sync_orders(spark: SparkSession, folder: str, docs: DataFrame, as_of: str, days: int = 60) -> DataFrame:
+    """Bring Orders, OrderItems and OrderShipping in ``folder`` up to date with every edit of the last ``days`` days.
+
+    ``docs`` are landed versions of orders of any age. The latest one of an order that was
+    modified in the window replaces its header, lines and shipping, even by none; lines
+    without a name or a quantity of at least 1 are left out. All three tables change
+    together. Versions that the tables already hold are skipped, so a second run rewrites
+    nothing. Counts of updated and inserted orders go to ``_merges/Orders``.
+
+    Returns one row per order in the tables with the number of its lines and ``source``:
+    update if an edit of the window gave its present state, else target.
+    """
+    parsed = parse_shop_datetime("date_created").isNotNull() & wh.lookback(parse_shop_datetime("date_modified"), as_of, days)
+    named = F.filter("line_items", lambda li: (li["name"] != "") & (li["quantity"] >= 1))
+    edits = latest_documents(docs).filter(parsed).withColumn("line_items", named)
+    held = read_parts(spark, folder, "Orders")
+    fresh = edits
+    if held is not None:
+        known = held.select(F.col("OrderID").alias("id"), F.col("FetchedAt").alias("fetched_at"))
+        fresh = edits.join(known, ["id", "fetched_at"], "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    if not fresh.isEmpty():
+        ids = ids_of(fresh)
+        counts = merge_counts(ids.limit(0) if held is None else held, ids, ["OrderID"]).checkpoint(eager=True)
+        replace_parts(spark, folder, order_tables(fresh))
+        append_table(counts, f"{folder}/_merges/Orders")
+
+    def lines(table: str, name: str) -> DataFrame:
+        rows = read_parts(spark, folder, table)
+        return (ids_of(edits).limit(0) if rows is None else rows).groupBy("OrderID").agg(F.count("*").alias(name))
+
+    orders = read_parts(spark, folder, "Orders")
+    updated = ids_of(edits).withColumn("source", F.lit("update"))
+    return orders.select("OrderID", "OrderStatus", "OrderModified", "OrderTotal").join(lines("OrderItems", "item_rows"), "OrderID", "left") \
+        .join(lines("OrderShipping", "shipping_rows"), "OrderID", "left").join(updated, "OrderID", "left") \
+        .fillna(0, ["item_rows", "shipping_rows"]).fillna("target", ["source"])
+
+
+def ids_of(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("id").alias("OrderID"))
+
+
 def refresh_known_items(items_table: DataFrame, docs: DataFrame) -> DataFrame:
     """Upsert lines only of subscriptions already in the SubscriptionItems table.
 

@@ -62,10 +62,13 @@ def _refreshed_orders(spark, base, as_of, days):
 
 
 def order_tables(orders: DataFrame) -> dict[str, Change]:
-    """Changes of the three order tables by which these orders replace their old versions."""
+    """Changes of the three order tables by which these orders replace their old versions.
+
+    Orders also keep when their document was fetched.
+    """
     docs = wh.order_month(orders)
     ids = docs.select(F.col("id").alias("OrderID"))
-    rows = {"Orders": wh.order_rows(docs, "OrderMonth"), "OrderItems": wh.order_item_rows(docs, "OrderMonth"),
+    rows = {"Orders": wh.order_rows(docs, F.col("fetched_at").alias("FetchedAt"), "OrderMonth"), "OrderItems": wh.order_item_rows(docs, "OrderMonth"),
             "OrderShipping": wh.order_shipping_rows(docs, "OrderMonth")}
     return {name: Change(table, "OrderMonth", ids, "OrderID") for name, table in rows.items()}
 
@@ -73,7 +76,7 @@ def order_tables(orders: DataFrame) -> dict[str, Change]:
 def _refresh_order_table(spark: SparkSession, folder: str, table: str, orders: DataFrame) -> DataFrame:
     change = order_tables(orders)[table]
     replace_parts(spark, folder, {table: change})
-    return change.rows.drop("OrderMonth")
+    return change.rows.drop("OrderMonth", "FetchedAt")
 
 
 def refresh_orders(spark: SparkSession, base: str, as_of: str = AS_OF, days: int = 30,

@@ -34,13 +34,17 @@ def check_columns(df: DataFrame, required: list[str]) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
     """A UTF-8 CSV export with a header; every cell is read as text.
 
-    Columns are matched by header name, the file name and line number are kept
-    so that rejected lines can be traced back.
+    Columns are matched by header name and others are ignored. ``export_file`` and
+    ``line_no`` tell where a record stands: the file, and the record's number in it from 1,
+    the header not counted. A record may span several lines of text, in quotes.
     """
     df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
           .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
     check_columns(df, required)
-    return df.select(*required, F.col("_metadata.file_path").alias("export_file"))
+    # One task reads a whole file in order, so its records have consecutive numbers.
+    place = df.select(*required, F.col("_metadata.file_path").alias("export_file"), F.monotonically_increasing_id().alias("_n"))
+    first = place.groupBy("export_file").agg(F.min("_n").alias("_first"))
+    return place.join(first, "export_file").select(*required, "export_file", (F.col("_n") - F.col("_first") + 1).alias("line_no"))
 
 
 def read_stock_feed(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
