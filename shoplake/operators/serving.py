@@ -270,16 +270,3 @@ def reconcile_copies(full: DataFrame, serving: DataFrame, since: str | None = No
         u = u.filter(F.col("created") >= F.lit(since).cast("timestamp_ntz"))
     return u.groupBy("copy").agg(F.count(F.lit(1)).alias("rows"), F.min("created").alias("earliest"),
                                  F.max("created").alias("latest"))
-
-
-def order_margins(orders: DataFrame, costs: DataFrame) -> DataFrame:
-    """Cost, revenue, margin and margin percentage per order.
-
-    ``costs`` holds (order_id, cost). Revenue is the order total; the margin
-    percentage is null when the revenue is 0.
-    """
-    rev = orders.select(F.col("id").alias("order_id"), to_money("total").alias("revenue"))
-    j = rev.join(costs.select("order_id", F.col("cost").cast(MONEY).alias("cost")), "order_id", "left")
-    margin = (F.col("revenue") - F.col("cost")).cast(MONEY)
-    return j.select("order_id", "cost", "revenue", margin.alias("margin"),
-                    F.round(F.try_divide(margin * 100, F.col("revenue")), 2).cast("decimal(9,2)").alias("margin_pct"))

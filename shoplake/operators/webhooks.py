@@ -73,7 +73,12 @@ def _json_object(text: Column) -> Column:
     Inside brackets, anything after the object breaks the array or adds to it.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(PAYLOAD), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generator's only row: Spark copies no generator into filters and later columns."""
+    return F.explode(F.array(value))
 
 
 def decode(raw: DataFrame) -> DataFrame:
@@ -81,8 +86,10 @@ def decode(raw: DataFrame) -> DataFrame:
 
     JSON objects give their top-level keys with values as JSON text; forms give
     their decoded fields. Adds ``valid``, ``reason`` (empty, content_type or
-    parse) and ``payload``; keeps the other request columns.
+    parse) and ``payload``; keeps the other request columns. Decoded requests come back as they are.
     """
+    if "payload" in raw.columns:
+        return raw
     ct = content_type(F.col("content_type"))
     text = F.col("body").cast("string")
     utf8 = F.is_valid_utf8(text)
@@ -92,7 +99,7 @@ def decode(raw: DataFrame) -> DataFrame:
     empty = F.coalesce(F.octet_length("body") == 0, F.lit(True))
     reason = (F.when(empty, "empty").when(~ct.isin(JSON, FORM), "content_type")
                .when(F.col("_payload").isNull(), "parse"))
-    return (raw.withColumn("_payload", parsed)
+    return (raw.select("*", computed_once(parsed).alias("_payload"))
             .withColumn("reason", reason)
             .withColumn("valid", F.col("reason").isNull())
             .withColumn("payload", F.when(F.col("valid"), F.col("_payload")))
@@ -107,7 +114,7 @@ def json_events(raw: DataFrame, routes: list[str] | None = None) -> DataFrame:
     p = F.col("payload")
     return ev.select(
         "request_id", "delivery_id", "received_at", "route", "source", "payload",
-        F.from_json(p["billing"], BILLING).alias("billing"),
+        computed_once(F.from_json(p["billing"], BILLING)).alias("billing"),
         F.from_json(p["line_items"], LINES).alias("line_items"))
 
 
@@ -232,6 +239,9 @@ def product_field_deltas(raw: DataFrame, contacts: DataFrame, classified: DataFr
     return field_deltas(ev, classified).select("request_id", "line_pos", "contact_id", "field", "delta")
 
 
+LAST_ORDERED_FIELD = 13
+
+
 def last_ordered(raw: DataFrame, contacts: DataFrame, classified: DataFrame) -> DataFrame:
     """CRM field 13 per contact: ``P_<family>`` of each classified line of its
     latest order event that has any, in line order with repeats.
@@ -314,17 +324,14 @@ def stored_field(contacts: DataFrame, field: int) -> DataFrame:
                            (F.size(entry) > 0).alias("present"))
 
 
-def floored_counter(steps: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Batch form of the floored counter: value after all steps in event order.
-
-    With running sum S of the steps and start x0, the value after the last step
-    is S - least(-x0, min_k S_k). The running minimum is computed in two
-    levels so that one contact with a large share of the events is split: each
-    (contact, hour) segment is ordered on its own and summarised by its sum
-    and its lowest running sum, then the few segments of a contact are
-    combined in order.
+def counter_sums(steps: DataFrame) -> DataFrame:
+    """(contact_id, total, low, steps): all that the steps of a contact do to its counter.
+
+    ``low`` is the lowest running sum in event order. It is found in two levels so that
+    one contact with a large share of the events is split: each (contact, hour) segment
+    is ordered on its own and summarised by its sum and its lowest running sum, then the
+    few segments of a contact are combined in order.
     """
-    start = stored_field(contacts, COUNTER_FIELD).select("contact_id", "start")
     # Hour of the wall-clock time as sortable text: no time zone is involved.
     seg = steps.withColumn("_seg", F.date_format("received_at", "yyyy-MM-dd HH"))
     w1 = Window.partitionBy("contact_id", "_seg").orderBy("received_at", "request_id")
@@ -334,11 +341,20 @@ def floored_counter(steps: DataFrame, contacts: DataFrame) -> DataFrame:
     w2 = Window.partitionBy("contact_id").orderBy("_seg")
     segs = segs.withColumn("_before", F.coalesce(F.sum("a").over(w2.rowsBetween(Window.unboundedPreceding, -1)),
                                                  F.lit(0)))
-    per = segs.groupBy("contact_id").agg(F.sum("a").alias("S"), F.min(F.col("_before") + F.col("m")).alias("low"),
-                                         F.sum("n").alias("steps"))
-    per = per.join(start, "contact_id", "left").withColumn("x0", F.coalesce("start", F.lit(0)))
-    return per.select("contact_id", (F.col("S") - F.least(-F.col("x0"), F.col("low"))).cast("bigint").alias("value"),
-                      F.col("steps").cast("bigint").alias("steps"))
+    return segs.groupBy("contact_id").agg(F.sum("a").alias("total"), F.min(F.col("_before") + F.col("m")).alias("low"),
+                                          F.sum("n").alias("steps"))
+
+
+def floored(start: Column) -> Column:
+    """Counter after the steps of ``counter_sums``, each floored at 0."""
+    return (F.col("total") - F.least(-start, F.col("low"))).cast("bigint")
+
+
+def floored_counter(steps: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Batch form of the floored counter: value after all steps in event order."""
+    start = stored_field(contacts, COUNTER_FIELD).select("contact_id", "start")
+    sums = counter_sums(steps).join(start, "contact_id", "left")
+    return sums.select("contact_id", floored(F.coalesce("start", F.lit(0))).alias("value"), F.col("steps").cast("bigint").alias("steps"))
 
 
 IDEAL_METHODS = ["iDEAL", "Bancontact"]

@@ -8,12 +8,18 @@ under the session's checkpoint root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import catalogue as cat
-from shoplake.plans.crm import (COMPLIMENTARY_ORDERS_SQL, PAYMENT_DATE_SHIFT_SQL, PRODUCT_FIELD_DELTAS_SQL,
-                                SUBSCRIPTION_COUNTER_SQL, WEBHOOK_FACTS_SQL)
+from shoplake.operators.contacts import apply_fields, field_actions, stored_fields
+from shoplake.operators.webhooks import LAST_ORDERED_FIELD
+from shoplake.plans.crm import (COMPLIMENTARY_ORDERS_SQL, LAST_ORDERED_ITEM_SQL, PAYMENT_DATE_SHIFT_SQL, PRODUCT_FIELD_DELTAS_SQL,
+                                SUBSCRIPTION_COUNTER_SQL, WEBHOOK_FACTS_SQL, last_ordered_item)
 from shoplake.session import scratch_path
+from shoplake.sources.sinks import to_outbox
 from shoplake.sources.tables import read_documents, read_table, table_path
 from shoplake.streaming import webhooks as st
 
@@ -54,6 +60,20 @@ def webhook_outbox(spark: SparkSession, base: str, work: str | None = None) -> D
                          f"{work}/outbox", f"{work}/_checkpoint")
 
 
+def contact_state_after_outbox(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """CRM field values of every contact once all queued actions are applied, to reconcile with the CRM's own export."""
+    work = _paths(spark, work, "contact-state")
+    contact_product_totals(spark, base, f"{work}/products")
+    subscription_counter(spark, base, f"{work}/counter")
+    last = last_ordered_item(spark, base).withColumn("field", F.lit(LAST_ORDERED_FIELD))
+    queue = to_outbox(last, "crm", F.concat_ws(":", "contact_id", "field"), "set_field", ["contact_id", "field", "value"])
+    queue.write.mode("overwrite").partitionBy("channel").parquet(f"{work}/last/outbox/batch=0")
+    queued = [spark.read.schema("channel string, key string, action string, payload string, batch int").parquet(f"{work}/{part}/outbox")
+              for part in ("products", "counter", "last")]
+    actions = field_actions(reduce(DataFrame.unionByName, queued))
+    return apply_fields(stored_fields(read_table(spark, base, "crm_contacts")), actions)
+
+
 # Reference SQL (DuckDB): the final state of the streams over all landed requests.
 # The stream of the counter ends where the batch form does.
 STREAM_SUBSCRIPTION_COUNTER_SQL = SUBSCRIPTION_COUNTER_SQL
@@ -72,6 +92,18 @@ SELECT contact_id, field, CAST(start + added AS BIGINT) AS value, start + added
 FROM j
 """
 
+CONTACT_STATE_SQL = f"""
+WITH stored AS (SELECT contact_id, f.field AS field, last(f.value ORDER BY i) AS stored
+                FROM (SELECT contact_id, unnest(fields) AS f, generate_subscripts(fields, 1) AS i FROM crm_contacts) GROUP BY ALL),
+t AS ({CONTACT_PRODUCT_TOTALS_SQL}), c AS ({STREAM_SUBSCRIPTION_COUNTER_SQL}), l AS ({LAST_ORDERED_ITEM_SQL}),
+sent AS (SELECT contact_id, field, CAST(value AS VARCHAR) AS value FROM t WHERE changed OR created
+         UNION ALL SELECT contact_id, 21, CAST(value AS VARCHAR) FROM c WHERE steps > 0
+         UNION ALL SELECT contact_id, 13, value FROM l)
+SELECT coalesce(s.contact_id, a.contact_id) AS contact_id, coalesce(s.field, a.field) AS field, s.stored,
+       CASE WHEN a.contact_id IS NOT NULL THEN a.value ELSE s.stored END AS value
+FROM stored s FULL JOIN sent a ON a.contact_id = s.contact_id AND a.field = s.field
+"""
+
 # One log row per request: invalid (400) when the body does not decode, else 200
 # with success or error from the route's handler.
 WEBHOOK_DELIVERY_LOG_SQL = f"""

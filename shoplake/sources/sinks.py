@@ -98,10 +98,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, place, _ = _fs(spark, path)
+    return fs.exists(place)
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows of a Parquet folder, or None before the first write."""
-    fs, folder, _ = _fs(spark, path)
-    return spark.read.parquet(path) if fs.exists(folder) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def append_new(df: DataFrame, path: str, keys: list[str]) -> None:

@@ -8,18 +8,12 @@ request is counted twice.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions import clean_email, digits_or_zero, parse_shop_datetime, strip, to_long
 from shoplake.operators import webhooks as wh
-from shoplake.sources.sinks import to_outbox
+from shoplake.sources.sinks import path_exists, to_outbox
 from shoplake.sources.tables import latest_by
 
 REQUEST_SCHEMA = ("request_id bigint, delivery_id bigint, received_at timestamp_ntz, route string, source string, "
@@ -79,53 +73,40 @@ def stored_values(contacts: DataFrame) -> DataFrame:
     return stored.groupBy("contact_id", "field").agg(F.first("raw").alias("raw"))
 
 
-def product_totals_stream(requests: DataFrame, contacts: DataFrame, classified: DataFrame, stored: DataFrame,
-                          index: DataFrame | None = None) -> DataFrame:
-    """Running sum of line deltas per (contact, field), as a streaming aggregate.
-
-    ``first`` keeps what the CRM held when the key was first seen. A later run
-    goes on from there, also when the CRM has applied the updates of an earlier one.
-    """
-    ev = wh.contact_events(requests, contacts, [wh.PRODUCT_FIELDS], index)
-    deltas = wh.field_deltas(ev, classified).join(stored, ["contact_id", "field"], "left")
-    start = F.when(F.col("raw").isNull(), F.lit(0).cast("bigint")).otherwise(digits_or_zero(F.col("raw")))
-    # The run's own time is the same in all of its rows, so the earliest run decides.
-    seen = F.struct(F.lit(time.time_ns()).alias("at"), start.alias("start"), F.col("raw").isNull().alias("created"))
-    return deltas.groupBy("contact_id", "field").agg(F.sum("delta").alias("added"), F.min(seen).alias("first"))
-
-
-def total_values(totals: DataFrame) -> DataFrame:
-    """value = first stored value + added; changed and created flags against that value."""
-    value = (F.col("first.start") + F.col("added")).cast("bigint")
-    return totals.select("contact_id", "field", value.alias("value"), (value != F.col("first.start")).alias("changed"),
-                         F.col("first.created").alias("created"))
-
-
 def run_product_totals(spark: SparkSession, requests_path: str, contacts: DataFrame, classified: DataFrame,
                        table: str, outbox: str, checkpoint: str) -> DataFrame:
-    """Keep the running totals table and CRM outbox current; returns the final values.
+    """Keep the running totals and the CRM outbox current; returns (contact_id, field, value, changed, created).
 
-    Each micro-batch brings the new running sums of the touched keys (update
-    mode); they are merged into the totals snapshot by key, and the absolute
-    new values are queued as CRM field updates or creates, so replaying a batch
-    after a failure writes the same rows again.
+    Each micro-batch adds its deltas to the totals of the batches before it and queues the
+    new values as CRM field updates or creates. What the CRM held when a total was first
+    touched is written down before anything is queued. A batch repeated after a stop starts
+    from there, also if the CRM has applied its updates by then, and writes the same rows.
     """
+    keys = ["contact_id", "field"]
     contacts, index = static_side(contacts)
     classified = classified.checkpoint(eager=True)
     stored = stored_values(contacts).checkpoint(eager=True)
-    stream = product_totals_stream(read_requests(spark, requests_path), contacts, classified, stored, index)
+    zero = F.lit(0).cast("bigint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        _write_changes(batch, table, batch_id)
-        rows = total_values(batch)
-        action = F.when(F.col("created"), "create_field").otherwise("update_field")
-        out = to_outbox(rows.filter(F.col("changed") | F.col("created")), "crm",
-                        F.concat_ws(":", "contact_id", "field"), action, ["contact_id", "field", "value"])
+        events = wh.contact_events(batch, contacts, [wh.PRODUCT_FIELDS], index)
+        added = wh.field_deltas(events, classified).groupBy(*keys).agg(F.sum("delta").alias("added")).checkpoint(eager=True)
+        held = held_before(spark, table, batch_id, keys)
+        new = added.select(*keys) if held is None else added.join(held, keys, "left_anti").select(*keys)
+        raw = F.col("raw")
+        first = new.join(stored, keys, "left").select(
+            *keys, F.when(raw.isNull(), zero).otherwise(digits_or_zero(raw)).alias("start"), raw.isNull().alias("created"))
+        known = _write_once(first, f"{table}-start/batch={batch_id}").withColumn("value", F.col("start"))
+        known = known if held is None else known.unionByName(held.join(added, keys, "left_semi"))
+        rows = added.join(known, keys).withColumn("value", (F.col("value") + F.col("added")).cast("bigint")).drop("added")
+        rows = write_held(rows, held, table, batch_id, keys)
+        changed = F.col("value") != F.col("start")
+        out = to_outbox(rows.filter(changed | F.col("created")), "crm", F.concat_ws(":", *keys),
+                        F.when(F.col("created"), "create_field").otherwise("update_field"), [*keys, "value"])
         _write_batch(out, outbox, batch_id)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return total_values(read_changes(spark, table, ["contact_id", "field"]))
+    _run(read_requests(spark, requests_path).writeStream.foreachBatch(merge), checkpoint)
+    return held_now(spark, table, keys).select(*keys, "value", (F.col("value") != F.col("start")).alias("changed"), "created")
 
 
 def _write_batch(rows: DataFrame, outbox: str, batch_id: int) -> None:
@@ -137,81 +118,72 @@ def _write_batch(rows: DataFrame, outbox: str, batch_id: int) -> None:
     rows.write.mode("overwrite").partitionBy("channel").parquet(f"{outbox}/batch={batch_id}")
 
 
-def _write_changes(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changed keys (absolute values) to its own folder.
-
-    The table is a changelog: per-batch cost is the size of the update, not of
-    the table, and a replayed batch overwrites its own folder.
-    """
-    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-
-def read_changes(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Current value per key of a changelog table: the row of the latest batch."""
-    changes = spark.read.parquet(table)
-    return latest_by(changes, keys, [F.col("batch").desc()]).drop("batch")
+def _write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows, unless an earlier attempt finished writing there; returns what is there."""
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-# --- floored subscription counter --------------------------------------------
+# --- values kept across micro-batches ------------------------------------------
 
-COUNTER_OUT = "contact_id long, value long, steps long"
-COUNTER_STATE = "value long, steps long"
+# Every so many micro-batches all values are written, so that reading goes no further back.
+WHOLE_EVERY = 20
 
 
-def _floored(start: int, steps: np.ndarray) -> int:
-    """Value after applying +1/-1 steps from ``start``, never going below 0."""
-    if len(steps) == 0:
-        return start
-    s = np.cumsum(steps)
-    low = min(0, int(np.min(start + s)))
-    return int(start + s[-1] - low)
+def held_before(spark: SparkSession, table: str, batch_id: int, keys: list[str]) -> DataFrame | None:
+    """Value per key as the micro-batches before this one left it; None before the first."""
+    if batch_id == 0:
+        return None
+    whole = (batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY
+    changes = spark.read.parquet(table).filter((F.col("batch") >= whole) & (F.col("batch") < batch_id))
+    return latest_by(changes, keys, [F.col("batch").desc()]).drop("batch")
 
 
-def _count(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [p for p in pdfs]
-    batch = pd.concat(frames).sort_values(["received_at", "request_id"])
-    if state.exists:
-        value, steps = state.get
-    else:
-        value, steps = int(batch["start"].iloc[0]), 0
-    moves = batch["step"].to_numpy(dtype=np.int64)
-    value = _floored(int(value), moves)
-    steps = int(steps) + int(np.count_nonzero(moves))
-    state.update((value, steps))
-    yield pd.DataFrame({"contact_id": [key[0]], "value": [value], "steps": [steps]})
+def held_now(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    last = spark.read.parquet(table).agg(F.max("batch")).first()[0]
+    return held_before(spark, table, last + 1, keys)
 
 
-def counter_stream(requests: DataFrame, contacts: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Field 21 per contact: one integer of state per contact across micro-batches.
+def write_held(rows: DataFrame, held: DataFrame | None, table: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Write a micro-batch's new values to a folder of its own, which a repeated batch overwrites; returns them."""
+    rows = rows.checkpoint(eager=True)
+    whole = batch_id % WHOLE_EVERY == 0 and held is not None
+    all_rows = rows.unionByName(held.join(rows, keys, "left_anti")) if whole else rows
+    all_rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    return rows
 
-    Steps are applied in (received_at, request_id) order within a batch and in
-    arrival order across batches.
-    """
-    steps = wh.counter_steps(requests, contacts, index)
-    start = wh.stored_field(contacts, wh.COUNTER_FIELD).select("contact_id", "start")
-    s = steps.join(start, "contact_id", "left").withColumn("start", F.coalesce("start", F.lit(0)).cast("bigint"))
-    return s.groupBy("contact_id").applyInPandasWithState(
-        _count, COUNTER_OUT, COUNTER_STATE, "update", GroupStateTimeout.NoTimeout)
 
+# --- floored subscription counter --------------------------------------------
 
 def run_counter(spark: SparkSession, requests_path: str, contacts: DataFrame, table: str, outbox: str,
                 checkpoint: str) -> DataFrame:
-    """Keep the counter changelog and CRM outbox current from the request stream.
+    """Keep the subscription counter of every contact and the CRM outbox current; returns (contact_id, value, steps).
 
-    Returns the final value per contact.
+    One value per contact is kept across micro-batches. The steps of a batch are summed up per
+    contact before they meet it, in (received_at, request_id) order, so no task holds all
+    events of a contact. Batches count in order of arrival.
     """
+    keys = ["contact_id"]
     contacts, index = static_side(contacts)
-    stream = counter_stream(read_requests(spark, requests_path), contacts, index)
+    stored = wh.stored_field(contacts, wh.COUNTER_FIELD).select("contact_id", "start").checkpoint(eager=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        _write_changes(batch, table, batch_id)
-        out = to_outbox(batch, "crm", F.concat_ws(":", "contact_id", F.lit(wh.COUNTER_FIELD)), "set_field",
-                        ["contact_id", "value"])
+        sums = wh.counter_sums(wh.counter_steps(batch, contacts, index)).join(stored, keys, "left")
+        held = held_before(spark, table, batch_id, keys)
+        earlier = sums.limit(0).select(*keys, F.lit(0).cast("bigint").alias("value"), F.lit(0).cast("bigint").alias("past")) \
+            if held is None else held.withColumnRenamed("steps", "past")
+        rows = sums.join(earlier, keys, "left").select(
+            *keys, wh.floored(F.coalesce("value", "start", F.lit(0))).alias("value"),
+            (F.col("steps") + F.coalesce("past", F.lit(0))).cast("bigint").alias("steps"))
+        rows = write_held(rows, held, table, batch_id, keys)
+        field = F.lit(wh.COUNTER_FIELD)
+        out = to_outbox(rows.filter("steps > 0").withColumn("field", field), "crm", F.concat_ws(":", "contact_id", field), "set_field",
+                        ["contact_id", "field", "value"])
         _write_batch(out, outbox, batch_id)
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return read_changes(spark, table, ["contact_id"])
+    _run(read_requests(spark, requests_path).writeStream.foreachBatch(merge), checkpoint)
+    return held_now(spark, table, keys)
 
 
 # --- delivery log ------------------------------------------------------------
@@ -273,7 +245,8 @@ def run_delivery_log(spark: SparkSession, requests_path: str, contacts: DataFram
     contacts, index = static_side(contacts)
     products = products.select("id").checkpoint(eager=True)
     log = delivery_log(read_requests(spark, requests_path), contacts, products, verify, index=index)
-    log = log.withColumn("log_date", F.to_date("processed_at"))
+    # A few tasks per date, so that a long replay does not write a file per date and task.
+    log = log.withColumn("log_date", F.to_date("processed_at")).repartition(F.col("log_date"), F.pmod(F.xxhash64("request_id"), F.lit(4)))
     _run(log.writeStream.outputMode("append").format("parquet").option("path", table).partitionBy("log_date"),
          checkpoint)
     return spark.read.parquet(table).drop("log_date")
@@ -292,7 +265,7 @@ def outbox_rows(requests: DataFrame, contacts: DataFrame, classified: DataFrame,
     last = lines.groupBy("request_id", "contact_id").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("line_pos", "family"))), lambda x: F.concat(F.lit("P_"), x["family"])),
         ",").alias("value"))
-    b = to_outbox(last, "crm", F.concat_ws(":", "contact_id", F.lit(13)), "set_field",
+    b = to_outbox(last, "crm", F.concat_ws(":", "contact_id", F.lit(wh.LAST_ORDERED_FIELD)), "set_field",
                   ["request_id", "contact_id", "value"])
     tags_ev = wh.basket_tags(requests, contacts, classified, index)
     c = to_outbox(tags_ev, "crm", F.col("contact_id"), "add_tags", ["request_id", "contact_id", "tags"])
@@ -325,7 +298,7 @@ def run_outbox(spark: SparkSession, requests_path: str, contacts: DataFrame, cla
     classified = classified.checkpoint(eager=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(outbox_rows(batch, contacts, classified, customers, products, index), outbox, batch_id)
+        _write_batch(outbox_rows(wh.decode(batch).checkpoint(eager=True), contacts, classified, customers, products, index), outbox, batch_id)
 
     _run(read_requests(spark, requests_path).writeStream.foreachBatch(handle), checkpoint)
     return spark.read.parquet(outbox)

@@ -1,11 +1,14 @@
 """Streaming jobs: equal to the batch rules, and a restart from checkpoint changes nothing."""
 
 import os
+import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import catalogue as cat
+from shoplake.operators.contacts import apply_fields, field_actions, stored_fields
 from shoplake.plans import streams
 from shoplake.sources.tables import read_table
 from shoplake.streaming import webhooks as st
@@ -143,3 +146,69 @@ def test_outbox_actions_match_handlers(spark, data_dir, tmp_folder):
     assert counts.get(("shop", "update_next_payment"), 0) == shifts
     assert counts.get(("crm", "add_to_field"), 0) == crm.product_field_deltas(spark, folder).count()
     assert counts.get(("crm", "add_tags"), 0) == crm.basket_tags(spark, folder).count()
+
+
+def orders_of(spark, rows):
+    """Made-up order webhooks: (request, email, quantity), a minute apart."""
+    body = '{{"id": {}, "total": "1", "billing": {{"email": "{}"}}, "line_items": [{{"product_id": 5, "quantity": {}}}]}}'
+    data = [(n, n, datetime(2024, 1, 1, 0, n), "crm/product-fields", "shop", "order", "application/json", "", body.format(n, email, units).encode())
+            for n, email, units in rows]
+    return spark.createDataFrame(data, st.REQUEST_SCHEMA)
+
+
+def test_totals_when_the_crm_applied_updates_of_a_stopped_batch(spark, tmp_folder, monkeypatch):
+    classified = spark.createDataFrame([(5, "Originals", "K4", 8, False)], "product_id long, category string, family string, field int, discount boolean")
+    kind = "contact_id long, email string, fields array<struct<field:int,value:string>>, tags array<long>"
+
+    def crm(value):
+        return spark.createDataFrame([(1, "a@x.example", [(8, value)], [])], kind)
+
+    def run(contacts):
+        return [(r.contact_id, r.field, r.value, r.changed) for r in st.run_product_totals(
+            spark, f"{tmp_folder}/in", contacts, classified, f"{tmp_folder}/t", f"{tmp_folder}/o", f"{tmp_folder}/c").collect()]
+
+    orders_of(spark, [(1, "a@x.example", 2), (2, "A@x.example ", 3)]).write.parquet(f"{tmp_folder}/in")
+    write = st._write_batch
+
+    def stop(*args):
+        write(*args)
+        raise RuntimeError("stopped after the updates were queued")
+
+    monkeypatch.setattr(st, "_write_batch", stop)
+    with pytest.raises(Exception):
+        run(crm("10"))
+    monkeypatch.undo()
+    assert run(crm("15")) == [(1, 8, 15, True)]
+    orders_of(spark, [(3, "a@x.example", 4)]).write.mode("append").parquet(f"{tmp_folder}/in")
+    assert run(crm("15")) == [(1, 8, 19, True)]
+
+
+def test_counter_over_many_micro_batches_equals_one_fold(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(st, "WHOLE_EVERY", 3)
+    rng, value, steps = random.Random(4), {1: 2, 2: 0}, {1: 0, 2: 0}
+    contacts = spark.createDataFrame([(1, "a@x.example", [(21, "2")], []), (2, "b@x.example", [], [])],
+                                     "contact_id long, email string, fields array<struct<field:int,value:string>>, tags array<long>")
+    body = '{{"id": 1, "status": "{}", "billing": {{"email": "{}"}}}}'
+    for batch in range(8):
+        rows = []
+        for n in range(12):
+            who, up = rng.choice([1, 1, 1, 2]) if batch != 3 else 1, rng.random() < 0.45
+            value[who], steps[who] = max(0, value[who] + (1 if up else -1)), steps[who] + 1
+            text = body.format("active" if up else "cancelled", "ab"[who - 1] + "@x.example").encode()
+            rows.append((batch * 12 + n, n, datetime(2024, 1, 1 + batch, n // 5, n), "crm/subscription-" + ("up" if up else "down"), "shop", "",
+                         "application/json", "", text))
+        spark.createDataFrame(rows, st.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/in")
+        got = st.run_counter(spark, f"{tmp_folder}/in", contacts, f"{tmp_folder}/t", f"{tmp_folder}/o", f"{tmp_folder}/c")
+        assert {r.contact_id: (r.value, r.steps) for r in got.collect()} == {k: (value[k], steps[k]) for k in value if steps[k]}
+
+
+def test_applied_actions_give_the_same_state_again(spark):
+    kind = "contact_id long, fields array<struct<field:int,value:string>>"
+    contacts = spark.createDataFrame([(1, [(8, " 10 "), (9, None), (8, "abc")]), (2, []), (3, None)], kind)
+    rows = [("crm", "update_field", 1, 8, "12"), ("crm", "update_field", 0, 8, "11"), ("crm", "create_field", 0, 21, "3"), ("crm", "add_tag", 0, 9, "x")]
+    outbox = spark.createDataFrame([(c, a, b, f'{{"contact_id": 1, "field": {f}, "value": "{v}"}}') for c, a, b, f, v in rows],
+                                   "channel string, action string, batch int, payload string")
+    once = apply_fields(stored_fields(contacts), field_actions(outbox))
+    assert sorted((r.field, r.stored, r.value) for r in once.collect()) == [(8, "abc", "12"), (9, None, None), (21, None, "3")]
+    again = apply_fields(once.select("contact_id", "field", F.col("value").alias("stored")), field_actions(outbox))
+    assert {(r.field, r.value) for r in again.collect()} == {(8, "12"), (9, None), (21, "3")}
