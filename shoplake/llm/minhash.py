@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.components import components
 from shoplake.llm.texts import map_texts
 from shoplake.llm.words import mix, shingles, split_words
-from shoplake.session import store
+from shoplake.operators.graph import components
+from shoplake.session import discard, store
 
 BLOCK = 2048
 EMPTY = np.uint64((1 << 64) - 1)
@@ -98,25 +98,33 @@ def signatures(docs: DataFrame, size: int, bands: int, rows: int, id_col: str, t
                      id_col, text_col)
 
 
-def shingle_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, set_id and the hashes of all distinct shingles of each text."""
+def with_set_id(docs: DataFrame, size: int) -> DataFrame:
+    """set_id and text of each of the documents (doc_id, text)."""
     def work(texts: pa.Array) -> list[pa.Array]:
         text, shingle = shingles(split_words(texts, lower=True), size)
-        ends = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
-        return [_binary(_set_ids(text, shingle, len(texts))),
-                pa.ListArray.from_arrays(ends, pa.array(shingle.view(np.int64), pa.int64()))]
+        return [_binary(_set_ids(text, shingle, len(texts))), texts.cast(pa.string())]
 
-    return map_texts(docs, lambda: work, "set_id binary, shingles array<bigint>", id_col, text_col)
+    return map_texts(docs, lambda: work, "set_id binary, text string").drop("doc_id")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    union: Column = F.size("x") + F.size("y") - F.col("shared")
-    return pairs.join(left, "a").join(right, "b").withColumn("shared", shared) \
-        .filter(100 * F.col("shared") >= percent * union).select("a", "b")
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    Texts are moved instead of their sets, as they take less room.
+    """
+    def work(left: pa.Array, right: pa.Array) -> list[pa.Array]:
+        (row, shingle), (other, theirs) = (shingles(split_words(side.cast(pa.large_string()), lower=True), size) for side in (left, right))
+        both, all_ = np.concatenate([row, other]), np.concatenate([shingle, theirs])
+        order = np.lexsort((all_, both))
+        both, all_ = both[order], all_[order]
+        shared = np.bincount(both[1:][(both[1:] == both[:-1]) & (all_[1:] == all_[:-1])], minlength=len(left))
+        union = np.bincount(both, minlength=len(left)) - shared
+        return [pa.array(100 * shared >= percent * union)]
+
+    left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
+    right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("y"))
+    joined = pairs.join(left, "a").join(right, "b").select(F.struct("a", "b").alias("pair"), "x", "y")
+    return map_texts(joined, lambda: work, "close boolean", "pair", "x", extra=("y",)).filter("close").select("doc_id.a", "doc_id.b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = 32, rows: int = 6,
@@ -133,30 +141,43 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     marked = store(signatures(docs, size, bands, rows, id_col, text_col), "signatures")
     linkable = marked.filter((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     # Texts with equal sets stand together as one from here on.
-    distinct = linkable.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    keyed = distinct.select("set_id", "first_id", F.explode("bands").alias("key"))
+    distinct = store(linkable.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "sets")
+    keyed = distinct.select("set_id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     members = store(keyed.join(shared, "key"), "bands")
-    wanted = members.select(F.col("first_id").alias("doc_id")).distinct()
+    named = distinct.select("set_id", "first_id")
+    wanted = named.join(members.select("set_id").distinct(), "set_id", "left_semi").select(F.col("first_id").alias("doc_id"))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(wanted, "doc_id", "left_semi")
-    sets = store(shingle_sets(texts, size, "doc_id", "text").dropDuplicates(["set_id"]).drop("doc_id"), "shingles")
+    texts = store(with_set_id(texts, size).dropDuplicates(["set_id"]), "texts")
 
     # The member that shares most with others stands nearest to what a group has in common.
     fame = members.groupBy("set_id").agg(F.sum("size").alias("fame"))
     known = members.select("key", "set_id").join(fame, "set_id")
     centres = known.groupBy("key").agg(F.max(F.struct("fame", "set_id"))["set_id"].alias("b"))
-    pairs = members.join(centres, "key").select(F.col("set_id").alias("a"), "b").filter("a <> b").distinct()
-    links = store(confirmed(pairs, sets, percent), "links")
+    pairs = store(members.join(centres, "key").select(F.col("set_id").alias("a"), "b").filter("a <> b").distinct(), "pairs")
+    links = store(confirmed(pairs, texts, size, percent), "links")
+    found = store(components(links), "components")
     sketches = linkable.select("set_id", "sketch").join(members.select("set_id").distinct(), "set_id", "left_semi")
-    links = links.union(apart(members, links, sketches.dropDuplicates(["set_id"]), sets, percent))
-    groups = distinct.select("set_id", "first_id").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .withColumn("component", F.coalesce("component", "set_id"))
+    more = store(apart(members, found, sketches.dropDuplicates(["set_id"]), texts, size, percent), "links")
+    # The new links join whole components.
+    home = found.withColumnRenamed("component", "home")
+
+    def homes(side: str) -> DataFrame:
+        return more.select("a", "b").join(home.withColumnRenamed("node", side), side, "left").select("a", "b", F.coalesce("home", side).alias(f"_{side}"))
+
+    joined = homes("a").join(homes("b"), ["a", "b"]).select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    merged = components(joined).select(F.col("node").alias("home"), "component")
+    groups = named.join(home.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("home", F.coalesce("home", "set_id")) \
+        .join(merged, "home", "left").select("set_id", "first_id", F.coalesce("component", "home").alias("component"))
+    groups = store(groups, "groups")
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("set_id", "component_id")
-    rest = marked.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
+    placed = groups.join(names, "component").select("set_id", "component_id")
+    rest = marked.select("doc_id", "n_shingles", "set_id").join(placed, "set_id", "left")
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
-    return rest.select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")) \
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    result = store(rest.select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+                   .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))), "near_duplicates")
+    discard(marked, distinct, members, texts, pairs, links, found, more, groups)
+    return result
 
 
 def deal(hosts: DataFrame, guests: DataFrame, key: str) -> DataFrame:
@@ -180,16 +201,15 @@ def deal(hosts: DataFrame, guests: DataFrame, key: str) -> DataFrame:
     return side(hosts, False).union(side(guests.select(*hosts.columns), True))
 
 
-def apart(members: DataFrame, links: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join the components of texts which share a band but are not connected yet.
+def apart(members: DataFrame, found: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components in ``found`` of texts which share a band but are not connected yet.
 
     In each band, the texts outside its largest component meet all others. A text
     that agrees with another in no fewer bins than six standard deviations below
     what the threshold predicts is then compared in full with that text's whole
     component, and its first link there is returned.
     """
-    found = components(links).withColumnRenamed("node", "set_id")
-    placed = members.select("key", "set_id").join(found, "set_id", "left") \
+    placed = members.select("key", "set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")) \
@@ -214,23 +234,24 @@ def apart(members: DataFrame, links: DataFrame, sketches: DataFrame, sets: DataF
     place = ["bundle", "block", "visit"]
     likely = store(deal(rows, rows.join(rest.filter("component <> main").select("key", "set_id"), ["key", "set_id"]), "key")
                    .groupBy(*place).applyInPandas(resemble, "set_id binary, component binary").distinct(), "likely")
-    whole = placed.select("set_id", "component").distinct().join(likely.select("component").distinct(), "component")
-    hosts, guests = (side.select("component", "set_id").join(sets, "set_id") for side in (whole, likely))
+    whole = store(placed.select("set_id", "component").distinct().join(likely.select("component").distinct(), "component"), "whole")
+    hosts, guests = (side.select("component", "set_id").join(texts, "set_id") for side in (whole, likely))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, part in rows.groupby("component", sort=False):
             guest, ids = part["guest"].to_numpy(), part["set_id"].to_numpy()
-            size = part["shingles"].map(len).to_numpy()
-            held = part["shingles"][~guest]
-            if not len(held):
+            if guest.all():
                 continue
-            flat, start = np.concatenate(held.to_list()), np.cumsum(size[~guest]) - size[~guest]
+            row, shingle = shingles(split_words(pa.array(part["text"], pa.large_string()), lower=True), size)
+            bounds = np.searchsorted(row, np.arange(len(part) + 1))
+            count, held = np.diff(bounds), ~guest[row]
+            flat, start = shingle[held], np.cumsum(count[~guest]) - count[~guest]
             for one in np.flatnonzero(guest):
-                own = np.sort(part["shingles"].iloc[one])
+                own = shingle[bounds[one]:bounds[one + 1]]
                 at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
                 shared = np.add.reduceat((own[at] == flat).astype(np.int64), start)
-                linked = np.flatnonzero(100 * shared >= percent * (size[one] + size[~guest] - shared))
+                linked = np.flatnonzero(100 * shared >= percent * (count[one] + count[~guest] - shared))
                 found += [(ids[one], ids[~guest][i]) for i in linked[:1]]
         return pd.DataFrame(found, columns=["a", "b"])
 
