@@ -115,7 +115,10 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
     """
     if size < 2 ** (ROUNDS + 1) + 2 ** ROUNDS - 2:
         raise ValueError("a window must be long enough to hold a whole symbol in all its places")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # Names are handed back to a text under its own key, so that rows without an id share no list.
+    key = F.xxhash64("doc_id", F.col("text").cast("string"))
+    whole = with_row(docs, id_col, text_col) if keep_row else docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = whole.select(key.alias("doc_id"), "text")
 
     def name(part: pa.Array) -> list[pa.Array]:
         words = split_words(part)
@@ -142,10 +145,9 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
 
     lists = "array<bigint>, once array<boolean>"
     named = store(singles(map_texts(texts, lambda: name, f"names {lists}"), "names"), "names")
-    suspects = texts.join(named, F.expr("doc_id <=> _id"), "left").drop("_id")
+    suspects = texts.join(named, F.expr("doc_id = _id"), "left").drop("_id")
     alone = singles(map_texts(suspects, lambda: candidates, f"windows {lists}", extra=("names",)), "windows")
-    whole = with_row(docs, id_col, text_col) if keep_row else texts
-    marked = whole.join(named, F.expr("doc_id <=> _id"), "left").drop("_id").join(alone, F.expr("doc_id <=> _id"), "left")
+    marked = whole.withColumn("key", key).join(named, F.expr("key = _id"), "left").drop("_id").join(alone, F.expr("key = _id"), "left")
     return map_texts(marked, lambda: cut, "n_words bigint, n_removed bigint, text string", extra=("names", "windows"),
                      keep="row" if keep_row else None)
 
