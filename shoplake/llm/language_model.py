@@ -28,7 +28,6 @@ from shoplake.session import store
 
 END = np.uint64(1)
 TAILS = 64
-HEAVY = 1 << 17
 HELD = 2_000_000
 # Numbers in a vector for the word just before, for the one before that, and in an outcome's vector (with its bias).
 NEAR, FAR = 20, 11
@@ -39,11 +38,18 @@ BUNDLES = 256
 
 @dataclass
 class Vectors:
-    """Vectors of all units: of a context word (``seen``), and of an outcome (``out``)."""
+    """Vectors of all units: of a context word (``seen``), and of an outcome (``out``).
+
+    They are kept and sent in half precision; work on them takes copies in single precision.
+    """
 
     seen: np.ndarray
     out: np.ndarray
 
+    @classmethod
+    def start(cls, units: int) -> Vectors:
+        return cls(np.random.default_rng(1).normal(0, 0.3, (units, SIZE - 1)).astype(np.float16), np.zeros((units, SIZE), np.float16))
+
 
 @dataclass
 class Model:
@@ -85,7 +91,7 @@ def units(words: np.ndarray, rank: np.ndarray, own: int, word: np.ndarray, lette
     """
     place = np.minimum(np.searchsorted(words, word), len(words) - 1)
     place = np.where(words[place] == word, place, -1)
-    ranks = np.where(place >= 0, rank[place], HEAVY)
+    ranks = np.where(place >= 0, rank[place], own)
     return np.where(ranks < own, ranks, own + letter % TAILS), place
 
 
@@ -140,8 +146,9 @@ def _move(table: np.ndarray, spread: np.ndarray, index: np.ndarray, slope: np.nd
 class Learner:
     """A task's own copy of the vectors, moved by noise-contrastive estimation."""
 
-    def __init__(self, vectors: Vectors, share: np.ndarray, rate: float):
-        self.seen, self.out, self.rate = vectors.seen.copy(), vectors.out.copy(), rate
+    def __init__(self, vectors: Vectors | None, share: np.ndarray, rate: float):
+        vectors = vectors or Vectors.start(len(share))
+        self.seen, self.out, self.rate = vectors.seen.astype(np.float32), vectors.out.astype(np.float32), rate
         self.spread = [np.ones(len(share), np.float32) for _ in range(3)]
         self.used = np.zeros(len(share), np.int64)
         self.sums, self.rng = np.cumsum(share), np.random.default_rng(1)
@@ -162,11 +169,11 @@ class Learner:
         self.used += np.bincount(unit, minlength=len(self.used))
 
 
-def train(docs: DataFrame, text_col: str, vectors: Vectors, share: np.ndarray, read: Callable, repeats: int,
+def train(docs: DataFrame, text_col: str, vectors: Vectors | None, share: np.ndarray, read: Callable, repeats: int,
           rate: float = 0.1) -> Vectors:
     """The vectors after each task has learned from its texts, ``repeats`` times from each slice.
 
-    A unit's vectors are averaged over the tasks that have it, by its tokens there.
+    Without ``vectors`` every task draws the same ones to start from. A unit's vectors are averaged over the tasks that have it, by its tokens there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(vectors, share, rate)
@@ -180,7 +187,7 @@ def train(docs: DataFrame, text_col: str, vectors: Vectors, share: np.ndarray, r
         for bundle in range(BUNDLES):
             unit = used[used % BUNDLES == bundle]
             if len(unit):
-                rows = np.hstack([learner.seen[unit], learner.out[unit]])
+                rows = np.hstack([learner.seen[unit], learner.out[unit]]).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([pa.array([value]) for value in (
                     bundle, unit.tobytes(), learner.used[unit].tobytes(), rows.tobytes())], ["bundle", "unit", "n", "vectors"])
 
@@ -191,17 +198,18 @@ def train(docs: DataFrame, text_col: str, vectors: Vectors, share: np.ndarray, r
         total, weight = np.zeros((height, width)), np.zeros(height)
         for unit, n, rows in zip(*(table[name].to_pylist() for name in ("unit", "n", "vectors"))):
             at, n = np.frombuffer(unit, np.int64) // BUNDLES, np.frombuffer(n, np.int64)
-            total[at] += n[:, None] * np.frombuffer(rows, np.float32).reshape(-1, width)
+            total[at] += n[:, None] * np.frombuffer(rows, np.float16).reshape(-1, width)
             weight[at] += n
         at = np.flatnonzero(weight)
         return pa.table({"unit": [(at * BUNDLES + table["bundle"][0].as_py()).tobytes()],
-                         "vectors": [(total[at] / weight[at, None]).astype(np.float32).tobytes()]})
+                         "vectors": [(total[at] / weight[at, None]).astype(np.float16).tobytes()]})
 
     learned = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "bundle bigint, unit binary, n binary, vectors binary") \
         .groupBy("bundle").applyInArrow(average, "unit binary, vectors binary").toArrow()
-    seen, out = vectors.seen.copy(), vectors.out.copy()
+    found = vectors or Vectors.start(len(share))
+    seen, out = found.seen.copy(), found.out.copy()
     for unit, rows in zip(learned["unit"], learned["vectors"]):
-        at, rows = np.frombuffer(unit.as_py(), np.int64), np.frombuffer(rows.as_py(), np.float32).reshape(-1, width)
+        at, rows = np.frombuffer(unit.as_py(), np.int64), np.frombuffer(rows.as_py(), np.float16).reshape(-1, width)
         seen[at], out[at] = rows[:, :SIZE - 1], rows[:, SIZE - 1:]
     return Vectors(seen, out)
 
@@ -260,20 +268,20 @@ def chances(model: Model, kind: type = np.float32) -> Callable[[np.ndarray, np.n
     return chance
 
 
-def fit(docs: DataFrame, text_col: str = "text", least: int = 10, wanted: int = 5_000_000) -> tuple[Model, DataFrame]:
+def fit(docs: DataFrame, text_col: str = "text", least: int = 10, most: int = 1 << 17, repeats: int = 1) -> tuple[Model, DataFrame]:
     """The model of a corpus, and the counts of all of its words (key, n).
 
     Words seen ``least`` times or more get vectors of their own, so the vocabulary
-    grows with the corpus; memory bounds it to the ``HEAVY`` most frequent ones.
-    All texts are learned from: a tenth first, the rest from what that gave. A
-    corpus of fewer than ``wanted`` tokens is gone over several times.
+    grows with the corpus; ``most`` bounds it to the most frequent ones, as every task
+    holds all vectors. All texts are learned from ``repeats`` times: a tenth first, the
+    rest from what that gave. A small corpus gains from more repeats.
     """
     def keyed(texts: pa.Array) -> np.ndarray:
         _, word, letter = token_stream(texts)
         return _keys(word, letter)
 
     counts = store(totals(docs, keyed, text_col), "words")
-    top = counts.orderBy(F.col("n").desc(), "key").limit(HEAVY).toPandas()
+    top = counts.orderBy(F.col("n").desc(), "key").limit(most).toPandas()
     if top.empty:
         top = pd.DataFrame({"key": _keys(np.array([END]), np.array([0])), "n": [0]})
     key, n = top["key"].to_numpy(), top["n"].to_numpy()
@@ -293,10 +301,8 @@ def fit(docs: DataFrame, text_col: str = "text", least: int = 10, wanted: int =
         unit, _ = units(words, rank, own, _keys(word, letter), letter)
         return *before(text, unit, end), unit
 
-    start = np.random.default_rng(1).normal(0, 0.3, (len(share), SIZE - 1)).astype(np.float32)
-    vectors = Vectors(start, np.zeros((len(share), SIZE), np.float32))
+    vectors = None
     tenth = F.expr(f"pmod(xxhash64(`{text_col}`), 10) = 0")
-    repeats = int(np.clip(wanted // max(1, tokens), 1, 20))
     for part in (tenth, ~tenth):
         vectors = train(docs.filter(part), text_col, vectors, share, read, repeats)
     return Model(words, n[rank], rank, own, rare[0] + 0.5 * (rare[1] + 1), share, vectors, *groups(vectors.out), tokens, distinct), counts

@@ -186,7 +186,7 @@ def test_language_model_beats_single_words_and_sums_to_one(spark):
     tongues = [["le", "de", "vie", "tre"], ["the", "of", "ing", "day"]]
     texts = [" ".join(rng.choice(tongues[i % 2]) for _ in range(40)) for i in range(200)] + ODD
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model, counts = language_model.fit(frame.filter("doc_id % 5 <> 1"))
+    model, counts = language_model.fit(frame.filter("doc_id % 5 <> 1"), repeats=20)
     every, chance = np.arange(len(model.share)), language_model.chances(model, np.float64)
     for near in every:
         assert abs((10 ** chance(np.full_like(every, near), every[::-1] * 0, every)).sum() - 1) < 1e-9
@@ -199,7 +199,7 @@ def test_language_model_learns_what_follows_a_less_frequent_word(spark):
     rng = random.Random(4)
     texts = [" ".join(f"a{n}x b{n}x" for n in rng.choices(range(400), k=60)) for _ in range(250)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
-    model, counts = language_model.fit(frame.filter("doc_id % 5 <> 1"))
+    model, counts = language_model.fit(frame.filter("doc_id % 5 <> 1"), repeats=20)
     rows = [r for r in language_model.score(frame, model, counts).collect() if r.doc_id % 5 == 1]
     assert sum(r.score - r.base_score for r in rows) > 0.8 * sum(r.n_tokens for r in rows)
 
