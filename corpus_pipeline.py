@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import minhash, packing, secret_scan, substrings, toxicity
 from shoplake.llm.jobs import vocabulary
-from shoplake.session import store
+from shoplake.session import discard, store
 from shoplake.sources.tables import read_table
 
 
@@ -74,7 +74,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table, each on the stored result of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, sf_dir), name)
+        discard(*stored)
+        stored = [docs]
     return STAGES[-1][1](spark, docs, sf_dir)
