@@ -123,3 +123,21 @@ def validate_addresses(edits: DataFrame) -> DataFrame:
         cleaned = cleaned.withField(f, F.coalesce(F.col(f"address.{f}"), F.lit("")))
     return req.select("request_id", kind.alias("kind"), missing.alias("missing"),
                       (F.size(missing) == 0).alias("valid"), cleaned.alias("address"))
+
+
+def shop_updates(applied: DataFrame, edits: DataFrame, subs: DataFrame) -> DataFrame:
+    """What to send to the shop for each accepted request of ``apply_changes``.
+
+    Product edits carry their line changes, shipping edits the shipping line, and address
+    edits the address as ``billing`` or ``shipping``. An address that lacks required fields
+    is not sent.
+    """
+    lines = diff_lines(edits, subs).groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.struct("product_id", "change", "line_id", "quantity", "total"))).alias("line_items"))
+    shipping = resolve_shipping(edits, subs).select("request_id", F.struct("line_id", "method_id", "method_title", "total").alias("shipping_line"))
+    address = validate_addresses(edits)
+    for kind in ("billing", "shipping"):
+        address = address.withColumn(f"{kind}_address", F.when(F.col("kind") == kind, F.col("address")))
+    address = address.select("request_id", "valid", "billing_address", "shipping_address")
+    joined = applied.filter("accepted").join(lines, "request_id", "left").join(shipping, "request_id", "left").join(address, "request_id", "left")
+    return joined.filter(F.coalesce("valid", F.lit(True)))

@@ -29,11 +29,19 @@ def _subs(spark, base):
 
 
 def apply_subscription_changes(spark: SparkSession, base: str, outbox: str | None = None) -> DataFrame:
-    """Apply change requests in order; accepted changes go to the shop outbox."""
-    result = ed.apply_changes(_edits(spark, base), _subs(spark, base))
-    out = to_outbox(result.filter("accepted"), "shop", F.col("subscription_id"), "update_subscription",
-                    ["request_id", "status", "interval", "period", "next_payment", "end_date"])
-    write_outbox(out, outbox or scratch_path(spark, "outbox"))
+    """Apply change requests in order; accepted changes go to the shop outbox, each once however often this runs."""
+    edits, subs = _edits(spark, base), _subs(spark, base)
+    result = ed.apply_changes(edits, subs)
+    outbox = outbox or scratch_path(spark, "outbox")
+    updates = ed.shop_updates(result, edits, subs)
+    queued = read_written(spark, f"{outbox}/channel=shop")
+    if queued is not None:
+        sent = queued.filter("action = 'update_subscription'").select(F.get_json_object("payload", "$.request_id").cast("bigint").alias("request_id"))
+        updates = updates.join(sent, "request_id", "left_anti")
+    out = to_outbox(updates, "shop", F.col("subscription_id"), "update_subscription",
+                    ["request_id", "status", "interval", "period", "next_payment", "end_date", "line_items", "shipping_line",
+                     "billing_address", "shipping_address"])
+    write_outbox(out.checkpoint(eager=True), outbox)
     return result
 
 

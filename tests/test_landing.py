@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators.warehouse import EXPORT_COLUMNS, load_customer_export
 from shoplake.sources.landing import MissingColumnsError, read_csv_export, read_json_pages
@@ -30,11 +30,11 @@ def test_csv_export(spark, tmp_folder):
     with open(f"{tmp_folder}/export.csv", "w") as f:
         f.write(text)
     df = read_csv_export(spark, tmp_folder, EXPORT_COLUMNS)
-    assert df.columns == [*EXPORT_COLUMNS, "export_file"]
-    ok, bad = load_customer_export(df.withColumn("line_no", df.CustomerID.cast(LongType())))
+    assert df.columns == [*EXPORT_COLUMNS, "export_file", "line_no"]
+    ok, bad = load_customer_export(df)
     got = [(r.CustomerID, r.Email, r.LastName, r.Phone, r.Company) for r in ok.collect()]
     assert got == [(12, "a@b.nl", "de Vries\nJr", "+31612", None)]
-    assert [r.reason for r in bad.collect()] == ["no_email"]
+    assert [(r.reason, r.line_no) for r in bad.collect()] == [("no_email", 2)]
 
 
 def test_csv_export_missing_header(spark, tmp_folder):

@@ -1,5 +1,6 @@
 """What jobs write beside their result, and that a second run repeats nothing."""
 
+import json
 import os
 
 import pytest
@@ -78,3 +79,22 @@ def test_orders_are_sent_once_when_the_record_was_not_written(spark, small, tmp_
     assert sent
     assert service.fulfilment_orders(spark, small, outbox=outbox, forwarded=f"{tmp_folder}/record").isEmpty()
     assert {r.order_id for r in spark.read.parquet(f"{tmp_folder}/record").collect()} == sent
+
+
+def test_edits_are_sent_once_and_with_their_data(spark, small, tmp_folder):
+    for _ in range(2):
+        result = service.apply_subscription_changes(spark, small, outbox=tmp_folder)
+    sent = {r.id: json.loads(r.payload) for r in spark.read.parquet(tmp_folder).selectExpr(
+        "cast(get_json_object(payload, '$.request_id') as bigint) id", "payload").collect()}
+    assert spark.read.parquet(tmp_folder).count() == len(sent)
+    edits = {r.request_id: r for r in read_table(spark, small, "subscription_edits").collect()}
+    accepted = {r.request_id for r in result.filter("accepted").collect()}
+    invalid = {r.request_id for r in service.validate_addresses(spark, small).filter("not valid").collect()}
+    assert sent.keys() == accepted - invalid
+    field = {"products": "line_items", "shipping": "shipping_line", "shipping_address": "shipping_address", "billing_address": "billing_address"}
+    for request, payload in sent.items():
+        edit = edits[request]
+        wanted = {field[edit.action]} if edit.action in field and (edit.action != "products" or edit.lines) else set()
+        assert payload.keys() & set(field.values()) == wanted
+        if wanted & {"shipping_address", "billing_address"}:
+            assert payload[edit.action]["city"] == edit.address.city
