@@ -74,13 +74,15 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(mask)[1], pa.int32()))]
 
     placed = store(add_columns(valid, visit, "cell int, visits array<int>"), "cells")
-    homes, counts = blocks(placed.drop("visits"), ["part", "cell"], BLOCK)
-    # Visitors are dealt to blocks of their own, so that no task holds a whole cell.
-    visitors = placed.select("id", "vector", "part", F.explode("visits").alias("cell")).join(counts, ["part", "cell"]) \
-        .withColumn("visit", F.pmod(F.xxhash64("id", F.lit(11)), F.col("blocks")).cast("int")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    homes = homes.join(counts, ["part", "cell"]) \
-        .withColumn("visit", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    # Residents and visitors of a cell are both dealt to blocks, and each task compares one with one.
+    homes, resident = blocks(placed.drop("visits"), ["part", "cell"], BLOCK)
+    visitors, visiting = blocks(placed.select("id", "vector", "part", F.explode("visits").alias("cell")), ["part", "cell"], BLOCK)
+
+    def to_each(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+        return rows.join(counts, ["part", "cell"]).withColumn(name, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+
+    visitors = to_each(visitors.withColumnRenamed("block", "visit"), resident, "block")
+    homes = to_each(homes, visiting, "visit")
 
     def compare(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         if guests.empty or hosts.empty:

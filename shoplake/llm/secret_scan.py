@@ -8,6 +8,8 @@ identifier of a well-known form.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,34 +40,47 @@ Span = tuple[int, int, int]
 
 
 def known_spans(text: str) -> list[Span]:
-    """(start, kind, end) of assignments, access keys and long hex runs."""
+    """(start, kind, end) of assignments, access keys and long hex runs, in order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    return sorted(spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
 def random_spans(text: str, encode, ratio: float, known: list[Span]) -> list[Span]:
-    """Spans of random strings that no known span overlaps.
+    """Spans of random strings that no known span (in order) overlaps.
 
     ``ratio`` is the largest number of characters per token that still counts as
     random; numbers never do, and what reads like words only up to WORD_RATIO.
     """
-    spans = []
+    spans, starts = [], [start for start, _, _ in known]
+    reach = list(accumulate((end for _, _, end in known), max))
     for match in CANDIDATE.finditer(text):
         word, (start, end) = match[0], match.span()
         most = min(ratio, WORD_RATIO) if WORDS.fullmatch(word) and not CONSONANTS.search(word) else ratio
+        before = bisect_left(starts, end)
         if not word.isdigit() and not KNOWN_FORM.fullmatch(word) and len(word) <= most * len(encode(word)) \
-                and not any(a < end and start < b for a, _, b in known):
+                and (not before or reach[before - 1] <= start):
             spans.append((start, 3, end))
     return spans
 
 
+def hidden(text: str, spans: list[Span]) -> str:
+    """The text with each span (in order) replaced by <secret>; overlapping spans count as one."""
+    parts, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            parts += [text[at:start], "<secret>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def find_secrets(docs: DataFrame, vocabulary: Vocabulary, ratio: float = 2.2, id_col: str = "doc_id",
                  text_col: str = "text", keep_row: bool = False) -> DataFrame:
     """doc_id and spans: array of (kind, start, end) by start, then kind.
 
     Positions are code points, the end exclusive. A null or empty text has none.
-    ``keep_row`` adds the input row as ``row``.
+    ``keep_row`` adds the input row as ``row``, and as ``masked`` its text with
+    <secret> in place of every span (null for a null text).
     """
     plain = Vocabulary(vocabulary.ranks)
 
@@ -73,32 +88,25 @@ def find_secrets(docs: DataFrame, vocabulary: Vocabulary, ratio: float = 2.2, id
         encode = encoding(plain).encode_ordinary
 
         def work(texts: pa.Array) -> list[pa.Array]:
-            rows = []
+            rows, masks = [], []
             for text in texts.to_pylist():
                 known = known_spans(text)
-                rows.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end
-                             in sorted(known + random_spans(text, encode, ratio, known))])
-            return [pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))]
+                spans = sorted(known + random_spans(text, encode, ratio, known))
+                rows.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in spans])
+                if keep_row:
+                    masks.append(hidden(text, spans))
+            found = pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
+            return [found, pa.array(masks, pa.string())] if keep_row else [found]
 
         return work
 
-    if keep_row:
-        docs, id_col, text_col = with_row(docs, id_col, text_col), "doc_id", "text"
-    return map_texts(docs, make, "spans array<struct<kind:string,start:bigint,end:bigint>>", id_col, text_col,
-                     keep="row" if keep_row else None)
+    kind = "spans array<struct<kind:string,start:bigint,end:bigint>>"
+    if not keep_row:
+        return map_texts(docs, make, kind, id_col, text_col)
+    found = map_texts(with_row(docs, id_col, text_col), make, f"{kind}, masked string", keep="row")
+    return found.withColumn("masked", F.when(F.col("row")[text_col].isNotNull(), F.col("masked")))
 
 
 def written(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by <secret>; overlapping spans count as one."""
-    cut = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")), lambda acc, s: F.struct(
-        F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-            acc["out"], F.substr(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int")),
-            F.lit("<secret>"))).alias("out"),
-        F.greatest(acc["at"], s["end"]).alias("at")))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(cut["out"], F.substr(text, (cut["at"] + 1).cast("int"), F.length(text))))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoplake.llm import bpe_tree, language_model, minhash, packing, secret_scan, substrings, token_counts, toxicity
-from shoplake.llm.vocabulary import PATTERN, read_vocabulary
+from shoplake.llm.vocabulary import PATTERN, encoding, read_vocabulary
 
 WORDS = ["the", "Kefir", "is", "naïve", "ferment", "brew", "42", "tea", "of", "中文字", "it's", "--"]
 ODD = [None, "", " \n\t ", "x", "x " * 60, "a" * 5000, "ab" * 900, "<|endoftext|> end", "tea\x0bof\x0cbrew", "the the the"]
@@ -154,8 +154,7 @@ def test_secrets(spark):
              "id 123e4567-e89b-12d3-a456-426614174000 key q8Zx7Lp2Vt9Rk4Wm6Yb3", None, ""]
     found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
                                      read_vocabulary(path("byte_bpe_50k.tiktoken")), keep_row=True)
-    got = {r.doc_id: (r.s, r.m) for r in found.select(
-        "doc_id", secret_scan.written(F.col("spans")).alias("s"), secret_scan.masked(F.col("row.text"), F.col("spans")).alias("m")).collect()}
+    got = {r.doc_id: (r.s, r.masked) for r in found.select("doc_id", secret_scan.written(F.col("spans")).alias("s"), "masked").collect()}
     assert got[0] == ("assign:2:22", 'é <secret>" and token: abc')
     assert got[1] == ("access:0:20", "<secret> AKIASHORT")
     assert got[2] == ("hex:4:28", "sum <secret>!")
@@ -163,6 +162,33 @@ def test_secrets(spark):
     assert got[4] == ("", None) and got[5] == ("", "")
 
 
+def test_secrets_equal_a_comparison_of_all_spans(spark):
+    # Made-up keys, many of them overlapping a known form or one another.
+    rng = random.Random(8)
+    parts = ["token=", "secret: '", "AKIA", "0f3a" * 6, "q8Zx7Lp2Vt9Rk4Wm6Yb3", "Zk7Qp2Xv9Lm4", " ", "\n", "é", "/", "kefir", "api_key:"]
+    texts = ["".join(rng.choice(parts) for _ in range(60)) for _ in range(80)]
+    vocabulary = read_vocabulary(path("byte_bpe_50k.tiktoken"))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encode = encoding(vocabulary).encode_ordinary
+    for row in secret_scan.find_secrets(frame, vocabulary, keep_row=True).collect():
+        text = texts[row.doc_id]
+        known = secret_scan.known_spans(text)
+        alone = [s for s in secret_scan.random_spans(text, encode, 2.2, []) if not any(a < s[2] and s[0] < b for a, _, b in known)]
+        spans = [(s.start, secret_scan.KINDS.index(s.kind), s.end) for s in row.spans]
+        assert spans == sorted(known + alone)
+        covered = {at for start, _, end in spans for at in range(start, end)}
+        assert row.masked.replace("<secret>", "") == "".join(c for at, c in enumerate(text) if at not in covered)
+
+
+def test_long_texts_without_a_break(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("etaoinshrdlu") for _ in range(30_000)), "a" * 5001, "ab" * 3000 + "é" * 2000, "tea " * 9 + "na" * 700, "x" * 1024]
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    got = by_id(token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                          read_vocabulary(path("byte_bpe_50k.json"))))
+    assert [got[i].n_tokens for i in range(5)] == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_toxicity_finds_the_sentence(spark):
     # Made-up insults and labels; one label is wrong and one text is empty.
     rng = random.Random(5)

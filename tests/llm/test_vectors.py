@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from shoplake.llm import embedding_dedup
 from shoplake.llm.embedding_dedup import near_duplicates
 from shoplake.llm.pivot_index import nearest
 
@@ -35,6 +36,15 @@ def test_links_and_groups(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
+    x, rows = made_up(300)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    whole = sorted(map(tuple, near_duplicates(frame).collect()), key=repr)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    monkeypatch.setattr(embedding_dedup, "CELL", 40)
+    assert sorted(map(tuple, near_duplicates(frame).collect()), key=repr) == whole
+
+
 def test_recall_of_the_index(spark):
     x, rows = made_up(6000)
     got = {}
