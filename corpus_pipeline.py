@@ -54,7 +54,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every secret replaced by <secret>."""
     found = secret_scan.find_secrets(docs, vocabulary("byte_bpe_50k.tiktoken"), keep_row=True)
-    return with_text(found, secret_scan.masked(F.col("row.text"), F.col("spans")), F.size("spans") > 0)
+    return with_text(found, F.col("masked"), F.size("spans") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
