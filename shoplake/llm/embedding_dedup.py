@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.vectors import add_columns, blocks, sample, spherical_kmeans, unit, usable
+from shoplake.llm.vectors import add_columns, meet, sample, spherical_kmeans, unit, usable
 from shoplake.operators.graph import components
 from shoplake.session import store
 
@@ -64,7 +64,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     if not len(drawn):
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
-    centres = spherical_kmeans(drawn, min(MOST_CELLS, len(drawn), 1 + valid.count() // CELL))
+    centres = spherical_kmeans(unit(drawn), min(MOST_CELLS, len(drawn), 1 + valid.count() // CELL))
     reach = math.sqrt(max(0.0, 2 - 2 * least))
 
     def visit(x: np.ndarray) -> list[pa.Array]:
@@ -74,15 +74,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(mask)[1], pa.int32()))]
 
     placed = store(add_columns(valid, visit, "cell int, visits array<int>"), "cells")
-    # Residents and visitors of a cell are both dealt to blocks, and each task compares one with one.
-    homes, resident = blocks(placed.drop("visits"), ["part", "cell"], BLOCK)
-    visitors, visiting = blocks(placed.select("id", "vector", "part", F.explode("visits").alias("cell")), ["part", "cell"], BLOCK)
-
-    def to_each(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
-        return rows.join(counts, ["part", "cell"]).withColumn(name, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-
-    visitors = to_each(visitors.withColumnRenamed("block", "visit"), resident, "block")
-    homes = to_each(homes, visiting, "visit")
+    visitors, homes = meet(placed.select("id", "vector", "part", F.explode("visits").alias("cell")), placed.drop("visits"),
+                           ["part", "cell"], BLOCK)
 
     def compare(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         if guests.empty or hosts.empty:
@@ -98,7 +91,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
                              "n": np.concatenate([linked.sum(axis=1), np.zeros(len(b), np.int64)])})
 
     kind = valid.schema["id"].dataType.simpleString()
-    place = ["part", "cell", "block", "visit"]
+    place = ["part", "cell", "left_block", "right_block"]
     links = store(visitors.groupBy(*place).cogroup(homes.toDF(*homes.columns).groupBy(*place))
                   .applyInPandas(compare, f"a {kind}, b {kind}, n bigint"), "pairs")
     degree = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))

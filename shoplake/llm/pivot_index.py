@@ -4,6 +4,10 @@ Every vector is represented by the order in which it sees a set of pivots, and i
 posted in the files of its nearest ones. A query opens the files of its own
 nearest pivots, ranks what they hold by the footrule distance between the two
 orders, and compares the better part exactly.
+
+The inner product also prefers long vectors. For the index, each vector therefore gets
+one more component that makes all of them equally long; with 0 there for the queries,
+inner products stay the same and the direction alone decides.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.vectors import add_columns, blocks, sample, unit, usable
+from shoplake.llm.vectors import add_columns, meet, sample, unit, usable
 from shoplake.session import store
 
 BLOCK = 4096
@@ -38,21 +42,29 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, pivots: int = 64,
         .filter(usable("vector") & F.col("id").isNotNull()).dropDuplicates(["id"])
     kind = valid.schema["id"].dataType.simpleString()
     schema = f"query_id {kind}, vec_id {kind}, score double"
-    count = valid.count()
+    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
+    count, longest = valid.agg(F.count("*"), F.sqrt(F.max(square))).first()
     if not count:
         return vectors.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
-    chosen = sample(valid, min(pivots, 1 + count // 200))
 
-    def order(x: np.ndarray) -> list[pa.Array]:
-        seen = np.argsort(-(unit(x) @ chosen.T), axis=1, kind="stable")
-        ends = pa.array(np.arange(len(x) + 1) * len(chosen), pa.int32())
+    def level(x: np.ndarray) -> np.ndarray:
+        x = x / longest
+        return np.column_stack([x, np.sqrt(np.maximum(0.0, 1 - (x * x).sum(axis=1)))])
+
+    chosen = level(sample(valid, min(pivots, 1 + count // 200)))
+
+    def order(near: np.ndarray) -> list[pa.Array]:
+        seen = np.argsort(-near, axis=1, kind="stable")
+        ends = pa.array(np.arange(len(near) + 1) * len(chosen), pa.int32())
         return [pa.ListArray.from_arrays(ends, pa.array(seen.ravel(), pa.int16()))]
 
-    ordered = store(add_columns(valid, order, "seen array<smallint>"), "orders")
-    files, counts = blocks(ordered.select("id", "vector", "seen", F.explode(F.slice("seen", 1, posted)).alias("pivot")),
-                           ["pivot"], BLOCK)
-    asked = ordered.filter("asks").select("id", "vector", "seen", F.explode(F.slice("seen", 1, opened)).alias("pivot"))
-    asked = asked.join(counts, "pivot").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    held = store(add_columns(valid.drop("asks"), lambda x: order(level(x) @ chosen.T), "seen array<smallint>"), "orders")
+    asking = add_columns(valid.filter("asks").drop("asks"), lambda x: order(unit(x) @ chosen[:, :-1].T), "seen array<smallint>")
+
+    def files(rows: DataFrame, first: int) -> DataFrame:
+        return rows.select("id", "vector", "seen", F.explode(F.slice("seen", 1, first)).alias("pivot"))
+
+    asked, posts = meet(files(store(asking, "queries"), opened), files(held, posted), ["pivot"], BLOCK)
 
     def places(rows: pd.DataFrame) -> np.ndarray:
         return np.argsort(np.stack(rows["seen"].to_list()), axis=1).astype(np.int16)
@@ -83,7 +95,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, pivots: int = 64,
         columns = [np.concatenate(part) for part in zip(*found)] if found else [[], [], []]
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    pairs = asked.groupBy("pivot", "block").cogroup(files.toDF(*files.columns).groupBy("pivot", "block")) \
+    place = ["pivot", "left_block", "right_block"]
+    pairs = asked.groupBy(*place).cogroup(posts.toDF(*posts.columns).groupBy(*place)) \
         .applyInPandas(search, schema)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return pairs.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best)) \

@@ -23,6 +23,8 @@ _BYTES = np.arange(256)
 # Everything in ASCII but letters and digits separates words here.
 _GAP = (_BYTES < 128) & ~np.array([chr(b).isalnum() for b in range(256)])
 _STOP = np.isin(_BYTES, list(b".!?\n"))
+# Languages with many endings have few examples of each form, so words count by their first bytes.
+STEM = 6
 
 
 @dataclass
@@ -38,7 +40,7 @@ def sentence_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """(text, sentence number, word hash) of the distinct words of each sentence, and sentences per text."""
     data, at = text_bytes(texts)
     stops = np.concatenate([[0], np.cumsum(_STOP[data])])
-    words = split_words(texts, lower=True, gap=_GAP)
+    words = split_words(texts, lower=True, gap=_GAP, most=STEM)
     sentence = stops[words.start] - stops[at[words.text]]
     order = np.lexsort((words.hash, sentence, words.text))
     text, sentence, word = words.text[order], sentence[order], words.hash[order]
@@ -58,7 +60,7 @@ def features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return map_texts(docs, lambda: work, "sentences array<bigint>, words array<bigint>", id_col, text_col)
 
 
-def choose_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray, least: float = 4.0) -> np.ndarray:
+def choose_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray, least: float = 3.0) -> np.ndarray:
     """Sorted hashes of words whose share of documents differs clearly between the labels.
 
     ``least`` is the difference in standard errors; words that chance alone could
@@ -72,7 +74,7 @@ def choose_words(doc: np.ndarray, word: np.ndarray, toxic: np.ndarray, least: fl
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000, steps: int = 300, rate: float = 0.1,
-        decay: float = 1e-4, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+        decay: float = 1e-5, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Fit the noisy-or model to at most ``max_docs`` labelled documents.
 
     They are picked by a hash of the id, so the sample is random and repeatable.

@@ -28,9 +28,9 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 
 def sample(vectors: DataFrame, most: int) -> np.ndarray:
-    """At most ``most`` vectors of (id, vector) rows as unit vectors, picked by a hash of the id."""
+    """At most ``most`` vectors of (id, vector) rows, picked by a hash of the id."""
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(most).select("vector").toArrow()
-    return unit(matrix(rows["vector"].combine_chunks())) if rows.num_rows else np.zeros((0, 0))
+    return matrix(rows["vector"].combine_chunks()) if rows.num_rows else np.zeros((0, 0))
 
 
 def add_columns(frame: DataFrame, work: Callable[[np.ndarray], list[pa.Array]], schema: str) -> DataFrame:
@@ -56,6 +56,22 @@ def blocks(rows: DataFrame, keys: list[str], size: int) -> tuple[DataFrame, Data
     return dealt.drop("blocks"), counts
 
 
+def meet(left: DataFrame, right: DataFrame, keys: list[str], size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each key to blocks of about ``size`` on both sides, for a cogroup of bounded groups.
+
+    Both sides get the columns ``left_block`` and ``right_block``: each row has one block of its
+    own and comes once for every block of the other side, so each pair of rows meets once.
+    """
+    left, lefts = blocks(left, keys, size)
+    right, rights = blocks(right, keys, size)
+
+    def to_each(rows: DataFrame, own: str, counts: DataFrame, other: str) -> DataFrame:
+        return rows.withColumnRenamed("block", own).join(counts, keys) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+
+    return to_each(left, "left_block", rights, "right_block"), to_each(right, "right_block", lefts, "left_block")
+
+
 def spherical_kmeans(x: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     """Unit centres of unit vectors; the first k vectors are the start."""
     centres = x[:k].copy()

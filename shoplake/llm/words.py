@@ -95,11 +95,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False, gap: np.ndarray = _BLANK) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, gap: np.ndarray = _BLANK, most: int | None = None) -> Words:
     """Words of a large_string array without nulls.
 
     ``lower`` folds A-Z first; ``gap`` tells for each byte value whether it
-    separates words.
+    separates words. With ``most``, a word's hash is that of its first bytes only.
     """
     data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
@@ -108,7 +108,8 @@ def split_words(texts: pa.Array, lower: bool = False, gap: np.ndarray = _BLANK)
     edge[at] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    hashes = range_hashes((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1), start, end)
+    hashes = range_hashes((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1), start,
+                          end if most is None else np.minimum(end, start + most))
     return Words(np.searchsorted(at, start, "right") - 1, start, end, hashes, len(texts))
 
 

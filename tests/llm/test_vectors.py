@@ -1,9 +1,10 @@
 """Vector operators against brute force on small made-up vectors."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm import embedding_dedup
+from shoplake.llm import embedding_dedup, pivot_index
 from shoplake.llm.embedding_dedup import near_duplicates
 from shoplake.llm.pivot_index import nearest
 
@@ -45,8 +46,12 @@ def test_crowded_cells_are_compared_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates(frame).collect()), key=repr) == whole
 
 
-def test_recall_of_the_index(spark):
+@pytest.mark.parametrize("shortest", [1.0, 0.1])
+def test_recall_of_the_index(spark, shortest):
     x, rows = made_up(6000)
+    length = np.random.default_rng(1).uniform(shortest, 1, len(x)).astype(np.float32)
+    x = (x.astype(np.float32) * length[:, None]).astype(float)
+    rows = [(i, [float(v) for v in x[i]], 0) for i in range(len(x))] + rows[len(x):]
     got = {}
     for r in nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
@@ -60,6 +65,13 @@ def test_recall_of_the_index(spark):
     assert hits >= 0.9 * 20 * 60
 
 
+def test_queries_and_files_meet_in_blocks(spark, monkeypatch):
+    frame = spark.createDataFrame(made_up(500)[1], SCHEMA)
+    whole = sorted(nearest(frame, F.col("vec_id") % 3 == 0).collect())
+    monkeypatch.setattr(pivot_index, "BLOCK", 50)
+    assert sorted(nearest(frame, F.col("vec_id") % 3 == 0).collect()) == whole
+
+
 def test_few_vectors_are_all_found(spark):
     rows = made_up(11)[1]
     got = nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 3).orderBy("rank").collect()
