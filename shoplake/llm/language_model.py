@@ -33,6 +33,8 @@ HELD = 2_000_000
 NEAR, FAR = 20, 11
 SIZE = NEAR + FAR + 1
 BATCH, DRAWN, NOISE = 4096, 128, 16.0
+# Contexts scored at once: few enough that their scores stay in a core's cache.
+BLOCK = 512
 BUNDLES = 256
 
 
@@ -135,7 +137,7 @@ def context(seen: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
 
 def _move(table: np.ndarray, spread: np.ndarray, index: np.ndarray, slope: np.ndarray, rate: float) -> None:
     """Adaptive gradient step for the rows in ``index``, which may repeat."""
-    order = np.argsort(index, kind="stable")
+    order = np.argsort(index)
     index = index[order]
     first = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
     slope, index = np.add.reduceat(slope[order], first, axis=0), index[first]
@@ -161,7 +163,10 @@ class Learner:
             drawn = np.minimum(np.searchsorted(self.sums, self.rng.random(DRAWN) * self.sums[-1]), len(self.sums) - 1)
             given, true, false = context(self.seen, n, f), self.out[u], self.out[drawn]
             miss = -1 / (1 + np.exp(np.einsum("ij,ij->i", given, true) - np.float32(np.log(NOISE))))[:, None]
-            alarm = np.float32(NOISE / DRAWN) / (1 + np.exp(np.float32(np.log(NOISE)) - given @ false.T))
+            alarm = np.exp2(given @ (false.T * np.float32(-1 / np.log(2))))
+            alarm *= np.float32(DRAWN)
+            alarm += np.float32(DRAWN / NOISE)
+            np.reciprocal(alarm, out=alarm)
             pull = miss * true + alarm @ false
             _move(self.out, self.spread[0], np.concatenate([u, drawn]), np.concatenate([miss * given, alarm.T @ given]), self.rate)
             _move(self.seen[:, :NEAR], self.spread[1], n, pull[:, :NEAR], self.rate)
@@ -233,8 +238,13 @@ def groups(out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _log_sum(score: np.ndarray) -> np.ndarray:
+    """Base 2 logarithm of the sum of 2 ** score in each row."""
+    total = np.exp2(score) @ np.ones(score.shape[1], score.dtype)
+    if total.min() > 1e-30 and total.max() < 1e30:
+        return np.log2(total)
+    # Sums near the limits of single precision are taken relative to the largest score.
     top = score.max(axis=1)
-    return top + np.log(np.exp(score - top[:, None]).sum(axis=1))
+    return top + np.log2(np.exp2(score - top[:, None]).sum(axis=1))
 
 
 def chances(model: Model, kind: type = np.float32) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
@@ -244,26 +254,39 @@ def chances(model: Model, kind: type = np.float32) -> Callable[[np.ndarray, np.n
     whole = np.add.reduceat(share, first)
     mean = np.add.reduceat(out * share[:, None], first, axis=0) / whole[:, None]
     spread = np.maximum(np.add.reduceat(out ** 2 * share[:, None], first, axis=0) / whole[:, None] - mean ** 2, 0)
-    middle, whole, log_share = np.hstack([mean, spread / 2]).astype(kind).T.copy(), np.log(whole).astype(kind), np.log(share).astype(kind)
+    # Scores are base 2 logarithms. A context ends in 1, so the last column takes in the frequencies.
+    mean, spread, out = mean / np.log(2), (spread / np.log(4)).astype(kind), out / kind(np.log(2))
+    mean[:, -1] += np.log2(whole)
+    out[:, -1] += np.log2(share)
+    mean = mean.astype(kind)
+    middle = np.hstack([mean, spread]).T.copy()
     place = np.argsort(model.order)
     group = np.searchsorted(model.bounds, place, "right") - 1
 
+    @np.errstate(over="ignore")
     def chance(near: np.ndarray, far: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        found, given, home = np.zeros(len(unit), kind), context(seen, near, far), group[unit]
+        # The sum over all groups depends on the context alone, so each context needs it once.
+        pairs, at = np.unique(near * len(seen) + far, return_inverse=True)
+        given, total = context(seen, *np.divmod(pairs, len(seen))), np.zeros(len(pairs), kind)
+        for lo in range(0, len(pairs), BLOCK):
+            part = given[lo:lo + BLOCK]
+            total[lo:lo + BLOCK] = _log_sum(np.hstack([part, part ** 2]) @ middle)
+        order = np.argsort(group[unit], kind="stable")
+        at, own, home = at[order], place[unit[order]], group[unit[order]]
+        given, found = given[at], -total[at]
         for lo in range(0, len(unit), BATCH):
-            part = given[lo:lo + BATCH]
-            score = np.hstack([part, part ** 2]) @ middle + whole
-            found[lo:lo + BATCH] = score[np.arange(len(part)), home[lo:lo + BATCH]] - _log_sum(score)
-        order = np.argsort(home, kind="stable")
-        ends = np.searchsorted(home[order], np.arange(len(model.bounds)))
+            part, one = given[lo:lo + BATCH], home[lo:lo + BATCH]
+            found[lo:lo + BATCH] += np.einsum("ij,ij->i", part, out[own[lo:lo + BATCH]] + mean[one] + part * spread[one])
+        ends = np.searchsorted(home, np.arange(len(model.bounds)))
         for one in np.flatnonzero(np.diff(ends)):
-            a, b = model.bounds[one:one + 2]
-            for lo in range(ends[one], ends[one + 1], BATCH):
-                rows = order[lo:min(lo + BATCH, ends[one + 1])]
-                score = given[rows] @ out[a:b].T + log_share[a:b]
-                found[rows] += score[np.arange(len(rows)), place[unit[rows]] - a] - _log_sum(score)
+            outcomes = out[slice(*model.bounds[one:one + 2])].T
+            for lo in range(ends[one], ends[one + 1], BLOCK):
+                hi = min(lo + BLOCK, ends[one + 1])
+                found[lo:hi] -= _log_sum(given[lo:hi] @ outcomes)
+        chosen = np.zeros(len(unit))
+        chosen[order] = np.exp2(found.astype(np.float64))
         # A little of the plain frequency bounds what a wrong guess can cost.
-        return np.log10(0.99 * np.exp(found.astype(np.float64)) + 0.01 * model.share[unit])
+        return np.log10(0.99 * chosen + 0.01 * model.share[unit])
 
     return chance
 

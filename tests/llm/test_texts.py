@@ -230,6 +230,20 @@ def test_language_model_learns_what_follows_a_less_frequent_word(spark):
     assert sum(r.score - r.base_score for r in rows) > 0.8 * sum(r.n_tokens for r in rows)
 
 
+@pytest.mark.parametrize("width", [0.3, 3])  # the wide vectors give sums beyond single precision
+def test_language_model_sums_over_all_groups_once_per_context(monkeypatch, width):
+    rng, none = np.random.default_rng(5), np.zeros(0)
+    vectors = language_model.Vectors(*(rng.normal(0, width, (600, n)).astype(np.float16) for n in (language_model.SIZE - 1, language_model.SIZE)))
+    share = rng.random(600) + 0.1
+    model = language_model.Model(none, none, none, 600, none, share / share.sum(), vectors, *language_model.groups(vectors.out), 0, 0)
+    chance, plain, rows = language_model.chances(model), language_model._log_sum, []
+    monkeypatch.setattr(language_model, "_log_sum", lambda score: rows.append(len(score)) or plain(score))
+    every = np.arange(600)
+    found = chance(np.full(600, 7), np.full(600, 9), every)
+    assert abs((10 ** found).sum() - 1) < 1e-3 and np.isfinite(found).all()
+    assert sum(rows) == 1 + 600  # one sum over the groups, and one within its group for each word
+
+
 def test_random_strings_need_no_digits(spark):
     # Keys made up for this test, with two digits or none, and long ordinary words.
     keys = ["qZxWvLpRtJkMwYbHs4n7", "xqzjvkwpfgbtrmhdnclsqxvz", "QGXZKWVPJHTBRMFDLNCS"]
